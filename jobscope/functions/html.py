@@ -41,7 +41,7 @@ def _decode_numeric(text: Column) -> Column:
         is_hex = F.lower(F.substring(ref, 1, 1)) == "x"
         code = F.when(is_hex, F.conv(F.substring(ref, 2, 10), 16, 10)).otherwise(ref)
         code_hex = F.lpad(F.conv(code, 10, 16), 8, "0")
-        char = F.decode(F.unhex(code_hex), "UTF-32BE")
+        char = F.decode(F.unhex(code_hex), "UTF-32")
         rest = F.regexp_replace(p, _NUMERIC, "")
         return F.when(ref != "", F.concat(char, rest)).otherwise(p)
 
