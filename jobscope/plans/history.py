@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from jobscope import schemas
 from jobscope.operators import history as h
+from jobscope.operators import metrics
 from jobscope.operators.enrich import enrich_new_postings
 from jobscope.session import work_dir
 from jobscope.sources import snapshots as snap
@@ -252,3 +253,15 @@ def rebuild_master_reset(spark: SparkSession, root: str) -> DataFrame:
     run = snap.latest_run(snapshots)
     return rebuild_pool(snap.read_latest_snapshot(snapshots, run), tables.page_html(spark, root), run,
                         work_dir(spark, "pool-reset"))
+
+
+def approx_distinct_links_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct links and companies per landed run (HyperLogLog++)."""
+    return metrics.approx_distinct_links_per_day(tables.job_snapshots(spark, root))
+
+
+STREAMING_SEEN_HISTORY_SQL = """
+SELECT link, MIN(CAST(snapshot_ts AS DATE)) AS first_seen, MAX(CAST(snapshot_ts AS DATE)) AS last_seen,
+       COUNT(DISTINCT snapshot_ts) AS runs_seen, arg_max(title, snapshot_ts) AS last_title
+FROM job_snapshots WHERE link IS NOT NULL GROUP BY link
+"""

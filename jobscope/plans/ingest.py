@@ -216,3 +216,11 @@ FROM normalized
 QUALIFY ROW_NUMBER() OVER (PARTITION BY snapshot_ts, link
                            ORDER BY term_rank DESC, search_area DESC, source_page DESC, position DESC) = 1
 """
+
+
+# Every run of the landed pages, as the streaming ingest lands them.
+STREAMING_LISTING_INGEST_SQL = """
+SELECT snapshot_ts, link, title, company, location, remote_status, chiffrenummer, modification_date,
+       external_url, published_at, scraped_at, source_term_match, source_page
+FROM (""" + INGEST_SEARCH_SNAPSHOT_SQL.replace(
+    "FROM search_pages WHERE snapshot_ts = (SELECT MAX(snapshot_ts) FROM search_pages)", "FROM search_pages") + ")"
