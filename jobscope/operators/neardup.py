@@ -23,23 +23,37 @@ from jobscope.functions.text import normalize_text
 from jobscope.operators.components import connected_components, with_group_sizes
 
 
-def shingles(text: Column, k: int) -> Column:
-    """Distinct word ``k``-shingles of normalised text; short texts give one shingle."""
-    words = F.filter(F.split(F.trim(normalize_text(text)), " "), lambda w: w != "")
-    n = F.size(words)
-    grams = F.transform(F.sequence(F.lit(0), F.greatest(n - k, F.lit(0))),
-                        lambda i: F.array_join(F.slice(words, i + 1, k), " "))
-    return F.array_distinct(F.when(n > 0, grams).otherwise(F.array().cast("array<string>")))
+def words_of(text: Column) -> Column:
+    """Words of normalised text, in order."""
+    return F.filter(F.split(F.trim(normalize_text(text)), " "), lambda w: w != "")
+
+
+def shingle_hashes(words: Column, k: int) -> Column:
+    """Hashes of the word ``k``-shingles of a word array (one pass, no strings).
 
+    The array is zipped with its ``k - 1`` shifted copies, so each element of
+    the zip holds one shingle's words. A text shorter than ``k`` words is one
+    shingle. ``words`` should be a column, not an expression, so that it is
+    computed once per text.
+    """
+    n = F.size(words)
+    shifted = [F.slice(words, j + 1, F.greatest(n - j, F.lit(1))) for j in range(k)]
+    zipped = F.arrays_zip(*[c.alias(f"w{j}") for j, c in enumerate(shifted)])
+    hashes = F.transform(zipped, lambda z: F.xxhash64(*[z[f"w{j}"] for j in range(k)]))
+    return F.when(n > 0, F.slice(hashes, 1, F.greatest(n - k + 1, F.lit(1))))
 
-def _seeded_hash(seed: int):
-    return lambda h: F.xxhash64(h, F.lit(seed))
 
+def minhash_signatures(texts: DataFrame, key: str, k: int, num_hashes: int) -> DataFrame:
+    """``(key, sig)``: ``num_hashes`` seeded minimum hashes over each text's shingles.
 
-def minhash_signature(shingle_set: Column, num_hashes: int) -> Column:
-    """``num_hashes`` minimum hash values of the shingles (seeded xxhash64)."""
-    base = F.transform(shingle_set, lambda s: F.xxhash64(s))
-    return F.array(*[F.array_min(F.transform(base, _seeded_hash(j))) for j in range(num_hashes)])
+    Shingle hashes are exploded to rows and reduced with ``min`` aggregates,
+    which run in generated code and combine within each task before the
+    shuffle; a text never has to fit in one array operation per hash.
+    """
+    words = texts.select(key, words_of(F.col("text")).alias("words"))
+    rows = words.select(key, F.explode(shingle_hashes(F.col("words"), k)).alias("h"))
+    mins = [F.min(F.xxhash64(F.col("h"), F.lit(j))) for j in range(num_hashes)]
+    return rows.groupBy(key).agg(F.array(*mins).alias("sig"))
 
 
 def agreement(sig_a: Column, sig_b: Column) -> Column:
@@ -55,8 +69,7 @@ def near_duplicate_groups(texts: DataFrame, key: str = "url", k: int = 3, bands:
     ``texts`` has ``key`` and ``text``; empty texts are never grouped.
     """
     num_hashes = bands * rows_per_band
-    sets = (texts.select(key, shingles(F.col("text"), k).alias("sh")).where(F.size("sh") > 0))
-    sigs = sets.select(key, minhash_signature(F.col("sh"), num_hashes).alias("sig")).checkpoint()
+    sigs = minhash_signatures(texts, key, k, num_hashes).checkpoint()
     banded = sigs.select(key, F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)]))
         .alias("band", "bucket"))

@@ -19,8 +19,17 @@ from jobscope.functions.text import (
 
 
 def distinct_frames(pages: DataFrame) -> DataFrame:
-    """One row per (url, frame_index); repeated rows are copies."""
-    return pages.groupBy("url", "frame_index").agg(F.any_value("html").alias("html"))
+    """One row per (url, frame_index); repeated rows are copies.
+
+    Text extraction costs CPU in proportion to page size, not row count, so
+    pages are hash-partitioned by url into the session's shuffle-partition
+    count before it. A fixed count is kept as is by adaptive execution, which
+    would otherwise pack a small but expensive input into a single task. The
+    dedup aggregate then needs no second shuffle.
+    """
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pages.repartition(n, "url").groupBy("url", "frame_index")
+            .agg(F.any_value("html").alias("html")))
 
 
 def main_page_text(pages: DataFrame) -> DataFrame:
