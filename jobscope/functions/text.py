@@ -24,9 +24,24 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
 def word_pattern(words: Iterable[str]) -> str:
-    """Regex that finds any of ``words`` as a whole word."""
-    alternatives = "|".join(re.escape(w).replace("\\ ", " ") for w in words)
-    return f"(?<!{_WORD_CHAR})(?:{alternatives})(?!{_WORD_CHAR})"
+    """Regex that finds any of ``words`` as a whole word.
+
+    Each alternative is written literal-first with its own boundary check
+    behind it, so the engine only looks behind where a word has matched.
+    """
+    escaped = [re.escape(w).replace("\\ ", " ") for w in words]
+    alternatives = "|".join(f"{w}(?<!{_WORD_CHAR}{w})" for w in escaped)
+    return f"(?:{alternatives})(?!{_WORD_CHAR})"
+
+
+def whole_word_pattern(word: str) -> str:
+    """Regex for one word standing alone, written literal-first.
+
+    Starting with the literal lets the regex engine skip ahead to candidate
+    positions; the boundary is then checked behind and ahead of the match.
+    """
+    w = re.escape(word).replace("\\ ", " ")
+    return f"{w}(?<!{_WORD_CHAR}{w})(?!{_WORD_CHAR})"
 
 
 def _any_contains(text: Column, needles: Iterable[str]) -> Column:
@@ -42,23 +57,32 @@ def normalize_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), f"{WHITESPACE}+", " ")
 
 
+def whole_words_found(norm_text: Column, words: Iterable[str] = vocab.WHOLE_WORD_SYNONYMS) -> Column:
+    """The guarded short synonyms that occur as whole words, in one regex pass."""
+    return F.regexp_extract_all(F.coalesce(norm_text, F.lit("")), F.lit(word_pattern(words)), 0)
+
+
 def tag_technologies(norm_text: Column,
                      keywords: Mapping[str, list[str]] = vocab.TECH_KEYWORDS,
                      whole_words: Iterable[str] = vocab.WHOLE_WORD_SYNONYMS,
-                     fallback: str | None = vocab.FALLBACK_TECH) -> Column:
+                     fallback: str | None = vocab.FALLBACK_TECH,
+                     found_words: Column | None = None) -> Column:
     """Sorted technology labels whose synonyms occur in normalised text.
 
     A synonym fires when it is a substring, except that the short synonyms in
-    ``whole_words`` must stand as whole words. With ``fallback`` set, an empty
-    result becomes ``[fallback]``; a NULL text gives the fallback as well.
+    ``whole_words`` must stand as whole words. ``found_words`` may carry
+    ``whole_words_found(norm_text)`` computed once in an earlier projection.
+    With ``fallback`` set, an empty result becomes ``[fallback]``; a NULL
+    text gives the fallback as well.
     """
     guarded = set(whole_words)
+    found = whole_words_found(norm_text, whole_words) if found_words is None else found_words
     hits = []
     for label, synonyms in keywords.items():
         cond = None
         for syn in synonyms:
             if syn in guarded:
-                c = norm_text.rlike(word_pattern([syn]))
+                c = F.array_contains(found, syn)
             else:
                 c = norm_text.contains(syn)
             cond = c if cond is None else (cond | c)
@@ -117,13 +141,17 @@ def extract_years(text: Column) -> Column:
     return F.coalesce(F.array_max(values), F.lit(0.0))
 
 
-def classify_experience(title: Column, text: Column, years: Column | None = None) -> Column:
+def classify_experience(title: Column, text: Column, years: Column | None = None,
+                        lowered: bool = False) -> Column:
     """Lead, Senior, Junior or Regular from title words, text phrases and years.
 
-    Title rules outrank text rules; the first rule that holds wins.
+    Title rules outrank text rules; the first rule that holds wins. For long
+    texts pass ``years`` and an already lowercased ``text`` (``lowered``)
+    computed in an earlier projection, as ``with_experience`` does: inside
+    this expression they would otherwise be recomputed per rule.
     """
     t = F.lower(F.coalesce(title, F.lit("")))
-    x = F.lower(F.coalesce(text, F.lit("")))
+    x = F.coalesce(text, F.lit("")) if lowered else F.lower(F.coalesce(text, F.lit("")))
     y = extract_years(text) if years is None else years
     expr = None
     for level, words in vocab.EXPERIENCE_TITLE_RULES:
@@ -137,6 +165,15 @@ def classify_experience(title: Column, text: Column, years: Column | None = None
     return expr.otherwise(F.lit("Regular"))
 
 
+def with_experience(df, title: str = "title", text: str = "text",
+                    out: str = "experience_level"):
+    """Add the experience level, lowering the text and mining years once."""
+    staged = df.select("*", F.lower(F.coalesce(F.col(text), F.lit(""))).alias("_lower_text"))
+    staged = staged.select("*", extract_years(F.col("_lower_text")).alias("_years"))
+    return staged.select("*", classify_experience(F.col(title), F.col("_lower_text"), F.col("_years"),
+                                                  lowered=True).alias(out)).drop("_lower_text", "_years")
+
+
 def first_match_label(text: Column, rules: list[tuple[str, list[str]]], other: str) -> Column:
     """Label of the first rule with a substring of ``lower(text)``, else ``other``."""
     low = F.lower(text)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope import vocab
-from jobscope.functions.text import classify_experience
+from jobscope.functions.text import with_experience
 from jobscope.operators.ingest import default_title
 from jobscope.operators.pages import concat_frame_text, is_untagged, main_page_text, mine_text
 
@@ -126,11 +126,10 @@ def enrich_new_postings(new: DataFrame, pages: DataFrame, as_of: dt.datetime) ->
         F.coalesce(F.nullif(F.col("company"), F.lit("")), F.lit(vocab.DEFAULT_COMPANY)).alias("company"),
         "link", "external_url", "location", "remote_status", "chiffrenummer", "published_at",
         "modification_date")
-    out = base.join(resolved, "link", "left")
+    out = with_experience(base.join(resolved, "link", "left"))
     return out.select(
         "title", "company", "link", "external_url", "resolved_url", "location", "remote_status",
-        "chiffrenummer", "published_at", "modification_date",
-        classify_experience(F.col("title"), F.coalesce(F.col("text"), F.lit(""))).alias("experience_level"),
+        "chiffrenummer", "published_at", "modification_date", "experience_level",
         F.col("salary").alias("salary_extracted"),
         "technologies",
         *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in vocab.REQUIREMENT_KEYWORDS],
@@ -143,5 +142,4 @@ def classify_posting_experience(pool: DataFrame, pages: DataFrame) -> DataFrame:
     """Experience level of each pool posting from its title and main page text."""
     texts = main_page_text(pages_for(pages, pool.select(F.col("link").alias("url"))))
     joined = pool.select("link", "title").join(texts.withColumnRenamed("url", "link"), "link", "left")
-    return joined.select("link", classify_experience(
-        F.col("title"), F.coalesce(F.col("text"), F.lit(""))).alias("experience_level"))
+    return with_experience(joined).select("link", "experience_level")

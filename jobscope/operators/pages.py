@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobscope import vocab
 from jobscope.functions.html import visible_text
 from jobscope.functions.text import (
-    extract_salary, extract_years, flag_requirements, normalize_text, tag_technologies,
+    extract_salary, extract_years, flag_requirements, normalize_text, tag_technologies, whole_words_found,
 )
 
 
@@ -24,12 +24,14 @@ def distinct_frames(pages: DataFrame) -> DataFrame:
     Text extraction costs CPU in proportion to page size, not row count, so
     pages are hash-partitioned by url into the session's shuffle-partition
     count before it. A fixed count is kept as is by adaptive execution, which
-    would otherwise pack a small but expensive input into a single task. The
-    dedup aggregate then needs no second shuffle.
+    would otherwise pack a small but expensive input into a single task.
+    Copies are dropped with a hash distinct on (url, frame_index, html): with
+    the page in the grouping key, no string aggregation buffer is needed, so
+    Spark hashes instead of sorting whole pages, and the url partitioning
+    already satisfies it without a second shuffle.
     """
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (pages.repartition(n, "url").groupBy("url", "frame_index")
-            .agg(F.any_value("html").alias("html")))
+    return pages.repartition(n, "url").select("url", "frame_index", "html").distinct()
 
 
 def main_page_text(pages: DataFrame) -> DataFrame:
@@ -55,10 +57,17 @@ def concat_frame_text(pages: DataFrame) -> DataFrame:
         "url", "text", F.length("text").cast("int").alias("text_length"))
 
 
+def normalized(texts: DataFrame, key: str, keep_text: bool = False) -> DataFrame:
+    """Normalised text and its whole-word hits, each computed once per text."""
+    norm = texts.select(key, *(["text"] if keep_text else []), normalize_text(F.col("text")).alias("norm"))
+    return norm.select("*", whole_words_found(F.col("norm")).alias("found_words"))
+
+
 def tag_page_technologies(texts: DataFrame) -> DataFrame:
     """Sorted technology labels of each text, or the fallback label."""
-    norm = texts.select("url", normalize_text(F.col("text")).alias("norm"))
-    return norm.select("url", tag_technologies(F.col("norm")).alias("technologies"))
+    norm = normalized(texts, "url")
+    return norm.select("url", tag_technologies(F.col("norm"), found_words=F.col("found_words"))
+                       .alias("technologies"))
 
 
 def flag_page_requirements(texts: DataFrame) -> DataFrame:
@@ -78,11 +87,11 @@ def extract_page_years(texts: DataFrame) -> DataFrame:
 
 def mine_text(texts: DataFrame, key: str = "url") -> DataFrame:
     """Tags, flags, salary and years of each text, normalising it once."""
-    norm = texts.select(key, "text", normalize_text(F.col("text")).alias("norm"))
+    norm = normalized(texts, key, keep_text=True)
     flags = flag_requirements(F.col("norm"))
     return norm.select(
         key, "text",
-        tag_technologies(F.col("norm")).alias("technologies"),
+        tag_technologies(F.col("norm"), found_words=F.col("found_words")).alias("technologies"),
         *[c.alias(n) for n, c in flags.items()],
         extract_salary(F.col("text")).alias("salary"),
     )
