@@ -184,8 +184,13 @@ def weekly_tech_demand(jobs_with_start: DataFrame, tech: DataFrame) -> DataFrame
                     (F.col("postings") * 100.0 / F.col("week_postings")).alias("share_pct")))
 
 
-def approx_distinct_links_per_day(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct links and companies per daily run (HyperLogLog++)."""
+def approx_distinct_links_per_day(snapshots: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct links and companies per daily run (HyperLogLog++).
+
+    Each task keeps one fixed-size sketch per run, so the shuffle carries
+    sketches rather than (run, link) pairs. A relative standard deviation of
+    2% puts a 5% error at 2.5 standard deviations and 10% at 5.
+    """
     return snapshots.groupBy("snapshot_ts").agg(
         F.approx_count_distinct("link", rsd).alias("links"),
         F.approx_count_distinct("company", rsd).alias("companies"),

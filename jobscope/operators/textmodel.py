@@ -1,10 +1,13 @@
 """A learned experience level from posting text.
 
 The rule-based level of each pool posting serves as its label. A
-distributed text classifier (hashed term frequencies, IDF weighting and
-multinomial logistic regression from Spark ML) learns the level from title
-and page text, and then scores the postings the rules leave 'Regular', where
-the text may still point to another level.
+distributed text classifier (hashed binary term features and multinomial
+logistic regression from Spark ML) learns the level from title and page
+text, and then scores the postings the rules leave 'Regular', where the text
+may still point to another level. Title words are separate features, since
+the title is the stronger signal. The feature space is kept small (2^14
+hashed terms) because every optimiser iteration aggregates one gradient of
+that size per class across the cluster.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +31,32 @@ class ExperienceModel:
     labels: list[str]
 
 
+def title_terms(title) -> F.Column:
+    """Title words marked as title features ('tt' + word), kept apart from the
+    same words in the page text because the title is the stronger signal."""
+    words = F.filter(F.split(F.lower(F.coalesce(title, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_join(F.transform(words, lambda w: F.concat(F.lit("tt"), w)), " ")
+
+
 def labelled_texts(pool: DataFrame, pages: DataFrame) -> DataFrame:
-    """``(link, experience_level, doc)`` with doc = title and main page text."""
+    """``(link, experience_level, doc)`` with doc = marked title words and main page text."""
     texts = main_page_text(pages_for(pages, pool.select(F.col("link").alias("url"))))
     joined = pool.select("link", "title", "experience_level").join(
         texts.withColumnRenamed("url", "link"), "link", "left")
     return joined.select("link", "experience_level",
-                         F.concat_ws(" ", F.col("title"), F.coalesce(F.col("text"), F.lit(""))).alias("doc"))
+                         F.concat_ws(" ", title_terms(F.col("title")), F.coalesce(F.col("text"), F.lit("")))
+                         .alias("doc"))
 
 
-def fit_experience_model(train: DataFrame, num_features: int = 1 << 18, max_iter: int = 50,
+def fit_experience_model(train: DataFrame, num_features: int = 1 << 14, max_iter: int = 20,
                          reg_param: float = 0.01) -> ExperienceModel:
-    """Fit tokenizer, hashed TF-IDF and logistic regression on labelled docs."""
+    """Fit tokenizer, hashed binary terms and logistic regression on labelled docs."""
     indexer = StringIndexer(inputCol="experience_level", outputCol="label", handleInvalid="skip")
     tokens = RegexTokenizer(inputCol="doc", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
                             family="multinomial")
-    model = Pipeline(stages=[indexer, tokens, tf, idf, lr]).fit(train.where(F.col("experience_level").isNotNull()))
+    model = Pipeline(stages=[indexer, tokens, tf, lr]).fit(train.where(F.col("experience_level").isNotNull()))
     return ExperienceModel(model, list(model.stages[0].labels))
 
 

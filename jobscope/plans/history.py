@@ -179,10 +179,10 @@ def replay_history(snapshots: DataFrame, pool: DataFrame, state_root: str,
 
 
 def history_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Replay all landed runs under ``root`` onto its stored pool, a week of runs
-    per stored version."""
+    """Replay all landed runs under ``root`` onto its stored pool, storing a
+    version per month of runs (30) so a stop loses at most that much work."""
     return replay_history(tables.job_snapshots(spark, root), tables.master_pool(spark, root),
-                          work_dir(spark, "history"), runs_per_version=7)
+                          work_dir(spark, "history"), runs_per_version=30)
 
 
 HISTORY_REPLAY_SQL = """
