@@ -57,7 +57,7 @@ def test_plan_shape(spark, sf0001, query):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                    "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in physical, banned
-    unpartitioned = re.findall(r"\bWindow \[.*\], \[\], \[", physical)
+    unpartitioned = re.findall(r"Window \[[^\n]*\n\s*\+- Sort [^\n]*\n\s*\+- Exchange SinglePartition", physical)
     if query.__name__ in BOUNDED_GLOBAL_WINDOWS:
         assert unpartitioned
     else:
