@@ -8,7 +8,7 @@ and no-break spaces in the text stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Named entities that are decoded, with their characters. '&amp;' is decoded
@@ -56,8 +56,24 @@ def decode_entities(text: Column) -> Column:
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 
-def visible_text(html: Column) -> Column:
-    """Body text of an HTML document without scripts, styles and tags, trimmed."""
+def strip_markup(html: Column) -> Column:
+    """HTML without script and style elements and without tags."""
     no_code = F.regexp_replace(F.regexp_replace(html, _SCRIPT, ""), _STYLE, "")
-    no_tags = F.regexp_replace(no_code, _TAG, "")
-    return F.coalesce(F.trim(decode_entities(no_tags)), F.lit(""))
+    return F.regexp_replace(no_code, _TAG, "")
+
+
+def visible_text(html: Column) -> Column:
+    """Body text of an HTML document without scripts, styles and tags, trimmed.
+
+    As one expression the stripped markup is referenced several times by the
+    entity decoding; over DataFrames use ``with_visible_text``, which strips
+    in its own projection so the page is scanned once.
+    """
+    return F.coalesce(F.trim(decode_entities(strip_markup(html))), F.lit(""))
+
+
+def with_visible_text(df: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
+    """Add the visible text of column ``html``, stripping markup once per page."""
+    stripped = df.select("*", strip_markup(F.col(html)).alias("_stripped"))
+    return stripped.select("*", F.coalesce(F.trim(decode_entities(F.col("_stripped"))), F.lit(""))
+                           .alias(out)).drop("_stripped")

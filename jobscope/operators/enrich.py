@@ -23,6 +23,7 @@ from jobscope import vocab
 from jobscope.functions.text import with_experience
 from jobscope.operators.ingest import default_title
 from jobscope.operators.pages import concat_frame_text, is_untagged, main_page_text, mine_text
+from jobscope.session import checkpoint_root
 
 FALLBACK_MIN_CHARS = 200
 
@@ -76,8 +77,14 @@ def resolve_texts(postings: DataFrame, pages: DataFrame) -> DataFrame:
     ``postings`` needs ``link`` and ``external_url``. The result has ``link``,
     ``source``, ``resolved_url``, ``text``, ``technologies``, the ten flags and
     ``salary``.
+
+    The mined primary texts feed several branches (the fallback decision,
+    the external-page lookup and the final choice), so they are checkpointed
+    once to the session's checkpoint folder instead of being recomputed per
+    branch; only the postings being resolved are stored.
     """
-    primary = mine_text(primary_texts(postings, pages), key="link")
+    checkpoint_root(postings.sparkSession)
+    primary = mine_text(primary_texts(postings, pages), key="link").checkpoint()
     reason = fallback_reason(F.col("p.text"), F.col("p.technologies"), F.col("external_url"))
     tried = (postings.select("link", "external_url").distinct().alias("j")
              .join(primary.alias("p"), "link", "left")

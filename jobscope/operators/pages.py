@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope import vocab
-from jobscope.functions.html import visible_text
+from jobscope.functions.html import with_visible_text
 from jobscope.functions.text import (
     extract_salary, extract_years, flag_requirements, normalize_text, tag_technologies, whole_words_found,
 )
@@ -37,7 +37,7 @@ def distinct_frames(pages: DataFrame) -> DataFrame:
 def main_page_text(pages: DataFrame) -> DataFrame:
     """Visible text of each main document: ``(url, text)``."""
     main = distinct_frames(pages.where(F.col("frame_index") == 0))
-    return main.select("url", visible_text(F.col("html")).alias("text"))
+    return with_visible_text(main).select("url", "text")
 
 
 def concat_frame_text(pages: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def concat_frame_text(pages: DataFrame) -> DataFrame:
     all empty gives ''. A url has at most a handful of frames, so gathering
     them per url is bounded.
     """
-    frames = distinct_frames(pages).select("url", "frame_index", visible_text(F.col("html")).alias("text"))
+    frames = with_visible_text(distinct_frames(pages)).select("url", "frame_index", "text")
     per_url = frames.groupBy("url").agg(
         F.array_sort(F.collect_list(F.struct("frame_index", "text"))).alias("frames"))
     kept = F.filter("frames", lambda f: F.trim(f["text"]) != "")
