@@ -191,3 +191,26 @@ def snapshot_changes(snapshots: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
             .select("link", "prev_ts", "snapshot_ts", F.array_sort(diffs).alias("changed"),
                     F.datediff(F.to_date("snapshot_ts"), F.to_date("prev_ts")).alias("gap_days"))
             .where(F.size("changed") > 0))
+
+
+def posting_reappearance(snapshots: DataFrame) -> DataFrame:
+    """Links that drop out of the daily runs and come back later.
+
+    Runs are numbered in time order; for each link, consecutive sightings
+    more than one run apart form a gap. One row per link with at least one
+    gap: runs seen, number of gaps, runs missed in gaps and the longest gap.
+    The run numbering window holds one row per run; the per-link window one
+    row per run of that link.
+    """
+    pairs = snapshots.where(F.col("link").isNotNull()).select("link", "snapshot_ts").distinct()
+    runs = pairs.select("snapshot_ts").distinct()
+    numbered = runs.select("snapshot_ts", F.row_number().over(Window.orderBy("snapshot_ts")).alias("run_no"))
+    seen = pairs.join(numbered, "snapshot_ts")
+    w = Window.partitionBy("link").orderBy("run_no")
+    gaps = seen.select("link", (F.col("run_no") - F.lag("run_no").over(w) - 1).alias("missed"))
+    return (gaps.groupBy("link").agg(
+        F.count(F.lit(1)).alias("runs_seen"),
+        F.count_if(F.col("missed") > 0).alias("gaps"),
+        F.coalesce(F.sum(F.when(F.col("missed") > 0, F.col("missed"))), F.lit(0)).cast("bigint").alias("missed_runs"),
+        F.coalesce(F.max("missed"), F.lit(0)).cast("bigint").alias("longest_gap"))
+        .where(F.col("gaps") > 0))

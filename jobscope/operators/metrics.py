@@ -195,3 +195,24 @@ def approx_distinct_links_per_day(snapshots: DataFrame, rsd: float = 0.02) -> Da
         F.approx_count_distinct("link", rsd).alias("links"),
         F.approx_count_distinct("company", rsd).alias("companies"),
     )
+
+
+def skill_demand_by_city(selected: DataFrame, tech_sel: DataFrame, cities: int = 10, techs: int = 10) -> DataFrame:
+    """Share of each top city's postings that name each top real technology.
+
+    Cities are the ``cities`` locations with most postings and technologies
+    the ``techs`` labels with most postings (ties by name). Both top lists
+    have at most k rows, so broadcasting them is bounded.
+    """
+    located = selected.where(F.col("location").isNotNull()).select("job_id", "location")
+    top_cities = (located.groupBy("location").agg(F.count(F.lit(1)).alias("city_postings"))
+                  .orderBy(F.col("city_postings").desc(), F.col("location").asc()).limit(cities))
+    pairs = real_tech(tech_sel).where(F.col("tech_name").isNotNull()).select("job_id", "tech_name").distinct()
+    top_techs = (pairs.groupBy("tech_name").agg(F.count(F.lit(1)).alias("n"))
+                 .orderBy(F.col("n").desc(), F.col("tech_name").asc()).limit(techs).select("tech_name"))
+    counts = (pairs.join(F.broadcast(top_techs), "tech_name")
+              .join(located.join(F.broadcast(top_cities.select("location")), "location"), "job_id")
+              .groupBy("location", "tech_name").agg(F.count(F.lit(1)).alias("postings")))
+    return (counts.join(F.broadcast(top_cities), "location")
+            .select("location", "tech_name", "postings",
+                    (F.col("postings") * 100.0 / F.col("city_postings")).alias("pct")))

@@ -531,3 +531,19 @@ pool AS (
 ), diffs AS (SELECT day, active, active - LAG(active) OVER (ORDER BY day) AS net_change FROM pool)
 SELECT * FROM diffs WHERE net_change IS NOT NULL
 """
+
+
+def skill_demand_by_city(spark: SparkSession, root: str) -> DataFrame:
+    _, chosen, tech_sel, _ = _selected(spark, root)
+    return metrics.skill_demand_by_city(chosen, tech_sel, 10, 10)
+
+
+SKILL_DEMAND_BY_CITY_SQL = SELECTED_POSTINGS_CTE + """
+, loc AS (SELECT job_id, location FROM sel WHERE location IS NOT NULL),
+tc AS (SELECT location, COUNT(*) AS n FROM loc GROUP BY 1 ORDER BY n DESC, location ASC LIMIT 10),
+p AS (SELECT DISTINCT job_id, tech_name FROM real_tech_sel WHERE tech_name IS NOT NULL),
+tt AS (SELECT tech_name FROM p GROUP BY 1 ORDER BY COUNT(*) DESC, tech_name ASC LIMIT 10)
+SELECT loc.location, p.tech_name, COUNT(*) AS postings, 100.0 * COUNT(*) / ANY_VALUE(tc.n) AS pct
+FROM p JOIN tt USING (tech_name) JOIN loc USING (job_id) JOIN tc ON tc.location = loc.location
+GROUP BY 1, 2
+"""

@@ -265,3 +265,18 @@ SELECT link, MIN(CAST(snapshot_ts AS DATE)) AS first_seen, MAX(CAST(snapshot_ts
        COUNT(DISTINCT snapshot_ts) AS runs_seen, arg_max(title, snapshot_ts) AS last_title
 FROM job_snapshots WHERE link IS NOT NULL GROUP BY link
 """
+
+
+def posting_reappearance(spark: SparkSession, root: str) -> DataFrame:
+    return h.posting_reappearance(tables.job_snapshots(spark, root))
+
+
+POSTING_REAPPEARANCE_SQL = """
+WITH pairs AS (SELECT DISTINCT link, snapshot_ts FROM job_snapshots WHERE link IS NOT NULL),
+runs AS (SELECT snapshot_ts, ROW_NUMBER() OVER (ORDER BY snapshot_ts) AS run_no FROM (SELECT DISTINCT snapshot_ts FROM pairs)),
+g AS (SELECT link, run_no - LAG(run_no) OVER (PARTITION BY link ORDER BY run_no) - 1 AS missed
+      FROM pairs JOIN runs USING (snapshot_ts))
+SELECT link, COUNT(*) AS runs_seen, COUNT(*) FILTER (WHERE missed > 0) AS gaps,
+       COALESCE(SUM(missed) FILTER (WHERE missed > 0), 0) AS missed_runs, COALESCE(MAX(missed), 0) AS longest_gap
+FROM g GROUP BY link HAVING COUNT(*) FILTER (WHERE missed > 0) > 0
+"""

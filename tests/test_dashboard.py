@@ -39,6 +39,7 @@ CASES = [
     (d.workplace_share, d.WORKPLACE_SHARE_SQL, False),
     (d.daily_active_pool, d.DAILY_ACTIVE_POOL_SQL, False),
     (d.daily_net_change, d.DAILY_NET_CHANGE_SQL, False),
+    (d.skill_demand_by_city, d.SKILL_DEMAND_BY_CITY_SQL, False),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (ph.daily_link_flow, ph.DAILY_LINK_FLOW_SQL),
     (ph.snapshot_changes, ph.SNAPSHOT_CHANGES_SQL),
     (ph.history_replay, ph.HISTORY_REPLAY_SQL),
+    (ph.posting_reappearance, ph.POSTING_REAPPEARANCE_SQL),
 ]
 
 

@@ -20,7 +20,7 @@ READ_ONLY = [
         "company_posting_lifecycle", "requirement_share_by_role", "approx_lifespan_quantiles",
         "weekly_tech_demand", "assign_weeks", "weekly_kpis", "weekly_tech_shift", "weekly_city_shift",
         "tech_cooccurrence", "seniority_penetration", "workplace_share", "daily_active_pool",
-        "daily_net_change"]),
+        "daily_net_change", "skill_demand_by_city"]),
     *(getattr(ingest, n) for n in [
         "explode_listing_pages", "cap_pages_per_term", "filter_relevant_titles", "normalize_listings",
         "dedup_listings", "ingest_page_stats", "cumulative_links_per_term", "term_overlap",
@@ -31,7 +31,7 @@ READ_ONLY = [
         "check_accepted_countries", "salary_by_role"]),
     *(getattr(history, n) for n in [
         "detect_new_links", "refresh_seen", "pool_metadata", "daily_link_flow", "snapshot_changes",
-        "approx_distinct_links_per_day"]),
+        "approx_distinct_links_per_day", "posting_reappearance"]),
     *(getattr(text, n) for n in [
         "html_visible_text", "concat_frame_text", "tag_page_technologies", "flag_page_requirements",
         "extract_page_salary", "extract_page_years", "classify_posting_experience",
@@ -40,7 +40,7 @@ READ_ONLY = [
 ]
 
 # Windows without a partition key run over one row per day or per run.
-BOUNDED_GLOBAL_WINDOWS = {"daily_active_pool", "daily_net_change", "daily_link_flow"}
+BOUNDED_GLOBAL_WINDOWS = {"daily_active_pool", "daily_net_change", "daily_link_flow", "posting_reappearance"}
 
 
 def _plan(df) -> str:
