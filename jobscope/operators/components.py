@@ -5,7 +5,9 @@ itself; each round gives every key the smallest label of its nodes, then
 every node the smallest label of its keys. Both steps are grouped ``min``
 aggregates, whose partial phase shrinks a key shared by a third of all rows
 to one value per task before the shuffle, so no pair of nodes is ever
-emitted. The number of rounds grows with the graph's diameter, not its size.
+emitted; handing a hot key's label back to its nodes goes through a bounded
+broadcast. The number of rounds grows with the graph's diameter, not its
+size.
 
 Each round's labels are checkpointed to the session's checkpoint folder,
 which cuts the lineage and lets a lost executor recompute from the last
@@ -17,24 +19,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_MIN_HOT_ROWS, hot_aware_join, hot_keys
 from jobscope.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
+                         hot_min_rows: int = DEFAULT_MIN_HOT_ROWS,
+                         hot_max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``key``.
     Returns ``(node, component)``; a node without edges is its own component.
+    Keys shared by very many nodes are joined through a bounded broadcast
+    (see ``jobscope.operators.skew``), so a hot key never lands in one task.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     edges = edges.where(F.col("node").isNotNull() & F.col("key").isNotNull()).select("node", "key").distinct()
     edges = edges.checkpoint()
+    hot = hot_keys(edges, "key", hot_min_rows, hot_max_keys).checkpoint()
     labels = nodes.where(F.col("node").isNotNull()).select("node", F.col("node").alias("label")).distinct()
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("new_label"))
+        node_min = (hot_aware_join(edges, key_min, "key", hot)
+                    .groupBy("node").agg(F.min("key_label").alias("new_label")))
         updated = (labels.join(node_min, "node", "left")
                    .select("node", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label")))
                            .alias("label"))).checkpoint()

@@ -10,8 +10,9 @@ whose connected components are the duplicate groups.
 
 No pair of pages is ever enumerated: each page meets only its bucket's
 representative, once per band, so the work is linear in pages times bands.
-A bucket holding a third of all pages (many exact copies) joins a single
-representative row, which adaptive execution splits as a skewed join.
+A bucket holding a third of all pages (many exact copies) meets a single
+representative row: such hot representatives are joined through a bounded
+broadcast instead of a shuffle (see ``jobscope.operators.skew``).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.text import normalize_text
 from jobscope.operators.components import connected_components, with_group_sizes
+from jobscope.operators.skew import hot_aware_join, hot_keys
 
 
 def words_of(text: Column) -> Column:
@@ -78,7 +80,9 @@ def near_duplicate_groups(texts: DataFrame, key: str = "url", k: int = 3, bands:
     candidates = (banded.join(reps, ["band", "bucket"]).where(F.col(key) != F.col("rep"))
                   .select(key, "rep").distinct())
     rep_sigs = sigs.select(F.col(key).alias("rep"), F.col("sig").alias("rep_sig"))
-    confirmed = (candidates.join(sigs, key).join(rep_sigs, "rep")
+    with_sig = candidates.join(sigs, key)
+    hot = hot_keys(candidates, "rep")
+    confirmed = (hot_aware_join(with_sig, rep_sigs, "rep", hot)
                  .where(agreement(F.col("sig"), F.col("rep_sig")) >= threshold)
                  .select(F.col(key).alias("node"), F.col("rep").alias("key")))
     edges = confirmed.unionByName(confirmed.select(F.col("key").alias("node"), "key"))

@@ -109,3 +109,31 @@ def test_experience_model_scores_only_regular(spark, sf001):
     regular = pool.where(F.col("experience_level") == "Regular").count()
     assert out.count() == regular
     assert out.where(~F.col("predicted_level").isin("Lead", "Senior", "Junior", "Regular")).count() == 0
+
+
+def test_hot_key_path_gives_the_same_components(spark):
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(60)], "node string")
+    # One key shared by 40 nodes (hot at this threshold), plus a chain on cold keys.
+    edges = [(f"n{i:03d}", "hot") for i in range(40)] + [(f"n{i:03d}", f"k{i}") for i in range(39, 50)]
+    edges += [(f"n{i + 1:03d}", f"k{i}") for i in range(39, 50)]
+    edf = spark.createDataFrame(edges, "node string, key string")
+    plain = {r.node: r.component for r in components.connected_components(nodes, edf).collect()}
+    hot = {r.node: r.component for r in components.connected_components(
+        nodes, edf, hot_min_rows=5, hot_max_keys=10).collect()}
+    assert plain == hot
+    assert all(plain[f"n{i:03d}"] == "n000" for i in range(51))
+    assert plain["n055"] == "n055"
+
+
+def test_hot_aware_join_is_exact(spark):
+    from jobscope.operators import skew
+    big = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), (None, 2), ("c", 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, w string")
+    hot = skew.hot_keys(big, "k", min_rows=10, max_keys=5)
+    assert [r.k for r in hot.collect()] == ["a"]
+    for how in ("inner", "left"):
+        want = big.join(small, "k", how)
+        got = skew.hot_aware_join(big, small, "k", hot, how)
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
+        assert want.select(*got.columns).exceptAll(got).count() == 0

@@ -81,43 +81,48 @@ def test_concat_frames_threshold(spark):
     assert got["u3"] == ("", 0)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def page_rows(spark, sf001):
-    main = tables.page_html(spark, sf001).where("frame_index = 0").dropDuplicates(["url"])
+def page_rows(spark, root):
+    main = tables.page_html(spark, root).where("frame_index = 0").dropDuplicates(["url"])
     return {r.url: r.html for r in main.collect()}
 
 
-def test_main_text_matches_brute_force(spark, sf001, page_rows):
-    got = {r.url: r.text for r in pt.html_visible_text(spark, sf001).collect()}
+def test_main_text_matches_brute_force(spark, root, page_rows):
+    got = {r.url: r.text for r in pt.html_visible_text(spark, root).collect()}
     assert got.keys() == page_rows.keys()
     bad = [u for u in got if got[u] != ref.visible_text(page_rows[u])]
     assert not bad, bad[:3]
 
 
-def test_mined_fields_match_brute_force(spark, sf001, page_rows):
+def test_mined_fields_match_brute_force(spark, root, page_rows):
     texts = {u: ref.visible_text(h) for u, h in page_rows.items()}
-    tags = {r.url: r.technologies for r in pt.tag_page_technologies(spark, sf001).collect()}
+    tags = {r.url: r.technologies for r in pt.tag_page_technologies(spark, root).collect()}
     assert all(tags[u] == ref.tags(t) for u, t in texts.items())
-    sal = {r.url: r.salary for r in pt.extract_page_salary(spark, sf001).collect()}
+    sal = {r.url: r.salary for r in pt.extract_page_salary(spark, root).collect()}
     assert all(sal[u] == ref.salary(t) for u, t in texts.items())
-    yrs = {r.url: r.years for r in pt.extract_page_years(spark, sf001).collect()}
+    yrs = {r.url: r.years for r in pt.extract_page_years(spark, root).collect()}
     assert all(yrs[u] == ref.years(t) for u, t in texts.items())
-    flg = {r.url: r.asDict() for r in pt.flag_page_requirements(spark, sf001).collect()}
+    flg = {r.url: r.asDict() for r in pt.flag_page_requirements(spark, root).collect()}
     assert all({k: flg[u][k] for k in ref.flags(t)} == ref.flags(t) for u, t in texts.items())
 
 
-def test_experience_matches_brute_force(spark, sf001, page_rows):
-    pool = {r.link: r.title for r in tables.master_pool(spark, sf001).select("link", "title").collect()}
-    got = {r.link: r.experience_level for r in pt.classify_posting_experience(spark, sf001).collect()}
+def test_experience_matches_brute_force(spark, root, page_rows):
+    pool = {r.link: r.title for r in tables.master_pool(spark, root).select("link", "title").collect()}
+    got = {r.link: r.experience_level for r in pt.classify_posting_experience(spark, root).collect()}
     assert got.keys() == pool.keys()
     bad = [l for l, t in pool.items()
            if got[l] != ref.experience(t, ref.visible_text(page_rows[l]) if l in page_rows else "")]
     assert not bad, bad[:3]
 
 
-def test_cascade_rules(spark, sf001):
-    pool = tables.master_pool(spark, sf001)
-    page_html = tables.page_html(spark, sf001)
+def test_cascade_rules(spark, root):
+    pool = tables.master_pool(spark, root)
+    page_html = tables.page_html(spark, root)
     needs = {r.link: r.reason for r in enrich.needs_fallback_postings(pool, page_html).collect()}
     texts = {r.url: r.text for r in pages.main_page_text(page_html).collect()}
     frames = {r.url: r.text for r in pages.concat_frame_text(page_html).collect()}
