@@ -88,9 +88,12 @@ def tag_technologies(norm_text: Column,
             cond = c if cond is None else (cond | c)
         hits.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(label)))
     tags = F.array_sort(F.array_compact(F.array(*hits)))
-    if fallback is None:
-        return tags
-    return F.when(F.size(tags) == 0, F.array(F.lit(fallback))).otherwise(tags)
+    return tags if fallback is None else default_tag(tags, fallback)
+
+
+def default_tag(tags: Column, fallback: str = vocab.FALLBACK_TECH) -> Column:
+    """An empty (or NULL) tag set becomes the fallback label."""
+    return F.when(F.coalesce(F.size(tags), F.lit(0)) <= 0, F.array(F.lit(fallback))).otherwise(tags)
 
 
 def flag_requirements(norm_text: Column,

@@ -62,6 +62,11 @@ def fallback_reason(text: Column, tags: Column, external_url: Column) -> Column:
     return F.when(eligible, reason)
 
 
+def needs_fallback(text: Column, tags: Column, external_url: Column) -> Column:
+    """True when the external page of a posting should be read."""
+    return fallback_reason(text, tags, external_url).isNotNull()
+
+
 def needs_fallback_postings(pool: DataFrame, pages: DataFrame) -> DataFrame:
     """Postings whose external page should be read, with the first reason."""
     mined = mine_text(primary_texts(pool, pages), key="link").select("link", "text", "technologies")

@@ -44,6 +44,14 @@ def newest_first(last_seen: Column, link: Column) -> Column:
                     link.alias("link"))
 
 
+def latest_per_key(df: DataFrame, key: str, order: str, tie: str) -> DataFrame:
+    """The row with the newest ``order`` per ``key`` (NULL oldest; ties to the
+    smallest ``tie``), as an aggregate that combines rows before the shuffle."""
+    rest = [c for c in df.columns if c != key]
+    picked = df.groupBy(key).agg(F.min_by(F.struct(*rest), newest_first(F.col(order), F.col(tie))).alias("r"))
+    return picked.select(key, *[F.col("r")[c].alias(c) for c in rest])
+
+
 def geo_fields(location: Column) -> dict[str, Column]:
     code = extract_postal_code(location)
     return {"postal_code": code, "clean_city": clean_city(location), "country": infer_country(code)}
@@ -83,10 +91,7 @@ def stage_postings(pool: DataFrame) -> DataFrame:
         "focuses_on_data_quality",
         *[c.alias(n) for n, c in geo.items()],
     )
-    row = F.struct(*[F.col(c) for c in STAGING_COLUMNS[1:]])
-    picked = renamed.groupBy("job_id").agg(
-        F.min_by(row, newest_first(F.col("last_seen"), F.col("job_link"))).alias("r"))
-    return picked.select("job_id", *[F.col("r")[c].alias(c) for c in STAGING_COLUMNS[1:]])
+    return latest_per_key(renamed, "job_id", "last_seen", "job_link").select(*STAGING_COLUMNS)
 
 
 def classify_roles(staging: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from jobscope.operators.enrich import enrich_new_postings
 from jobscope.session import work_dir
 from jobscope.sources import snapshots as snap
 from jobscope.sources import tables, versioned
+from jobscope.sources.pool import read_master, write_master
 
 RUNS_SCHEMA = "snapshot_ts timestamp_ntz"
 
@@ -216,7 +217,7 @@ def merge_snapshot_into_pool(pool: DataFrame, snapshot: DataFrame, pages: DataFr
     new = enrich_new_postings(h.detect_new_links(snapshot, pool), pages, run)
     merged = refreshed.select(*schemas.MASTER_POOL.fieldNames()).unionByName(
         new.select(*schemas.MASTER_POOL.fieldNames()))
-    path = versioned.write_version(merged, f"{pool_path}/pool")
+    path = write_master(merged, f"{pool_path}/pool")
     stored = spark.read.schema(schemas.MASTER_POOL).parquet(path)
     number = int(path.rsplit("v", 1)[1])
     h.pool_metadata(stored, run).coalesce(1).write.mode("overwrite").parquet(
@@ -226,10 +227,9 @@ def merge_snapshot_into_pool(pool: DataFrame, snapshot: DataFrame, pages: DataFr
 
 def current_pool(spark: SparkSession, pool_path: str, seed: DataFrame | None = None) -> DataFrame:
     """The newest complete pool version, else ``seed``, else an empty pool."""
-    found = versioned.read_latest(spark, f"{pool_path}/pool", schemas.MASTER_POOL)
-    if found is not None:
-        return found
-    return seed if seed is not None else spark.createDataFrame([], schemas.MASTER_POOL)
+    if versioned.latest_version(spark, f"{pool_path}/pool") is not None:
+        return read_master(spark, f"{pool_path}/pool")
+    return seed if seed is not None else read_master(spark, f"{pool_path}/pool")
 
 
 def enrich_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
