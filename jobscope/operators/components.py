@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_MIN_HOT_ROWS, hot_aware_join, hot_keys
+from jobscope.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_MIN_HOT_ROWS, hot_aware_join, hot_keys_if_any
 from jobscope.session import checkpoint_root
 
 
@@ -37,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     checkpoint_root(spark)
     edges = edges.where(F.col("node").isNotNull() & F.col("key").isNotNull()).select("node", "key").distinct()
     edges = edges.checkpoint()
-    hot = hot_keys(edges, "key", hot_min_rows, hot_max_keys).checkpoint()
+    hot = hot_keys_if_any(edges, "key", hot_min_rows, hot_max_keys)
     labels = nodes.where(F.col("node").isNotNull()).select("node", F.col("node").alias("label")).distinct()
     labels = labels.checkpoint()
     for _ in range(max_rounds):

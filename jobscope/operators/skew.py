@@ -32,16 +32,26 @@ def hot_keys(big: DataFrame, key: str, min_rows: int = DEFAULT_MIN_HOT_ROWS,
             .where(F.col("_rows") > threshold).select(key))
 
 
-def hot_aware_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
+def hot_keys_if_any(big: DataFrame, key: str, min_rows: int = DEFAULT_MIN_HOT_ROWS,
+                    max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame | None:
+    """``hot_keys`` materialised to the checkpoint folder, or None when no key is hot."""
+    hot = hot_keys(big, key, min_rows, max_keys).checkpoint()
+    return None if hot.isEmpty() else hot
+
+
+def hot_aware_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None,
                    how: str = "inner") -> DataFrame:
     """``big`` joined with ``small`` on ``key``; rows of ``hot`` keys go through
     a broadcast of their few ``small`` rows, the rest through a shuffle join.
 
     ``small`` must have at most one row per key for the bounded broadcast;
-    ``hot`` comes from ``hot_keys``.
+    ``hot`` comes from ``hot_keys``. Without hot keys (``None``) this is a
+    plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
+    if hot is None:
+        return big.join(small, key, how)
     hot_list = F.broadcast(hot.select(key).distinct())
     big_hot = big.join(hot_list, key, "left_semi")
     big_cold = big.join(hot_list, key, "left_anti")
