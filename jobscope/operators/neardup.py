@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.text import normalize_text
 from jobscope.operators.components import connected_components, with_group_sizes
-from jobscope.operators.skew import hot_aware_join, hot_keys
+from jobscope.operators.skew import hot_aware_join, hot_keys_if_any
 
 
 def words_of(text: Column) -> Column:
@@ -81,7 +81,7 @@ def near_duplicate_groups(texts: DataFrame, key: str = "url", k: int = 3, bands:
                   .select(key, "rep").distinct())
     rep_sigs = sigs.select(F.col(key).alias("rep"), F.col("sig").alias("rep_sig"))
     with_sig = candidates.join(sigs, key)
-    hot = hot_keys(candidates, "rep")
+    hot = hot_keys_if_any(candidates, "rep")
     confirmed = (hot_aware_join(with_sig, rep_sigs, "rep", hot)
                  .where(agreement(F.col("sig"), F.col("rep_sig")) >= threshold)
                  .select(F.col(key).alias("node"), F.col("rep").alias("key")))
