@@ -1,0 +1,2 @@
+"""End-to-end jobs taking ``(spark, root)``, where ``root`` holds the tables
+as ``<name>.parquet``."""
