@@ -63,6 +63,7 @@ SELECT j.*, f.posting_count FROM jobs j JOIN fact_postings f USING (job_id)
 
 
 def role_options(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct roles of all postings, offered as a filter."""
     return _role_options(read_marts(spark, root).jobs)
 
 
@@ -70,6 +71,7 @@ ROLE_OPTIONS_SQL = "SELECT DISTINCT job_role FROM fact_postings WHERE job_role I
 
 
 def city_options(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most frequent locations of all postings, offered as a filter."""
     return _city_options(read_marts(spark, root).jobs, 20)
 
 
@@ -80,6 +82,7 @@ GROUP BY location ORDER BY n DESC, location ASC LIMIT 20
 
 
 def with_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """Each posting's start date, start weekday and days online (publication baseline)."""
     jobs = read_marts(spark, root).jobs
     return _with_lifespan(jobs, "publication").select("job_id", "start_date", "weekday", "days_online")
 
@@ -88,6 +91,7 @@ WITH_LIFESPAN_SQL = SELECTED_POSTINGS_CTE + "SELECT job_id, start_date, weekday,
 
 
 def filter_status_active(spark: SparkSession, root: str) -> DataFrame:
+    """Postings last seen at the latest run, with that date."""
     jobs = read_marts(spark, root).jobs
     return filter_status(jobs, "active").select("job_id", "last_seen")
 
@@ -99,6 +103,7 @@ WHERE last_seen = (SELECT MAX(last_seen) FROM fact_postings)
 
 
 def filter_specific_tech_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Postings that name at least one real technology, not only a fallback label."""
     m = read_marts(spark, root)
     return filter_specific_tech(m.jobs, m.tech).select("job_id", "job_title")
 
@@ -112,6 +117,7 @@ WHERE job_id IN (SELECT job_id FROM posting_technologies
 
 
 def select_postings_default(spark: SparkSession, root: str) -> DataFrame:
+    """The default selection: every posting with its lifespan columns."""
     m = read_marts(spark, root)
     return select_postings(m.jobs, m.tech, Selection())
 
@@ -148,6 +154,7 @@ FROM posting_requirements WHERE job_id IN (SELECT job_id FROM chosen)
 
 
 def sample_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 selected postings with the smallest job ids, for a preview."""
     _, chosen, _, _ = _selected(spark, root)
     return _sample_postings(chosen, 20)
 
@@ -159,6 +166,7 @@ FROM sel ORDER BY job_id LIMIT 20
 
 
 def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Postings, most named real technology and floored mean days online."""
     _, chosen, tech_sel, _ = _selected(spark, root)
     return metrics.overview_kpis(chosen, tech_sel)
 
@@ -172,6 +180,7 @@ SELECT (SELECT COUNT(*) FROM sel) AS total_postings,
 
 
 def weekday_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean postings per start date for each weekday, Monday to Sunday."""
     m, chosen, _, _ = _selected(spark, root)
     return metrics.weekday_average(chosen, m.jobs)
 
@@ -191,6 +200,7 @@ SELECT weekday, day_order, avg_postings FROM spine LEFT JOIN per_wd USING (day_o
 
 
 def lifespan_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per days-online bucket; all six buckets present."""
     _, chosen, _, _ = _selected(spark, root)
     return metrics.lifespan_histogram(chosen)
 
@@ -208,6 +218,7 @@ FROM spine
 
 
 def tech_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Bridge rows per technology label, flagged when it is a fallback label."""
     _, _, tech_sel, _ = _selected(spark, root)
     return metrics.tech_mentions(tech_sel)
 
@@ -221,6 +232,7 @@ FROM tech_sel WHERE tech_name IS NOT NULL GROUP BY tech_name
 
 
 def tech_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of selected postings naming each top tool, concept or BI tool."""
     _, chosen, tech_sel, _ = _selected(spark, root)
     return metrics.tech_penetration(chosen, tech_sel, 15)
 
@@ -248,6 +260,7 @@ FROM r WHERE group_name = 'bi' OR rk <= 15
 
 
 def cloud_share(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of AWS, Azure and GCP and each one's share of the three."""
     _, _, tech_sel, _ = _selected(spark, root)
     return metrics.cloud_share(tech_sel)
 
@@ -259,6 +272,7 @@ SELECT tech_name, mentions, 100.0 * mentions / SUM(mentions) OVER () AS share_pc
 
 
 def top_employers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten companies with the most selected postings."""
     _, chosen, _, _ = _selected(spark, root)
     return metrics.top_employers(chosen, 10)
 
@@ -270,6 +284,7 @@ GROUP BY company ORDER BY postings DESC, company ASC LIMIT 10
 
 
 def top_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The ten locations with the most selected postings."""
     _, chosen, _, _ = _selected(spark, root)
     return metrics.top_cities(chosen, 10)
 
@@ -281,6 +296,7 @@ GROUP BY location ORDER BY postings DESC, location ASC LIMIT 10
 
 
 def language_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """Requirement rows per name in language categories."""
     _, _, _, req_sel = _selected(spark, root)
     return metrics.language_requirements(req_sel)
 
@@ -292,6 +308,7 @@ WHERE contains(upper(requirement_category), 'LANG') GROUP BY requirement_name
 
 
 def education_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """The five most requested education, degree or qualification requirements."""
     _, _, _, req_sel = _selected(spark, root)
     return metrics.education_requirements(req_sel, 5)
 
@@ -304,6 +321,7 @@ GROUP BY requirement_name ORDER BY postings DESC, requirement_name ASC LIMIT 5
 
 
 def company_posting_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per employer: postings, postings still open, mean days online, first and last start."""
     m, chosen, _, _ = _selected(spark, root)
     return metrics.company_posting_lifecycle(chosen, m.jobs)
 
@@ -317,6 +335,7 @@ FROM sel WHERE company IS NOT NULL GROUP BY company
 
 
 def requirement_share_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each role's postings asking for each requirement."""
     m = read_marts(spark, root)
     return metrics.requirement_share_by_role(m.jobs, m.req)
 
@@ -332,11 +351,13 @@ GROUP BY f.job_role, p.requirement_name
 
 
 def approx_lifespan_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of days online per role."""
     _, chosen, _, _ = _selected(spark, root)
     return metrics.approx_lifespan_quantiles(chosen)
 
 
 def weekly_tech_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per Monday-started week and technology: postings naming it and their share of the week."""
     m = read_marts(spark, root)
     return metrics.weekly_tech_demand(_with_lifespan(m.jobs, "publication"), m.tech)
 
@@ -357,6 +378,7 @@ SELECT week_start, tech_name, postings, 100.0 * postings / n AS share_pct FROM t
 
 
 def assign_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Each selected posting's week label ('current', 'previous' or NULL) with the week bounds."""
     _, chosen, _, _ = _selected(spark, root)
     return weekly.assign_weeks(chosen).select(
         "job_id", "start_date", "week", "cur_from", "cur_to", "prev_from", "prev_to")
@@ -383,6 +405,7 @@ wk AS (
 
 
 def weekly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """This week against last week: volume, mean days online and distinct companies."""
     _, chosen, _, _ = _selected(spark, root)
     return weekly.weekly_kpis(weekly.assign_weeks(chosen))
 
@@ -406,6 +429,7 @@ FROM k WHERE rows_ > 0
 
 
 def weekly_tech_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of the 12 top real technologies this week and last week."""
     _, chosen, tech_sel, _ = _selected(spark, root)
     return weekly.weekly_tech_shift(weekly.assign_weeks(chosen), tech_sel, 12)
 
@@ -423,6 +447,7 @@ UNION ALL SELECT tech_name, 'previous', prev FROM top
 
 
 def weekly_city_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Postings in the 8 top cities this week and last week."""
     _, chosen, _, _ = _selected(spark, root)
     return weekly.weekly_city_shift(weekly.assign_weeks(chosen), 8)
 
@@ -439,6 +464,7 @@ UNION ALL SELECT location, 'previous', prev FROM top
 
 
 def tech_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How often each of the 10 top technologies appears with each other one."""
     _, _, tech_sel, _ = _selected(spark, root)
     return deepdive.tech_cooccurrence(tech_sel, 10)
 
@@ -456,6 +482,7 @@ GROUP BY 1, 2
 
 
 def seniority_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of postings per title tier naming each of the 5 top technologies."""
     _, chosen, tech_sel, _ = _selected(spark, root)
     return deepdive.seniority_penetration(chosen, tech_sel, 5)
 
@@ -480,6 +507,7 @@ GROUP BY 1, 2
 
 
 def workplace_share(spark: SparkSession, root: str) -> DataFrame:
+    """Remote, hybrid and on-site split of postings in the 8 top cities."""
     _, chosen, _, _ = _selected(spark, root)
     return deepdive.workplace_share(chosen, 8)
 
@@ -501,6 +529,7 @@ FROM modes JOIN top USING (location) GROUP BY 1, 2
 
 
 def daily_active_pool(spark: SparkSession, root: str) -> DataFrame:
+    """Postings online on each day from the first crawl day to the latest start."""
     m, chosen, _, _ = _selected(spark, root)
     return deepdive.daily_active_pool(chosen, m.jobs)
 
@@ -516,6 +545,7 @@ FROM days
 
 
 def daily_net_change(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of the postings online."""
     m, chosen, _, _ = _selected(spark, root)
     return deepdive.daily_net_change(deepdive.daily_active_pool(chosen, m.jobs))
 
@@ -534,6 +564,7 @@ SELECT * FROM diffs WHERE net_change IS NOT NULL
 
 
 def skill_demand_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each top city's postings naming each top technology."""
     _, chosen, tech_sel, _ = _selected(spark, root)
     return metrics.skill_demand_by_city(chosen, tech_sel, 10, 10)
 

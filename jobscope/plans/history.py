@@ -29,6 +29,7 @@ RUNS_SCHEMA = "snapshot_ts timestamp_ntz"
 
 
 def detect_new_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of the newest run that the stored pool has never seen."""
     snapshots = tables.job_snapshots(spark, root)
     latest = snap.read_latest_snapshot(snapshots)
     return h.detect_new_links(latest, tables.master_pool(spark, root)).select(*h.SNAPSHOT_RECORD)
@@ -45,6 +46,7 @@ WHERE snapshot_ts = (SELECT MAX(snapshot_ts) FROM job_snapshots)
 
 
 def refresh_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Pool postings with last-seen date, status and modification date refreshed from the newest run."""
     snapshots = tables.job_snapshots(spark, root)
     run = snap.latest_run(snapshots)
     latest = snap.read_latest_snapshot(snapshots, run)
@@ -83,6 +85,7 @@ FROM master_pool
 
 
 def daily_link_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: links new to all earlier history, links seen again and links missing."""
     return h.daily_link_flow(tables.master_pool(spark, root), tables.job_snapshots(spark, root))
 
 
@@ -104,6 +107,7 @@ FROM runs r
 
 
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which tracked fields changed between consecutive sightings of each link."""
     return h.snapshot_changes(tables.job_snapshots(spark, root))
 
 
@@ -249,6 +253,7 @@ def rebuild_pool(snapshot: DataFrame, pages: DataFrame, run: dt.datetime, pool_p
 
 
 def rebuild_master_reset(spark: SparkSession, root: str) -> DataFrame:
+    """Reset mode: a fresh pool enriched from the newest run alone."""
     snapshots = tables.job_snapshots(spark, root)
     run = snap.latest_run(snapshots)
     return rebuild_pool(snap.read_latest_snapshot(snapshots, run), tables.page_html(spark, root), run,
@@ -268,6 +273,7 @@ FROM job_snapshots WHERE link IS NOT NULL GROUP BY link
 
 
 def posting_reappearance(spark: SparkSession, root: str) -> DataFrame:
+    """Links that drop out of the daily runs and come back, with their gaps."""
     return h.posting_reappearance(tables.job_snapshots(spark, root))
 
 

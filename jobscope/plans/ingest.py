@@ -60,6 +60,7 @@ WITH listings AS (
 
 
 def explode_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per landed listing with its page, run, term and position."""
     return ing.explode_listing_pages(tables.search_pages(spark, root))
 
 
@@ -67,6 +68,7 @@ EXPLODE_LISTING_PAGES_SQL = LISTINGS_CTE + "SELECT * FROM flat"
 
 
 def cap_pages_per_term(spark: SparkSession, root: str) -> DataFrame:
+    """Pages the crawler reads under its per-term listing cap and empty-page stop."""
     kept = ing.cap_pages_per_term(tables.search_pages(spark, root))
     return kept.select("page_id", "snapshot_ts", "search_area", "term", "page", "n_listings")
 
@@ -88,6 +90,7 @@ SELECT page_id, snapshot_ts, search_area, term, page, n_listings FROM w WHERE pr
 
 
 def filter_relevant_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Listings whose title marks a data job, with the defaulted title."""
     kept = ing.filter_relevant_titles(ing.explode_listing_pages(tables.search_pages(spark, root)))
     return kept.select("page_id", "position", "title")
 
@@ -96,6 +99,7 @@ FILTER_RELEVANT_TITLES_SQL = LISTINGS_CTE + "SELECT page_id, position, title FRO
 
 
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Kept listings as flat snapshot fields with portal defaults, link and location."""
     return ing.normalized_listings(tables.search_pages(spark, root)).select(*ing.NORMALIZED_COLUMNS)
 
 
@@ -103,6 +107,7 @@ NORMALIZE_LISTINGS_SQL = LISTINGS_CTE + "SELECT * EXCLUDE (search_area) FROM nor
 
 
 def dedup_listings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run and link; the listing crawled last wins."""
     return ing.dedup_listings(ing.normalized_listings(tables.search_pages(spark, root)))
 
 
@@ -116,6 +121,7 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY snapshot_ts, link
 
 
 def ingest_page_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: listings, listings passing the title filter, valid listings without a link."""
     return ing.ingest_page_stats(tables.search_pages(spark, root))
 
 
@@ -129,6 +135,7 @@ FROM search_pages p
 
 
 def cumulative_links_per_term(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct links new at each term rank and pooled so far, per run."""
     return ing.cumulative_links_per_term(ing.normalized_listings(tables.search_pages(spark, root)))
 
 
@@ -143,6 +150,7 @@ FROM ranks r LEFT JOIN news n USING (snapshot_ts, term_rank)
 
 
 def term_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Links each pair of search terms both return in a run."""
     return ing.term_overlap(ing.normalized_listings(tables.search_pages(spark, root)))
 
 
@@ -155,6 +163,7 @@ GROUP BY 1, 2, 3
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed run: source, extraction time and distinct links."""
     return ing.snapshot_manifest(tables.job_snapshots(spark, root))
 
 
@@ -165,6 +174,7 @@ FROM job_snapshots GROUP BY snapshot_ts
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records of the newest landed run; fails when none has landed."""
     return snap.read_latest_snapshot(tables.job_snapshots(spark, root))
 
 

@@ -10,6 +10,7 @@ from jobscope.sources import tables
 
 
 def relisting_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of pool links that share a chiffre code or an external URL."""
     return relisting.relisting_components(tables.master_pool(spark, root))
 
 
@@ -19,4 +20,5 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def experience_text_model(spark: SparkSession, root: str) -> DataFrame:
+    """A text classifier's experience level for postings the rules leave Regular."""
     return textmodel.experience_text_model(tables.master_pool(spark, root), tables.page_html(spark, root))

@@ -59,6 +59,7 @@ ROLE_CASE = """CASE
 
 
 def geo_from_location(spark: SparkSession, root: str) -> DataFrame:
+    """Postal code, cleaned city and country per distinct pool location."""
     return m.geo_from_location(tables.master_pool(spark, root))
 
 
@@ -75,6 +76,7 @@ FROM (SELECT DISTINCT location FROM master_pool)
 
 
 def stage_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned staging rows of the pool, one per job id, with geo fields."""
     return m.stage_postings(tables.master_pool(spark, root))
 
 
@@ -82,6 +84,7 @@ STAGE_POSTINGS_SQL = STAGING_CTE + "SELECT * FROM stg"
 
 
 def latest_per_job_id(spark: SparkSession, root: str) -> DataFrame:
+    """The winning link and the number of pool rows per job id."""
     return m.latest_per_job_id(tables.master_pool(spark, root))
 
 
@@ -94,6 +97,7 @@ FROM (SELECT DISTINCT job_id FROM keyed) s
 
 
 def classify_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Role family of each staged posting from its title."""
     return m.classify_roles(m.stage_postings(tables.master_pool(spark, root)))
 
 
@@ -101,6 +105,7 @@ CLASSIFY_ROLES_SQL = STAGING_CTE + f"SELECT job_id, {ROLE_CASE} AS job_role FROM
 
 
 def build_fact_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The gold fact table built from staging."""
     return m.build_fact_postings(m.stage_postings(tables.master_pool(spark, root)))
 
 
@@ -112,6 +117,7 @@ FROM stg
 
 
 def build_technology_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """The gold technology bridge built from staging."""
     return m.build_technology_bridge(m.stage_postings(tables.master_pool(spark, root)))
 
 
@@ -121,6 +127,7 @@ SELECT job_id, trim(t) AS tech_name FROM stg, unnest(technologies) AS u(t) WHERE
 
 
 def build_requirement_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """The gold requirement bridge built from staging."""
     return m.build_requirement_bridge(m.stage_postings(tables.master_pool(spark, root)))
 
 
@@ -137,6 +144,7 @@ UNION ALL SELECT job_id, 'Data Quality & QA', 'Governance & Quality' FROM stg WH
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Failing rows of the four staging data tests; empty means all pass."""
     return quality.run_quality_checks(m.stage_postings(tables.master_pool(spark, root)))
 
 
@@ -151,6 +159,7 @@ WHERE country IS NOT NULL AND country NOT IN ('Deutschland', 'Österreich', 'Sch
 
 
 def check_unique_job_id(spark: SparkSession, root: str) -> DataFrame:
+    """Job ids that occur more than once in the fact table."""
     return quality.check_unique(tables.fact_postings(spark, root), "job_id")
 
 
@@ -161,6 +170,7 @@ GROUP BY job_id HAVING COUNT(*) > 1
 
 
 def check_accepted_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Countries in the fact table outside the three accepted ones."""
     return quality.check_accepted_values(tables.fact_postings(spark, root), "country",
                                          ["Deutschland", "Österreich", "Schweiz"])
 
@@ -172,6 +182,7 @@ WHERE country IS NOT NULL AND country NOT IN ('Deutschland', 'Österreich', 'Sch
 
 
 def salary_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """Salary band statistics per role from the pool's salary text."""
     return m.salary_by_role(m.stage_postings(tables.master_pool(spark, root)))
 
 

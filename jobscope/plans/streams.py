@@ -19,6 +19,7 @@ SNAPSHOT_KEY_ORDER = [
 
 
 def streaming_listing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's deduplicated snapshot, ingested from the landed pages as a stream."""
     out = work_dir(spark, "stream-ingest")
     pages = listing_ingest.read_page_stream(spark, root, "search_pages.parquet")
     listing_ingest.start_listing_ingest(pages, out, f"{out}/_checkpoint").awaitTermination()
@@ -26,6 +27,7 @@ def streaming_listing_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_seen_history(spark: SparkSession, root: str) -> DataFrame:
+    """First and last seen, runs seen and latest title per link, from a record stream."""
     out = work_dir(spark, "stream-seen")
     records = seen_history.read_snapshot_stream(spark, root, "job_snapshots.parquet")
     seen_history.start_seen_history(records, f"{out}/updates", f"{out}/_checkpoint").awaitTermination()

@@ -16,38 +16,47 @@ from jobscope.sources import tables
 
 
 def html_visible_text(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text of each stored main page."""
     return pages.main_page_text(tables.page_html(spark, root))
 
 
 def concat_frame_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each url's frames joined as the fallback reader sees them."""
     return pages.concat_frame_text(tables.page_html(spark, root))
 
 
 def tag_page_technologies(spark: SparkSession, root: str) -> DataFrame:
+    """Technology labels of each main page, or the fallback label."""
     return pages.tag_page_technologies(pages.main_page_text(tables.page_html(spark, root)))
 
 
 def flag_page_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """The ten requirement flags of each main page."""
     return pages.flag_page_requirements(pages.main_page_text(tables.page_html(spark, root)))
 
 
 def extract_page_salary(spark: SparkSession, root: str) -> DataFrame:
+    """Salary band text found on each main page."""
     return pages.extract_page_salary(pages.main_page_text(tables.page_html(spark, root)))
 
 
 def extract_page_years(spark: SparkSession, root: str) -> DataFrame:
+    """Largest number of years of experience mentioned on each main page."""
     return pages.extract_page_years(pages.main_page_text(tables.page_html(spark, root)))
 
 
 def classify_posting_experience(spark: SparkSession, root: str) -> DataFrame:
+    """Experience level of each pool posting from its title and main page."""
     return enrich.classify_posting_experience(tables.master_pool(spark, root), tables.page_html(spark, root))
 
 
 def needs_fallback_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Pool postings whose external page should be read, with the reason."""
     return enrich.needs_fallback_postings(tables.master_pool(spark, root), tables.page_html(spark, root))
 
 
 def resolve_text_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Primary page or external fallback per pool posting, with its technologies."""
     return enrich.resolve_text_cascade(tables.master_pool(spark, root), tables.page_html(spark, root))
 
 
