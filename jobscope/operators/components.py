@@ -1,17 +1,16 @@
-"""Connected components of a node-key graph by minimum-label propagation.
-
-Nodes are linked when they share a key. Every node starts labelled with
-itself; each round gives every key the smallest label of its nodes, then
-every node the smallest label of its keys. Both steps are grouped ``min``
-aggregates, whose partial phase shrinks a key shared by a third of all rows
-to one value per task before the shuffle, so no pair of nodes is ever
-emitted; handing a hot key's label back to its nodes goes through a bounded
-broadcast. The number of rounds grows with the graph's diameter, not its
-size.
-
-Each round's labels are checkpointed to the session's checkpoint folder,
-which cuts the lineage and lets a lost executor recompute from the last
-round instead of from the start.
+"""Connected components by repeated star contraction.
+
+Every round hangs the larger neighbours of each node under its smallest
+neighbour, first for all neighbours and then for the smaller ones only
+(the large-star and small-star steps of Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014). Each component ends as a star
+around its smallest node. The number of rounds grows with the logarithm of
+the longest chain, and no pair of nodes is emitted beyond the given links.
+
+Each round is written to the session's checkpoint folder, which cuts the
+lineage and lets a lost executor resume from the last round. A node with a
+third of all links is joined through a bounded broadcast (see
+``jobscope.operators.skew``).
 """
 
 from __future__ import annotations
@@ -19,42 +18,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.operators.skew import DEFAULT_MAX_HOT_KEYS, DEFAULT_MIN_HOT_ROWS, hot_aware_join, hot_keys_if_any
+from jobscope.operators.skew import join_totals
 from jobscope.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         hot_min_rows: int = DEFAULT_MIN_HOT_ROWS,
-                         hot_max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Label each node with the smallest node of its component.
+def _smallest(links: DataFrame, total: int) -> DataFrame:
+    """``(a, b, low)``: each link with the smallest ``b`` of its ``a``."""
+    lows = links.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n"))
+    return join_totals(links, lows, "a", "n", total).select("a", "b", "low")
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number of links and a hash of the whole set, to tell when a round changed nothing."""
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+    return row[0], row[1]
+
 
-    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``key``.
-    Returns ``(node, component)``; a node without edges is its own component.
-    Keys shared by very many nodes are joined through a bounded broadcast
-    (see ``jobscope.operators.skew``), so a hot key never lands in one task.
+def pair_components(pairs: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``pairs`` (two columns of one type).
+
+    ``component`` is the smallest node that can be reached. Pairs with a null
+    side or with two equal sides link nothing and add no node.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    edges = edges.where(F.col("node").isNotNull() & F.col("key").isNotNull()).select("node", "key").distinct()
-    edges = edges.checkpoint()
-    hot = hot_keys_if_any(edges, "key", hot_min_rows, hot_max_keys)
-    labels = nodes.where(F.col("node").isNotNull()).select("node", F.col("node").alias("label")).distinct()
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        node_min = (hot_aware_join(edges, key_min, "key", hot)
-                    .groupBy("node").agg(F.min("key_label").alias("new_label")))
-        updated = (labels.join(node_min, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label")))
-                           .alias("label"))).checkpoint()
-        changed = (updated.alias("u").join(labels.alias("o"), "node")
-                   .where(F.col("u.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
+    checkpoint_root(pairs.sparkSession)
+    first, second = (F.col(f"`{c}`") for c in pairs.columns)
+    links = (pairs.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+             .where(first.isNotNull() & second.isNotNull() & (F.col("a") != F.col("b")))
+             .distinct().checkpoint())
+    state = _state(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (_smallest(both, 2 * state[0]).where(F.col("b") > F.col("a"))
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+                 .distinct().checkpoint())
+        low = _smallest(large, large.count())
+        links = (low.select("a", F.col("low").alias("b"))
+                 .unionByName(low.where(F.col("b") != F.col("low"))
+                              .select(F.col("b").alias("a"), F.col("low").alias("b")))
+                 .distinct().checkpoint())
+        before, state = state, _state(links)
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node with the smallest node of its component.
+
+    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``key``, and
+    nodes that share a key are linked. Returns ``(node, component)``; a node
+    without edges is its own component. A key links its nodes to their
+    smallest one, so a key shared by a third of all rows adds one link per
+    node.
+    """
+    checkpoint_root(nodes.sparkSession)
+    edges = (edges.where(F.col("node").isNotNull() & F.col("key").isNotNull())
+             .select("node", "key").distinct().checkpoint())
+    lows = edges.groupBy("key").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("n"))
+    pairs = join_totals(edges, lows, "key", "n", edges.count()).select("node", "low")
+    return (nodes.where(F.col("node").isNotNull()).select("node").distinct()
+            .join(pair_components(pairs), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def with_group_sizes(labelled: DataFrame, node: str, group: str) -> DataFrame:

@@ -1,18 +1,14 @@
 """Near-duplicate posting pages by MinHash and banded locality-sensitive hashing.
 
 Each page text becomes a set of word shingles and a MinHash signature,
-computed with built-in expressions (``xxhash64`` over array lambdas), so no
-Python runs per row. Signatures are cut into bands; pages sharing a band
-bucket are candidates. A candidate is confirmed against its bucket's
-smallest page when their signatures agree on at least ``threshold`` of
-positions, which estimates Jaccard similarity. Confirmed links form a graph
-whose connected components are the duplicate groups.
-
-No pair of pages is ever enumerated: each page meets only its bucket's
-representative, once per band, so the work is linear in pages times bands.
-A bucket holding a third of all pages (many exact copies) meets a single
-representative row: such hot representatives are joined through a bounded
-broadcast instead of a shuffle (see ``jobscope.operators.skew``).
+computed with built-in expressions (``xxhash64`` and grouped ``min``).
+Pages with equal signatures are one item from then on, so many exact copies
+cost as much as one page. Signatures are cut into bands, and items that
+share a band are compared with each other: they are near copies when their
+signatures agree on at least ``threshold`` of positions, which estimates
+Jaccard similarity. The links form a graph whose connected components are
+the duplicate groups. No bucket's pairs are listed, and crowded buckets are
+dealt out over tasks (see ``jobscope.operators.buckets``).
 """
 
 from __future__ import annotations
@@ -21,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.text import normalize_text
-from jobscope.operators.components import connected_components, with_group_sizes
-from jobscope.operators.skew import hot_aware_join, hot_keys_if_any
+from jobscope.operators.buckets import bucket_links
+from jobscope.operators.components import pair_components
+from jobscope.session import checkpoint_root
 
 
 def words_of(text: Column) -> Column:
@@ -58,35 +55,26 @@ def minhash_signatures(texts: DataFrame, key: str, k: int, num_hashes: int) -> D
     return rows.groupBy(key).agg(F.array(*mins).alias("sig"))
 
 
-def agreement(sig_a: Column, sig_b: Column) -> Column:
-    """Fraction of equal positions of two signatures (estimated Jaccard)."""
-    same = F.zip_with(sig_a, sig_b, lambda a, b: (a == b).cast("int"))
-    return F.aggregate(same, F.lit(0), lambda acc, x: acc + x) / F.size(sig_a)
-
-
 def near_duplicate_groups(texts: DataFrame, key: str = "url", k: int = 3, bands: int = 16,
                           rows_per_band: int = 4, threshold: float = 0.8) -> DataFrame:
     """Groups of near-copy texts: ``(key, group_id, group_size)`` for groups of 2+.
 
     ``texts`` has ``key`` and ``text``; empty texts are never grouped.
     """
-    num_hashes = bands * rows_per_band
-    sigs = minhash_signatures(texts, key, k, num_hashes).checkpoint()
-    banded = sigs.select(key, F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)]))
-        .alias("band", "bucket"))
-    reps = (banded.groupBy("band", "bucket").agg(F.min(key).alias("rep"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1))
-    candidates = (banded.join(reps, ["band", "bucket"]).where(F.col(key) != F.col("rep"))
-                  .select(key, "rep").distinct())
-    rep_sigs = sigs.select(F.col(key).alias("rep"), F.col("sig").alias("rep_sig"))
-    with_sig = candidates.join(sigs, key)
-    hot = hot_keys_if_any(candidates, "rep")
-    confirmed = (hot_aware_join(with_sig, rep_sigs, "rep", hot)
-                 .where(agreement(F.col("sig"), F.col("rep_sig")) >= threshold)
-                 .select(F.col(key).alias("node"), F.col("rep").alias("key")))
-    edges = confirmed.unionByName(confirmed.select(F.col("key").alias("node"), "key"))
-    nodes = edges.select("node").distinct()
-    labels = connected_components(nodes, edges)
-    named = labels.select(F.col("node").alias(key), F.col("component").alias("group_id"))
-    return with_group_sizes(named, key, "group_id").where(F.col("group_size") > 1)
+    checkpoint_root(texts.sparkSession)
+    sigs = (minhash_signatures(texts, key, k, bands * rows_per_band)
+            .select(key, F.xxhash64("sig").alias("item"), "sig").checkpoint())
+    items = sigs.groupBy("item").agg(F.first("sig").alias("sig"))
+    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows_per_band + 1, rows_per_band))
+                        for b in range(bands)])
+    banded = items.select(F.explode(buckets).alias("bucket"), "item", F.col("sig").alias("data"))
+
+    def near(rows, others):
+        return (rows == others).mean(axis=1) >= threshold
+
+    labels = pair_components(bucket_links(banded, near))
+    group = F.coalesce("component", "item")
+    grouped = sigs.join(labels, sigs["item"] == labels["node"], "left").select(key, group.alias("group"))
+    named = grouped.groupBy("group").agg(F.min(key).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return (grouped.join(named.where(F.col("group_size") > 1), "group")
+            .select(key, "group_id", "group_size"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from jobscope.operators import components, neardup, relisting, textmodel
+from jobscope.operators import buckets, components, neardup, relisting, textmodel
+from jobscope.operators.pages import main_page_text
 from jobscope.sources import tables
 
 
@@ -111,18 +113,39 @@ def test_experience_model_scores_only_regular(spark, sf001):
     assert out.where(~F.col("predicted_level").isin("Lead", "Senior", "Junior", "Regular")).count() == 0
 
 
-def test_hot_key_path_gives_the_same_components(spark):
-    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(60)], "node string")
-    # One key shared by 40 nodes (hot at this threshold), plus a chain on cold keys.
-    edges = [(f"n{i:03d}", "hot") for i in range(40)] + [(f"n{i:03d}", f"k{i}") for i in range(39, 50)]
-    edges += [(f"n{i + 1:03d}", f"k{i}") for i in range(39, 50)]
-    edf = spark.createDataFrame(edges, "node string, key string")
-    plain = {r.node: r.component for r in components.connected_components(nodes, edf).collect()}
-    hot = {r.node: r.component for r in components.connected_components(
-        nodes, edf, hot_min_rows=5, hot_max_keys=10).collect()}
-    assert plain == hot
-    assert all(plain[f"n{i:03d}"] == "n000" for i in range(51))
-    assert plain["n055"] == "n055"
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    state = components._state
+    monkeypatch.setattr(components, "_state", lambda links: rounds.append(1) or state(links))
+    pairs = spark.range(1000).select("id", (F.col("id") + 1).alias("next"))
+    got = components.pair_components(pairs)
+    assert got.count() == 1001 and got.where("component != 0").count() == 0
+    assert len(rounds) <= 14
+
+
+def test_crowded_buckets_give_the_links_of_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    values = np.unique(rng.integers(0, 4000, 900))
+    rows = spark.createDataFrame([(int(v) % 2, int(v)) for v in values], "bucket bigint, item bigint")
+    pairs = [(int(a), int(b)) for a in values for b in values if a < b <= a + 6 and a % 2 == b % 2]
+    want = {k: v[0] for k, v in _union_find([int(v) for v in values], pairs).items()}
+    for block in (64, 4096):
+        links = buckets.bucket_links(rows, lambda a, b: abs(a - b) <= 6, block=block)
+        got = {r.node: r.component for r in components.pair_components(links).collect()}
+        assert {int(v): got.get(int(v), int(v)) for v in values} == want
+
+
+def test_near_duplicates_reach_nearly_all_similar_pairs(spark, data_dir):
+    texts = main_page_text(tables.page_html(spark, f"{data_dir}/sf0.1"))
+    groups = {r.url: r.group_id for r in neardup.near_duplicate_groups(texts).collect()}
+    rows = neardup.minhash_signatures(texts, "url", 3, 64).collect()
+    sigs = np.array([r.sig for r in rows])
+    found = total = 0
+    for i in range(len(sigs)):
+        for j in np.flatnonzero((sigs[i + 1:] == sigs[i]).mean(axis=1) >= 0.8) + i + 1:
+            total += 1
+            found += rows[i].url in groups and groups[rows[i].url] == groups.get(rows[j].url)
+    assert total > 1000 and found >= 0.99 * total
 
 
 def test_hot_aware_join_is_exact(spark):
@@ -130,7 +153,7 @@ def test_hot_aware_join_is_exact(spark):
     big = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), (None, 2), ("c", 3)],
                                 "k string, v int")
     small = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, w string")
-    hot = skew.hot_keys(big, "k", min_rows=10, max_keys=5)
+    hot = skew.hot_keys(big, "k", max_keys=5)
     assert [r.k for r in hot.collect()] == ["a"]
     for how in ("inner", "left"):
         want = big.join(small, "k", how)
