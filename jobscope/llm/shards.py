@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 #: Bytes per document besides its text.
 ROW_BYTES = 8
@@ -55,8 +55,8 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
     ``schema`` is that of the documents written.
     """
-    rows = spark.read.schema(StructType().add("shard", "int").add("bucket", "int").add("position", "int")
-                             .add("row", schema)).parquet(folder)
+    rows = spark.read.schema(StructType([*[StructField(c, IntegerType()) for c in ("shard", "bucket", "position")],
+                                         StructField("row", schema)])).parquet(folder)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
               .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
