@@ -28,7 +28,7 @@ from jobscope.llm.files import new_file, open_file
 BATCH_SEQUENCES = 256
 #: Ids kept per distinct word; a full cache starts anew.
 CACHE_WORDS = 1_000_000
-PLAIN_WORD = re.compile(r"[A-Za-z]+")
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Control characters that Python takes for white space and tokenizers for text.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -37,7 +37,9 @@ class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space.
 
     Such a text's ids are those of its words in turn, and each distinct word
-    is encoded once. The result equals encoding the whole text.
+    is encoded once. The result equals encoding the whole text. Plain words go
+    straight to the tokenizer's model, if it takes lower-case words as bytes,
+    which a few samples tell.
     """
 
     def __init__(self, path: str):
@@ -46,6 +48,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[str, bytes] = {}
+        # Byte-level models name each byte by a printable character: its own, or else the next from 256 on.
+        own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        rest = [b for b in range(256) if b not in own]
+        self.bytes_as_text = {b: b for b in own} | {b: 256 + i for i, b in enumerate(rest)}
+        self.direct = all(self._plain(w) == self._whole(w) for w in ("a", "word", "tokenizers", "éàüß", "größenwahn"))
+
+    def _plain(self, word: str) -> bytes:
+        text = word.encode().decode("latin-1").translate(self.bytes_as_text)
+        return self._pack([t.id for t in self.tokenizer.model.tokenize(text)])
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -54,12 +65,13 @@ class WordEncoder:
         return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes:
+        if PLAIN_WORD.fullmatch(word) and self.direct:
+            lower = word.lower()
+            return self._plain(word) if lower == word else self._known(lower)
         core = word.rstrip(".,;:!?")
         if core != word and PLAIN_WORD.fullmatch(core):
-            ids = self._known(core) + self._known(word[len(core):])
-        else:
-            ids = self._whole(word)
-        return ids
+            return self._known(core) + self._known(word[len(core):])
+        return self._whole(word)
 
     def _known(self, word: str) -> bytes:
         ids = self.known.get(word)
