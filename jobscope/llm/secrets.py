@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.session import stored
+
 KINDS = ("assign", "access", "hex")
 #: Kind of the spans that only a learned format explains.
 LEARNED = "format"
@@ -205,7 +207,8 @@ def fit_formats(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000,
         return pd.Series(out)
 
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * rows < F.lit(max_docs * (1 << 30)))
-    strings = chosen.select(F.explode(labelled("text")).alias("s")).select("s.kind", "s.value").distinct()
+    strings = stored(chosen.select(F.explode(labelled("text")).alias("s")).select("s.kind", "s.value").distinct(),
+                     "labelled-credentials")
     found: dict[str, list[str]] = {}
     for kind in (*KINDS, ORDINARY):
         some = strings.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_strings)
