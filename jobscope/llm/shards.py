@@ -33,10 +33,11 @@ def text_size(text: Column) -> Column:
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 24, id_col: str = "doc_id", text_col: str = "text",
                  bucket_bytes: int = 16 << 20, seed: int = 1) -> None:
-    """Write ``docs`` to ``folder``, one sub-folder per shard, in random order.
+    """Write ``docs`` to ``folder/rows``, one sub-folder per shard, in random order.
 
     The rows lie in a column ``row`` with all columns of ``docs``, beside
-    their ``shard``, ``bucket`` and ``position`` in the bucket.
+    their ``shard``, ``bucket`` and ``position`` in the bucket. A small table
+    ``folder/buckets`` says at which slot of its shard each bucket starts.
     """
     total = docs.agg(F.sum(text_size(F.col(text_col)))).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
@@ -47,7 +48,16 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 24, id_col: str = "
                  .sortWithinPartitions("shard", "bucket", F.col("row")[id_col]))
     (scattered.groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
      .select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("position", "row"))
-     .write.partitionBy("shard").parquet(folder))
+     .write.partitionBy("shard").parquet(f"{folder}/rows"))
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    (_rows(docs.sparkSession, folder, docs.schema).groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
+     .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+     .write.parquet(f"{folder}/buckets"))
+
+
+def _rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*[StructField(c, IntegerType()) for c in ("shard", "bucket", "position")],
+                                         StructField("row", schema)])).parquet(f"{folder}/rows")
 
 
 def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -55,9 +65,5 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
     ``schema`` is that of the documents written.
     """
-    rows = spark.read.schema(StructType([*[StructField(c, IntegerType()) for c in ("shard", "bucket", "position")],
-                                         StructField("row", schema)])).parquet(folder)
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
-              .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    return rows.join(starts, ["shard", "bucket"]).select("shard", (F.col("start") + F.col("position")).alias("slot"), "row")
+    return (_rows(spark, folder, schema).join(spark.read.parquet(f"{folder}/buckets"), ["shard", "bucket"])
+            .select("shard", (F.col("start") + F.col("position")).alias("slot"), "row"))
