@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.session import stored
+
 LINK_SCHEMA = "a bigint, b bigint"
 #: Runs of up to this many items are compared together, across buckets.
 SHORT_RUN = 12
@@ -72,8 +74,8 @@ def bucket_links(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.nd
     """
     if crowded is None:
         crowded = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block)
-    # Written out first, so that a shuffled join has two plain inputs and can split a hot bucket.
-    parts = crowded.select("bucket", F.ceil(F.col("n") / block).cast("int").alias("parts")).checkpoint()
+    # Stored first: usually few buckets are crowded, and the rows need no shuffle to find them.
+    parts = stored(crowded.select("bucket", F.ceil(F.col("n") / block).cast("int").alias("parts")), "crowded-buckets")
     own = F.pmod(F.xxhash64("item"), F.col("parts")).cast("int")
     meets = F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1),

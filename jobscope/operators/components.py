@@ -7,7 +7,7 @@ Components in MapReduce and Beyond", 2014). Each component ends as a star
 around its smallest node. The number of rounds grows with the logarithm of
 the longest chain, and no pair of nodes is emitted beyond the given links.
 
-Each round is written to the session's checkpoint folder, which cuts the
+Each round is written to the session's shared folder, which cuts the
 lineage and lets a lost executor resume from the last round. A node with a
 third of all links is joined through a bounded broadcast (see
 ``jobscope.operators.skew``).
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators.skew import join_totals
-from jobscope.session import checkpoint_root
+from jobscope.session import stored
 
 
 def _smallest(links: DataFrame, total: int) -> DataFrame:
@@ -40,22 +40,20 @@ def pair_components(pairs: DataFrame) -> DataFrame:
     ``component`` is the smallest node that can be reached. Pairs with a null
     side or with two equal sides link nothing and add no node.
     """
-    checkpoint_root(pairs.sparkSession)
     first, second = (F.col(f"`{c}`") for c in pairs.columns)
     links = (pairs.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
              .where(first.isNotNull() & second.isNotNull() & (F.col("a") != F.col("b")))
-             .distinct().checkpoint())
+             .distinct())
+    links = stored(links, "components")
     state = _state(links)
     while state[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_smallest(both, 2 * state[0]).where(F.col("b") > F.col("a"))
-                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-                 .distinct().checkpoint())
+        large = stored(_smallest(both, 2 * state[0]).where(F.col("b") > F.col("a"))
+                       .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct(), "components")
         low = _smallest(large, large.count())
-        links = (low.select("a", F.col("low").alias("b"))
-                 .unionByName(low.where(F.col("b") != F.col("low"))
-                              .select(F.col("b").alias("a"), F.col("low").alias("b")))
-                 .distinct().checkpoint())
+        links = stored(low.select("a", F.col("low").alias("b"))
+                       .unionByName(low.where(F.col("b") != F.col("low"))
+                                    .select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct(), "components")
         before, state = state, _state(links)
         if state == before:
             break
@@ -72,9 +70,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     smallest one, so a key shared by a third of all rows adds one link per
     node.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = (edges.where(F.col("node").isNotNull() & F.col("key").isNotNull())
-             .select("node", "key").distinct().checkpoint())
+    edges = stored(edges.where(F.col("node").isNotNull() & F.col("key").isNotNull())
+                   .select("node", "key").distinct(), "component-edges")
     lows = edges.groupBy("key").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("n"))
     pairs = join_totals(edges, lows, "key", "n", edges.count()).select("node", "low")
     return (nodes.where(F.col("node").isNotNull()).select("node").distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,3 +69,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/jobscope/{job}/{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to the working folder and read again.
+
+    Like a checkpoint this cuts the lineage and survives the loss of
+    executors. Spark then also knows the true size, so it broadcasts a small
+    result instead of shuffling what it is joined with.
+    """
+    path = work_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
