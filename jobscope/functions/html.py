@@ -11,49 +11,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Named entities that are decoded, with their characters. '&amp;' is decoded
-# last so that '&amp;lt;' becomes '&lt;' and not '<'.
-NAMED_ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&nbsp;", "\u00a0"),
-    ("&auml;", "ä"),
-    ("&ouml;", "ö"),
-    ("&uuml;", "ü"),
-    ("&szlig;", "ß"),
-    ("&copy;", "©"),
-    ("&ndash;", "–"),
-]
+# Named entities that are decoded, with their characters.
+NAMED_ENTITIES = {
+    "amp": "&",
+    "lt": "<",
+    "gt": ">",
+    "quot": '"',
+    "nbsp": "\u00a0",
+    "auml": "ä",
+    "ouml": "ö",
+    "uuml": "ü",
+    "szlig": "ß",
+    "copy": "©",
+    "ndash": "–",
+}
 
 _SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
 _STYLE = r"(?is)<style\b[^>]*>.*?</style\s*>"
 _TAG = r"(?s)<[^>]*>"
-_NUMERIC = r"^&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+_DECIMAL = "^&#0*([0-9]+);"
+_HEX = "^&#[xX]0*([0-9a-fA-F]+);"
+_REPLACEMENT = 0xFFFD
 
 
-def _decode_numeric(text: Column) -> Column:
-    """Decode decimal and hexadecimal character references."""
-    pieces = F.split(text, "(?=&#)")
-
-    def decode_piece(p: Column) -> Column:
-        ref = F.regexp_extract(p, _NUMERIC, 1)
-        is_hex = F.lower(F.substring(ref, 1, 1)) == "x"
-        code = F.when(is_hex, F.conv(F.substring(ref, 2, 10), 16, 10)).otherwise(ref)
-        code_hex = F.lpad(F.conv(code, 10, 16), 8, "0")
-        char = F.decode(F.unhex(code_hex), "UTF-32")
-        rest = F.regexp_replace(p, _NUMERIC, "")
-        return F.when(ref != "", F.concat(char, rest)).otherwise(p)
-
-    return F.array_join(F.transform(pieces, decode_piece), "")
+def _character(code: Column) -> Column:
+    """The character of a code point; U+FFFD for numbers that name none."""
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    known = F.when(valid, code).otherwise(F.lit(_REPLACEMENT))
+    return F.decode(F.unhex(F.lpad(F.hex(known), 8, "0")), "UTF-32")
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode the common named entities and numeric references."""
-    out = F.when(text.contains("&#"), _decode_numeric(text)).otherwise(text)
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode the common named entities and all numeric references, each once."""
+
+    def decode(piece: Column) -> Column:
+        # At most 7 digits can name a character; longer numbers count as 0, which names none.
+        decimal, hexadecimal = F.regexp_extract(piece, _DECIMAL, 1), F.regexp_extract(piece, _HEX, 1)
+        after = F.substring(piece, F.locate(";", piece) + 1, F.length(piece))
+        out = (F.when(decimal != "", F.concat(_character(
+                    F.when(F.length(decimal) <= 7, decimal.cast("bigint")).otherwise(F.lit(0))), after))
+                .when(hexadecimal != "", F.concat(_character(
+                    F.when(F.length(hexadecimal) <= 6, F.conv(hexadecimal, 16, 10).cast("bigint")).otherwise(F.lit(0))),
+                    after)))
+        for name, char in NAMED_ENTITIES.items():
+            out = out.when(piece.startswith(f"&{name};"), F.concat(F.lit(char), after))
+        return out.otherwise(piece)
+
+    pieces = F.transform(F.split(text, "(?=&)"), decode)
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
 def strip_markup(html: Column) -> Column:

@@ -34,16 +34,6 @@ def word_pattern(words: Iterable[str]) -> str:
     return f"(?:{alternatives})(?!{_WORD_CHAR})"
 
 
-def whole_word_pattern(word: str) -> str:
-    """Regex for one word standing alone, written literal-first.
-
-    Starting with the literal lets the regex engine skip ahead to candidate
-    positions; the boundary is then checked behind and ahead of the match.
-    """
-    w = re.escape(word).replace("\\ ", " ")
-    return f"{w}(?<!{_WORD_CHAR}{w})(?!{_WORD_CHAR})"
-
-
 def _any_contains(text: Column, needles: Iterable[str]) -> Column:
     cond = None
     for needle in needles:
@@ -106,7 +96,8 @@ def flag_requirements(norm_text: Column,
 
 # An amount is 2 or 3 digits, a dot and 3 digits, with no digit on either side.
 _AMOUNT = r"(?<![0-9])([0-9]{2,3}\.[0-9]{3})(?![0-9])"
-_WS = f"{WHITESPACE}*"
+# White space is never given back, so a long run of it after a number is read once.
+_WS = f"{WHITESPACE}*+"
 SALARY_RANGE_PATTERN = f"{_AMOUNT}{_WS}€?{_WS}(?:-|bis)?{_WS}{_AMOUNT}"
 SALARY_EURO_PATTERN = f"{_AMOUNT}{_WS}€"
 
@@ -128,11 +119,10 @@ def extract_salary(text: Column) -> Column:
 
 
 # Years of experience: a number, an optional range, an optional plus, then
-# 'jahr' or 'year'. The third form only fires on the literal ':q' spelling.
+# 'jahr' or 'year'.
 YEARS_PATTERNS = [
     f"([0-9]+){_WS}(?:-{_WS}[0-9]+)?{_WS}(?:\\+|plus)?{_WS}jahr",
     f"([0-9]+){_WS}(?:-{_WS}[0-9]+)?{_WS}(?:\\+|plus)?{_WS}year",
-    f"berufserfahrung{_WS}(?:von|v.):ql*([0-9]+)",
 ]
 
 

@@ -100,8 +100,10 @@ def resolve_texts(postings: DataFrame, pages: DataFrame) -> DataFrame:
     wanted = tried.where(F.col("reason").isNotNull()).select(F.col("external_url").alias("url"))
     external = concat_frame_text(pages_for(pages, wanted))
     ext_mined = mine_text(external.where(F.col("text_length") > FALLBACK_MIN_CHARS).select("url", "text"))
-    joined = tried.join(ext_mined.alias("e"),
-                        (tried["external_url"] == F.col("e.url")) & tried["reason"].isNotNull(), "left")
+    # Many postings share the external URL that stands for none. Those without a reason to look are
+    # spread by their own link instead, which matches no page.
+    sought = F.when(F.col("reason").isNotNull(), F.col("external_url")).otherwise(F.concat(F.lit("link:"), F.col("link")))
+    joined = tried.withColumn("sought", sought).join(ext_mined.alias("e"), F.col("sought") == F.col("e.url"), "left")
     use_ext = F.col("e.url").isNotNull()
 
     def pick(ext, prim):

@@ -216,3 +216,22 @@ def skill_demand_by_city(selected: DataFrame, tech_sel: DataFrame, cities: int =
     return (counts.join(F.broadcast(top_cities), "location")
             .select("location", "tech_name", "postings",
                     (F.col("postings") * 100.0 / F.col("city_postings")).alias("pct")))
+
+
+def posting_survival(jobs: DataFrame) -> DataFrame:
+    """Share of each role's postings still online after a number of days (Kaplan-Meier estimate).
+
+    ``jobs`` has ``days_online``. Postings seen in the latest run are open:
+    they count as long as they have lasted, but not as ended.
+    """
+    latest = jobs.agg(F.max("last_seen")).scalar()
+    days = (jobs.where(F.col("last_seen").isNotNull()).groupBy("job_role", F.col("days_online").cast("int").alias("day"))
+            .agg(F.count(F.lit(1)).alias("postings"), F.count_if(F.col("last_seen") < latest).alias("ended")))
+    longer = Window.partitionBy("job_role").orderBy(F.desc("day"))
+    so_far = Window.partitionBy("job_role").orderBy("day")
+    counted = days.withColumn("at_risk", F.sum("postings").over(longer)).where(F.col("ended") > 0)
+    # A day on which all remaining postings end leaves none, then and afterwards.
+    left = 1 - F.col("ended") / F.col("at_risk")
+    product = F.exp(F.sum(F.when(left > 0, F.log(left)).otherwise(F.lit(0.0))).over(so_far))
+    return counted.select("job_role", "day", "at_risk", "ended",
+                          F.when(F.min(left).over(so_far) <= 0, F.lit(0.0)).otherwise(product).alias("survival"))

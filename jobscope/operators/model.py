@@ -135,14 +135,38 @@ def build_requirement_bridge(staging: DataFrame, spec=vocab.REQUIREMENT_BRIDGE)
             .select("job_id", "requirement_name", category.alias("requirement_category")))
 
 
+def _salary_bounds() -> tuple[Column, Column]:
+    """Lower and upper amount of the salary text, null where it names none."""
+    pattern = r"^([0-9.]+) € - ([0-9.]+) € / Year$"
+    a, b = (F.regexp_replace(F.regexp_extract("salary", pattern, i), r"\.", "").try_cast("bigint") for i in (1, 2))
+    whole = a.isNotNull() & b.isNotNull()
+    return F.when(whole, F.least(a, b)), F.when(whole, F.greatest(a, b))
+
+
 def salary_by_role(staging: DataFrame) -> DataFrame:
     """Advertised yearly salary bands per role from the pool's salary text."""
-    pattern = r"^([0-9.]+) € - ([0-9.]+) € / Year$"
-    a = F.regexp_replace(F.regexp_extract("salary", pattern, 1), r"\.", "").try_cast("bigint")
-    b = F.regexp_replace(F.regexp_extract("salary", pattern, 2), r"\.", "").try_cast("bigint")
-    parsed = (staging.select(classify_role(F.col("job_title")).alias("job_role"),
-                             F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
-              .where(F.col("low").isNotNull() & F.col("high").isNotNull()))
+    low, high = _salary_bounds()
+    parsed = (staging.select(classify_role(F.col("job_title")).alias("job_role"), low.alias("low"), high.alias("high"))
+              .where(F.col("low").isNotNull()))
     return parsed.groupBy("job_role").agg(
         F.count(F.lit(1)).alias("n"), F.avg("low").alias("avg_low"), F.avg("high").alias("avg_high"),
         F.min("low").alias("min_low"), F.max("high").alias("max_high"))
+
+
+def technology_salary_premium(staging: DataFrame) -> DataFrame:
+    """What naming a technology adds to the salary, against postings of the same role that don't name it.
+
+    The mean of those other postings follows from the role's sums minus the
+    technology's, so no posting is compared with another.
+    """
+    low, high = _salary_bounds()
+    paid = (staging.select(classify_role(F.col("job_title")).alias("job_role"), ((low + high) / 2).alias("salary"),
+                           "technologies").where(F.col("salary").isNotNull() & F.col("technologies").isNotNull()))
+    roles = paid.groupBy("job_role").agg(F.count(F.lit(1)).alias("all_n"), F.sum("salary").alias("all_sum"))
+    named = (paid.select("job_role", "salary", F.explode(F.array_distinct("technologies")).alias("tech_name"))
+             .where(~F.col("tech_name").isin(*vocab.FALLBACK_LABELS))
+             .groupBy("tech_name", "job_role").agg(F.count(F.lit(1)).alias("n"), F.sum("salary").alias("sum")))
+    others = (F.col("all_sum") - F.col("sum")) / (F.col("all_n") - F.col("n"))
+    return (named.join(roles, "job_role").where(F.col("all_n") > F.col("n")).groupBy("tech_name").agg(
+        F.sum("n").alias("postings"), (F.sum("sum") / F.sum("n")).alias("avg_salary"),
+        (F.sum(F.col("sum") - F.col("n") * others) / F.sum("n")).alias("premium")))

@@ -19,25 +19,17 @@ from jobscope.functions.text import (
 
 
 def distinct_frames(pages: DataFrame) -> DataFrame:
-    """One row per (url, frame_index); repeated rows are copies.
-
-    Text extraction costs CPU in proportion to page size, not row count, so
-    pages are hash-partitioned by url into the session's shuffle-partition
-    count before it. A fixed count is kept as is by adaptive execution, which
-    would otherwise pack a small but expensive input into a single task.
-    Copies are dropped with a hash distinct on (url, frame_index, html): with
-    the page in the grouping key, no string aggregation buffer is needed, so
-    Spark hashes instead of sorting whole pages, and the url partitioning
-    already satisfies it without a second shuffle.
+    """Visible text of each (url, frame_index); repeated rows are copies.
+
+    Markup is stripped where the page is read, so only the far smaller texts
+    are shuffled to find the copies.
     """
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(n, "url").select("url", "frame_index", "html").distinct()
+    return with_visible_text(pages.select("url", "frame_index", "html")).select("url", "frame_index", "text").distinct()
 
 
 def main_page_text(pages: DataFrame) -> DataFrame:
     """Visible text of each main document: ``(url, text)``."""
-    main = distinct_frames(pages.where(F.col("frame_index") == 0))
-    return with_visible_text(main).select("url", "text")
+    return distinct_frames(pages.where(F.col("frame_index") == 0)).select("url", "text")
 
 
 def concat_frame_text(pages: DataFrame) -> DataFrame:
@@ -48,8 +40,7 @@ def concat_frame_text(pages: DataFrame) -> DataFrame:
     all empty gives ''. A url has at most a handful of frames, so gathering
     them per url is bounded.
     """
-    frames = with_visible_text(distinct_frames(pages)).select("url", "frame_index", "text")
-    per_url = frames.groupBy("url").agg(
+    per_url = distinct_frames(pages).groupBy("url").agg(
         F.array_sort(F.collect_list(F.struct("frame_index", "text"))).alias("frames"))
     kept = F.filter("frames", lambda f: F.trim(f["text"]) != "")
     text = F.array_join(F.transform(kept, lambda f: F.concat(F.lit("\n"), f["text"])), "")

@@ -33,9 +33,19 @@ class Marts:
     req: DataFrame
 
 
+#: Names under which a fact table may hold a column; the first that it has counts.
+ALIASES = {"last_seen": ["last_seen", "last_seen_at", "scraped_at"], "job_title": ["title", "job_title"]}
+
+
 def prepare_jobs(fact: DataFrame) -> DataFrame:
-    """Lower-case column names and parse publication dates leniently."""
+    """Lower-case and unify column names, and parse publication dates leniently."""
     jobs = fact.toDF(*[c.lower() for c in fact.columns])
+    for column, names in ALIASES.items():
+        found = next((n for n in names if n in jobs.columns), None)
+        if found and found != column:
+            jobs = jobs.drop(column).withColumnRenamed(found, column)
+    if "last_seen" in jobs.columns:
+        jobs = jobs.withColumn("last_seen", F.col("last_seen").cast("date"))
     pub = F.col("publication_date")
     if dict(jobs.dtypes).get("publication_date") == "string":
         pub = parse_iso_date(pub)

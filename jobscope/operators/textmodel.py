@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators.enrich import pages_for
 from jobscope.operators.pages import main_page_text
+from jobscope.session import stored
 
 
 @dataclass(frozen=True)
@@ -70,9 +71,15 @@ def score(model: ExperienceModel, docs: DataFrame) -> DataFrame:
 
 
 def experience_text_model(pool: DataFrame, pages: DataFrame) -> DataFrame:
-    """Score the postings the rules leave 'Regular' with a model trained on all."""
-    docs = labelled_texts(pool, pages).checkpoint()
-    model = fit_experience_model(docs)
-    regular = docs.where(F.col("experience_level") == "Regular").select("link", "doc")
-    return score(model, regular).select(
+    """Score the postings the rules leave 'Regular'.
+
+    The postings are halved by a hash of their link, and each half is scored
+    by a model that learned from the other one. So no posting is scored by a
+    model that was told its level.
+    """
+    docs = stored(labelled_texts(pool, pages).withColumn("half", F.pmod(F.xxhash64("link"), F.lit(2))), "labelled-texts")
+    scored = [score(fit_experience_model(docs.where(F.col("half") != half)),
+                    docs.where((F.col("half") == half) & (F.col("experience_level") == "Regular")).select("link", "doc"))
+              for half in (0, 1)]
+    return scored[0].unionByName(scored[1]).select(
         "link", F.lit("Regular").alias("rule_level"), "predicted_level", "confidence")

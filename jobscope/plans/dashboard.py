@@ -578,3 +578,19 @@ SELECT loc.location, p.tech_name, COUNT(*) AS postings, 100.0 * COUNT(*) / ANY_V
 FROM p JOIN tt USING (tech_name) JOIN loc USING (job_id) JOIN tc ON tc.location = loc.location
 GROUP BY 1, 2
 """
+
+
+def posting_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each role's postings still online after a number of days."""
+    return metrics.posting_survival(_with_lifespan(read_marts(spark, root).jobs))
+
+
+POSTING_SURVIVAL_SQL = SELECTED_POSTINGS_CTE + """
+, seen AS (SELECT f.job_role, s.days_online AS day, f.last_seen = (SELECT MAX(last_seen) FROM fact_postings) AS still_open
+           FROM sel s JOIN fact_postings f USING (job_id) WHERE f.last_seen IS NOT NULL),
+ends AS (SELECT job_role, day, COUNT(*) AS ended FROM seen WHERE NOT still_open GROUP BY ALL),
+risk AS (SELECT e.*, (SELECT COUNT(*) FROM seen s WHERE s.job_role = e.job_role AND s.day >= e.day) AS at_risk FROM ends e)
+SELECT job_role, CAST(day AS INTEGER) AS day, at_risk, ended,
+       (SELECT PRODUCT(1 - q.ended / q.at_risk) FROM risk q WHERE q.job_role = r.job_role AND q.day <= r.day) AS survival
+FROM risk r
+"""

@@ -20,7 +20,7 @@ from jobscope import schemas
 from jobscope.operators import history as h
 from jobscope.operators import metrics
 from jobscope.operators.enrich import enrich_new_postings
-from jobscope.session import work_dir
+from jobscope.session import job_dir
 from jobscope.sources import snapshots as snap
 from jobscope.sources import tables, versioned
 from jobscope.sources.pool import read_master, write_master
@@ -187,7 +187,7 @@ def history_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay all landed runs under ``root`` onto its stored pool, storing a
     version per month of runs (30) so a stop loses at most that much work."""
     return replay_history(tables.job_snapshots(spark, root), tables.master_pool(spark, root),
-                          work_dir(spark, "history"), runs_per_version=30)
+                          job_dir(spark, "history", root), runs_per_version=30)
 
 
 HISTORY_REPLAY_SQL = """
@@ -240,7 +240,7 @@ def enrich_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """The daily enrichment of the newest landed run under ``root`` onto its pool."""
     snapshots = tables.job_snapshots(spark, root)
     run = snap.latest_run(snapshots)
-    pool_path = work_dir(spark, "pool")
+    pool_path = job_dir(spark, "pool", root)
     pool = current_pool(spark, pool_path, seed=tables.master_pool(spark, root))
     return merge_snapshot_into_pool(pool, snap.read_latest_snapshot(snapshots, run),
                                     tables.page_html(spark, root), run, pool_path)
@@ -257,7 +257,7 @@ def rebuild_master_reset(spark: SparkSession, root: str) -> DataFrame:
     snapshots = tables.job_snapshots(spark, root)
     run = snap.latest_run(snapshots)
     return rebuild_pool(snap.read_latest_snapshot(snapshots, run), tables.page_html(spark, root), run,
-                        work_dir(spark, "pool-reset"))
+                        job_dir(spark, "pool-reset", root))
 
 
 def approx_distinct_links_per_day(spark: SparkSession, root: str) -> DataFrame:

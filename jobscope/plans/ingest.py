@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobscope import vocab
 from jobscope.operators import ingest as ing
-from jobscope.session import work_dir
+from jobscope.session import job_dir
 from jobscope.sources import snapshots as snap
 from jobscope.sources import tables, versioned
 
@@ -188,22 +188,22 @@ def ingest_search_snapshot(pages: DataFrame, snapshots_path: str, manifest_path:
     """Land run ``run`` (default: the newest) of the landed pages.
 
     Returns the landed rows of that run. A rerun replaces the run's earlier
-    landing; a run with no listings left writes nothing.
+    landing; a run with no listings left ends empty.
     """
     spark = pages.sparkSession
     target = run or pages.agg(F.max("snapshot_ts")).first()[0]
     if target is None:
         raise snap.NoSnapshotError("no search pages have landed")
     rows = ing.snapshot_from_pages(pages.where(F.col("snapshot_ts") == F.lit(target)))
-    snap.write_snapshot(rows, snapshots_path, manifest_path)
+    snap.write_snapshot(rows, snapshots_path, manifest_path, runs=[target])
     if not versioned.exists(spark, snapshots_path):
         return rows.limit(0)
     return snap.read_snapshots(spark, snapshots_path).where(F.col("snapshot_ts") == F.lit(target))
 
 
 def ingest_search_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    """Land the newest run of the pages under ``root`` into a new shared folder."""
-    base = work_dir(spark, "snapshots")
+    """Land the newest run of the pages under ``root`` into the job's shared folder."""
+    base = job_dir(spark, "snapshots", root)
     return ingest_search_snapshot(tables.search_pages(spark, root), f"{base}/job_snapshots",
                                   f"{base}/snapshot_manifest")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.operators import model as m
 from jobscope.operators import quality
-from jobscope.session import work_dir
+from jobscope.session import job_dir, stored
 from jobscope.sources import tables, versioned
 
 log = logging.getLogger(__name__)
@@ -186,6 +186,11 @@ def salary_by_role(spark: SparkSession, root: str) -> DataFrame:
     return m.salary_by_role(m.stage_postings(tables.master_pool(spark, root)))
 
 
+def technology_salary_premium(spark: SparkSession, root: str) -> DataFrame:
+    """What naming a technology adds to the advertised salary within a role."""
+    return m.technology_salary_premium(m.stage_postings(tables.master_pool(spark, root)))
+
+
 SALARY_BY_ROLE_SQL = STAGING_CTE + f"""
 , parsed AS (
   SELECT {ROLE_CASE} AS job_role,
@@ -214,7 +219,7 @@ def materialize_marts(pool: DataFrame, marts_root: str, fail_on_error: bool = Fa
     readers of the previous version are never disturbed. Check failures are
     logged, and raised when ``fail_on_error`` is set.
     """
-    staging = m.stage_postings(pool)
+    staging = stored(m.stage_postings(pool), "staging")
     fact = versioned.write_version(m.build_fact_postings(staging), f"{marts_root}/fact_postings")
     tech = versioned.write_version(m.build_technology_bridge(staging), f"{marts_root}/posting_technologies")
     req = versioned.write_version(m.build_requirement_bridge(staging), f"{marts_root}/posting_requirements")
@@ -229,9 +234,9 @@ def materialize_marts(pool: DataFrame, marts_root: str, fail_on_error: bool = Fa
 
 
 def materialize_marts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build the marts from the pool under ``root`` into a new shared folder;
+    """Build the marts from the pool under ``root`` into the job's shared folder;
     returns the published fact table."""
-    out = work_dir(spark, "marts")
+    out = job_dir(spark, "marts", root)
     materialize_marts(tables.master_pool(spark, root), out)
     return versioned.read_latest(spark, f"{out}/fact_postings")
 

@@ -1,15 +1,17 @@
 """Streaming jobs over the landed files under ``root``, run to completion.
 
 Each job reads the table's files in ``root`` as a stream, processes every
-available file (``availableNow``) into a new shared folder, and returns the
-final result as a batch DataFrame.
+new file (``availableNow``) into the job's shared folder, and returns the
+result over all files so far as a batch DataFrame. The next run goes on where
+the last one ended.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.session import work_dir
+from jobscope.session import job_dir
+from jobscope.sources import tables
 from jobscope.streaming import listing_ingest, seen_history
 
 SNAPSHOT_KEY_ORDER = [
@@ -20,15 +22,15 @@ SNAPSHOT_KEY_ORDER = [
 
 def streaming_listing_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every run's deduplicated snapshot, ingested from the landed pages as a stream."""
-    out = work_dir(spark, "stream-ingest")
-    pages = listing_ingest.read_page_stream(spark, root, "search_pages.parquet")
+    out = job_dir(spark, "stream-ingest", root)
+    pages = listing_ingest.read_page_stream(spark, *tables.files_of(spark, root, "search_pages"))
     listing_ingest.start_listing_ingest(pages, out, f"{out}/_checkpoint").awaitTermination()
     return listing_ingest.landed_snapshots(spark, out).select(*SNAPSHOT_KEY_ORDER)
 
 
 def streaming_seen_history(spark: SparkSession, root: str) -> DataFrame:
     """First and last seen, runs seen and latest title per link, from a record stream."""
-    out = work_dir(spark, "stream-seen")
-    records = seen_history.read_snapshot_stream(spark, root, "job_snapshots.parquet")
+    out = job_dir(spark, "stream-seen", root)
+    records = seen_history.read_snapshot_stream(spark, *tables.files_of(spark, root, "job_snapshots"))
     seen_history.start_seen_history(records, f"{out}/updates", f"{out}/_checkpoint").awaitTermination()
     return seen_history.read_seen_history(spark, f"{out}/updates")

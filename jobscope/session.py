@@ -9,6 +9,7 @@ its own, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/jobscope/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps its output for the tables under ``root``.
+
+    It is the same in every run and session with one ``spark.checkpoint.dir``,
+    so a job resumes after a stop, builds on its last result or replaces it.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/jobscope/{job}/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
+
 def stored(rows: DataFrame, job: str) -> DataFrame:
     """``rows`` written to the working folder and read again.
 

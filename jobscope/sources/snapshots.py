@@ -9,12 +9,14 @@ Readers filter on ``snapshot_ts`` and Spark prunes to the one partition.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope import schemas, vocab
 from jobscope.operators.ingest import snapshot_manifest
+from jobscope.session import stored
 from jobscope.sources import versioned
 
 SNAPSHOT_COLUMNS = ["snapshot_ts"] + schemas.SNAPSHOT_FIELDS
@@ -35,21 +37,31 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.JOB_SNAPSHOTS).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
+def _clear_run(spark: SparkSession, path: str, run: dt.datetime) -> None:
+    """Replace the landed rows of ``run`` by none."""
+    for name in versioned.list_names(spark, path):
+        column, _, value = name.partition("=")
+        if column == "snapshot_ts" and unquote(value) == str(run):
+            spark.createDataFrame([], "link string").write.mode("overwrite").parquet(f"{path}/{name}")
+
+
 def write_snapshot(rows: DataFrame, snapshots_path: str, manifest_path: str,
-                   source: str = vocab.SNAPSHOT_SOURCE) -> int:
-    """Land snapshot rows (any runs) and their manifest rows.
+                   source: str = vocab.SNAPSHOT_SOURCE, runs: list[dt.datetime] | None = None) -> int:
+    """Land snapshot rows and their manifest rows; returns the number of rows landed.
 
-    Each run present in ``rows`` replaces its earlier landing. The manifest
-    is computed from what was written; a run with no rows writes nothing.
-    Returns the number of rows landed.
+    ``runs`` are the runs that ``rows`` stands for, by default those it has
+    rows of. Each replaces its earlier landing, also when it has no row left.
     """
     spark = rows.sparkSession
-    runs = [r[0] for r in rows.select("snapshot_ts").distinct().collect()]
-    if not runs:
+    rows = stored(rows.select(*SNAPSHOT_COLUMNS), "snapshot")
+    landing = {r[0] for r in rows.select("snapshot_ts").distinct().collect()}
+    for run in set(runs or []) - landing:
+        for path in (snapshots_path, manifest_path):
+            _clear_run(spark, path, run)
+    if not landing:
         return 0
-    _write_runs(rows.select(*SNAPSHOT_COLUMNS), snapshots_path)
-    landed = read_snapshots(spark, snapshots_path).where(F.col("snapshot_ts").isin(runs))
-    manifest = snapshot_manifest(landed, source)
+    _write_runs(rows, snapshots_path)
+    manifest = snapshot_manifest(rows, source)
     _write_runs(manifest.select("source", "extracted_at", "total_jobs", "snapshot_ts"), manifest_path)
     return int(manifest.agg(F.sum("total_jobs")).first()[0] or 0)
 
@@ -78,8 +90,3 @@ def read_latest_snapshot(snapshots: DataFrame, run: dt.datetime | None = None) -
     if run is not None and rows.isEmpty():
         raise NoSnapshotError(f"no snapshot for run {run}")
     return rows
-
-
-def read_latest_pool(spark: SparkSession, pool_path: str) -> DataFrame | None:
-    """The newest complete pool version under ``pool_path``, or None."""
-    return versioned.read_latest(spark, pool_path, schemas.MASTER_POOL)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobscope import schemas
+from jobscope.sources import versioned
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,6 +27,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def files_of(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table, which is one file or a folder of part files."""
+    path = table_path(root, name)
+    if versioned.is_folder(spark, path):
+        return path, "*.parquet"
+    return root, f"{name}.parquet"
+
+
 def search_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_pages")
 

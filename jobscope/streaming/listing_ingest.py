@@ -50,7 +50,7 @@ def _land_batch(staging_path: str, snapshots_path: str, manifest_path: str):
         staged = (spark.read.schema(STAGED_SCHEMA).parquet(staging_path)
                   .where(F.col("snapshot_ts").isin(runs)).drop("batch_id")
                   .dropDuplicates(["page_id"]))
-        snap.write_snapshot(snapshot_from_pages(staged), snapshots_path, manifest_path)
+        snap.write_snapshot(snapshot_from_pages(staged), snapshots_path, manifest_path, runs=runs)
     return land
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +147,27 @@ def test_cascade_rules(spark, root):
         else:
             assert row.resolved_url == link
             assert not (link in needs and len(frames.get(pool.where(F.col("link") == link).first().external_url, "")) > 200)
+
+
+def test_every_numeric_entity_decodes_once(spark):
+    cases = {"&#9999999;": "�", "&#x110000;": "�", "&#55357;": "�", "&#0;": "�", "&#00000065;": "A",
+             "&#x0000041;": "A", "&#38;lt;": "&lt;", "&amp;amp;": "&amp;", "a &# b &x; & &amp": "a &# b &x; & &amp",
+             "&#99999999999999999999;": "�", "&#128512;&lt;p&gt;": "\U0001f600<p>"}
+    df = spark.createDataFrame([(k,) for k in cases], "html string")
+    got = {r.html: r.text for r in df.select("html", fhtml.visible_text(F.col("html")).alias("text")).collect()}
+    assert got == cases
+
+
+def test_long_white_space_after_numbers_is_read_once(spark):
+    page = "45.000" + " " * 100_000 + "x 5 -" + "\n" * 100_000 + "y 3 " + " " * 100_000 + "jahre"
+    df = spark.createDataFrame([(page,)], "text string")
+    start = time.perf_counter()
+    row = df.select(ftext.extract_salary(F.col("text")), ftext.extract_years(F.col("text"))).first()
+    assert tuple(row) == ("Not specified", 3.0) and time.perf_counter() - start < 20
+
+
+def test_no_markup_is_shuffled(spark, root):
+    texts = pages.main_page_text(tables.page_html(spark, root))
+    for mined in (pages.tag_page_technologies(texts), pages.flag_page_requirements(texts), pages.extract_page_salary(texts)):
+        plan = mined._jdf.queryExecution().executedPlan().toString()
+        assert "html" not in plan[:plan.index("Exchange")]

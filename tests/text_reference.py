@@ -8,17 +8,16 @@ import re
 
 from jobscope import vocab
 
-ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": " ", "&auml;": "ä", "&ouml;": "ö",
-            "&uuml;": "ü", "&szlig;": "ß", "&copy;": "©", "&ndash;": "–"}
+ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "nbsp": "\u00a0", "auml": "ä", "ouml": "ö",
+            "uuml": "ü", "szlig": "ß", "copy": "©", "ndash": "–"}
 
 
-def _numeric(m):
+def _entity(m):
     ref = m.group(1)
-    code = int(ref[1:], 16) if ref[0] in "xX" else int(ref)
-    try:
-        return chr(code)
-    except (ValueError, OverflowError):
-        return "�"
+    if ref[0] != "#":
+        return ENTITIES.get(ref, m.group(0))
+    code = int(ref[2:], 16) if ref[1] in "xX" else int(ref[1:])
+    return chr(code) if 0 < code < 0x110000 and not 0xD800 <= code < 0xE000 else "\ufffd"
 
 
 def visible_text(html):
@@ -27,10 +26,7 @@ def visible_text(html):
     t = re.sub(r"<script\b[^>]*>.*?</script\s*>", "", html, flags=re.S | re.I)
     t = re.sub(r"<style\b[^>]*>.*?</style\s*>", "", t, flags=re.S | re.I)
     t = re.sub(r"<[^>]*>", "", t, flags=re.S)
-    t = re.sub(r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});", _numeric, t)
-    for k, v in ENTITIES.items():
-        t = t.replace(k, v)
-    return t.replace("&amp;", "&").strip(" ")
+    return re.sub(r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[a-z]+);", _entity, t).strip(" ")
 
 
 def normalize(text):
@@ -75,8 +71,7 @@ def years(text):
     low = text.lower()
     best = 0.0
     for p in [r"([0-9]+)\s*(?:-\s*[0-9]+)?\s*(?:\+|plus)?\s*jahr",
-              r"([0-9]+)\s*(?:-\s*[0-9]+)?\s*(?:\+|plus)?\s*year",
-              r"berufserfahrung\s*(?:von|v.):ql*([0-9]+)"]:
+              r"([0-9]+)\s*(?:-\s*[0-9]+)?\s*(?:\+|plus)?\s*year"]:
         for m in re.findall(p, low):
             best = max(best, float(m))
     return best
