@@ -9,7 +9,7 @@ from tests.helpers import assert_same_rows, duck
 
 CASES = [
     (d.read_marts_jobs, d.READ_MARTS_SQL, False),
-    (d.posting_survival, d.POSTING_SURVIVAL_SQL, True),
+    (d.posting_survival, d.POSTING_SURVIVAL_SQL, False),
     (d.role_options, d.ROLE_OPTIONS_SQL, False),
     (d.city_options, d.CITY_OPTIONS_SQL, True),
     (d.with_lifespan, d.WITH_LIFESPAN_SQL, False),
