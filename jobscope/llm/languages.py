@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.session import stored
+
 UNDETERMINED = "und"
 SIZES = (1, 2, 3)
 BITS = 15
@@ -98,7 +100,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     are at most one number per language and feature.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    # Stored, so that Spark knows how small it is and moves no text to join it.
+    share = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")), "language-counts")
     chosen = rows.join(share, "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("docs") < F.lit(max_docs * (1 << 30)))
 
