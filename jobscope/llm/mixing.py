@@ -102,12 +102,13 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     ``copies`` says how often the mix holds the document, 0 to ``max_copies``.
     The choice depends on ids, sources and sizes alone, so a rerun agrees. A
-    null source is a source of its own. A document of size 0 gets one copy,
-    or ``max_copies`` where its whole source is taken that often.
+    null source is a source of its own, and a null size counts as 0. A document
+    of size 0 gets one copy, or ``max_copies`` where its whole source is taken that often.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("-"))
+    size = F.coalesce(F.col(size_col), F.lit(0)).cast("bigint")
     drawn = F.xxhash64(F.col(id_col), F.lit("copies"))
-    known = docs.select(key.alias("key"), F.col(source_col).alias("source"), F.col(size_col).alias("size"),
+    known = docs.select(key.alias("key"), F.col(source_col).alias("source"), size.alias("size"),
                         F.pmod(drawn, F.lit(PARTS)).alias("part"))
     counts = known.groupBy("key", "source", "size", "part").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
     targets = (source_targets(counts.select("source", (F.col("size") * F.col("docs")).alias("size")), weights, max_copies)
@@ -118,7 +119,7 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     by = ["_mix_key", "_mix_size", "_mix_part"]
     plan = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in plan.columns])
     row = F.row_number().over(Window.partitionBy(*by).orderBy("_mix_drawn"))
-    return (docs.withColumn("_mix_key", key).withColumn("_mix_size", F.col(size_col))
+    return (docs.withColumn("_mix_key", key).withColumn("_mix_size", size)
             .withColumn("_mix_drawn", drawn).withColumn("_mix_part", F.pmod("_mix_drawn", F.lit(PARTS)))
             .join(plan, by).withColumn("_mix_row", row)
             .select(*docs.columns, F.struct(

@@ -15,9 +15,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -58,8 +60,10 @@ def base_spans(text: str) -> list[tuple[int, str, int, int]]:
 
 def candidates(text: str, taken: list[tuple[int, str, int, int]]) -> list[tuple[int, int]]:
     """Long strings with a digit that don't touch a pattern match."""
-    spans = [(s, e) for s, _, e, _ in taken]
-    return [m.span() for m in CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, e in spans)]
+    starts = [start for start, *_ in taken]
+    # How far the matches up to each one reach.
+    reach = [0, *accumulate((end for _, _, end, _ in taken), max)]
+    return [m.span() for m in CANDIDATE.finditer(text) if reach[bisect_left(starts, m.end())] <= m.start()]
 
 
 class Automaton:

@@ -142,18 +142,19 @@ def write_archive(sink, records: Iterator[bytes], level: int = 3) -> None:
 
 
 def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``(page_id, refers_to)`` for each page that repeats the payload of one with a larger id.
+    """``(page_id, digest, refers_to)`` for each page that repeats the payload of one with a larger id.
 
-    Only payloads of at least ``min_bytes`` count. ``pages`` has ``page_id``
-    and ``payload``; a page without an id neither refers nor is referred to.
+    Only payloads of at least ``min_bytes`` count. ``pages`` has ``page_id``,
+    ``payload`` and its ``digest``; a page without an id neither refers nor is
+    referred to.
     """
     checkpoint_root(pages.sparkSession)
     digests = (pages.where(F.col("page_id").isNotNull() & (F.octet_length("payload") >= min_bytes))
-               .select("page_id", F.unhex(F.sha1("payload")).alias("digest")).checkpoint())
+               .select("page_id", "digest").checkpoint())
     latest = (digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).drop("n"))
     return (hot_aware_join(digests, latest, "digest", hot_keys(digests, "digest"))
-            .where(F.col("page_id") != F.col("refers_to")).select("page_id", "refers_to").distinct())
+            .where(F.col("page_id") != F.col("refers_to")).select("page_id", "digest", "refers_to").distinct())
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: str = "page_id", url_col: str = "url",
@@ -162,10 +163,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: st
 
     Of pages with equal payloads of at least ``min_bytes`` the one with the
     largest id is stored and the others revisit it. A null page body is an
-    empty payload.
+    empty payload. Rows that share an id keep a record each.
     """
     rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"))
+    rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +178,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: st
             write_archive(out, records)
         yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    written = rows.join(revisits(rows, min_bytes), "page_id", "left").mapInArrow(write, "path string")
+    written = rows.join(revisits(rows, min_bytes), ["page_id", "digest"], "left").mapInArrow(write, "path string")
     return sorted(r.path for r in written.collect())
 
 

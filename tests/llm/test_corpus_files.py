@@ -74,6 +74,15 @@ def test_archives_give_back_every_page(spark, tmp_path, min_bytes):
     assert web_archives.read_archives(spark, web_archives.write_archives(pages.limit(0), f"{tmp_path}/none")).count() == 0
 
 
+def test_archives_keep_pages_that_share_an_id_apart(spark, tmp_path):
+    rows = [(1, "one"), (1, "one"), (1, "two"), (5, "one"), (6, "two")]
+    pages = spark.createDataFrame([(i, None, b) for i, b in rows], "page_id bigint, url string, html string")
+    got = web_archives.read_archives(spark, web_archives.write_archives(pages, str(tmp_path))).collect()
+    one, two = _sha(b"one"), _sha(b"two")
+    assert Counter((r.page_id, r.payload_digest, r.refers_to) for r in got) == Counter(
+        [(1, one, 5), (1, one, 5), (1, two, 6), (5, one, None), (6, two, None)])
+
+
 def test_broken_archives_are_refused():
     sink = io.BytesIO()
     records = [web_archives.record_bytes(i, "http://a/", b"text %d" % i, None, "2024-01-01T00:00:00Z") for i in range(50)]
@@ -144,6 +153,8 @@ def test_source_mix_meets_its_targets(spark, sf001):
             assert abs(taken[source] - target) <= most[source] + 1e-6 * target, source
         assert Counter(got) == Counter(mixing.with_copies(docs.repartition(3)).collect())
     assert mixing.with_copies(made.limit(0)).count() == 0
+    odd = spark.createDataFrame([(1, "a", None), (None, "a", 5), (None, "a", 5)], made.schema)
+    assert [r.mix.copies for r in mixing.with_copies(odd).collect()] == [1, 1, 1]
 
 
 def test_pipeline(spark, sf001, tmp_path):
