@@ -216,15 +216,20 @@ def merge_snapshot_into_pool(pool: DataFrame, snapshot: DataFrame, pages: DataFr
     The metadata row of the new version is written beside it. Postings are
     never deleted and never enriched twice. Returns the stored pool.
     """
-    spark = pool.sparkSession
     refreshed = h.refresh_seen(pool, snapshot, run.date())
     new = enrich_new_postings(h.detect_new_links(snapshot, pool), pages, run)
     merged = refreshed.select(*schemas.MASTER_POOL.fieldNames()).unionByName(
         new.select(*schemas.MASTER_POOL.fieldNames()))
-    path = write_master(merged, f"{pool_path}/pool")
+    return store_pool(merged, run, pool_path)
+
+
+def store_pool(pool: DataFrame, as_of: dt.datetime, pool_path: str) -> DataFrame:
+    """Write ``pool`` as the next version under ``pool_path``, with its metadata row; returns it as stored."""
+    spark = pool.sparkSession
+    path = write_master(pool, f"{pool_path}/pool")
     stored = spark.read.schema(schemas.MASTER_POOL).parquet(path)
     number = int(path.rsplit("v", 1)[1])
-    h.pool_metadata(stored, run).coalesce(1).write.mode("overwrite").parquet(
+    h.pool_metadata(stored, as_of).coalesce(1).write.mode("overwrite").parquet(
         versioned.version_path(f"{pool_path}/metadata", number))
     return stored
 

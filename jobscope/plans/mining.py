@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import neardup, relisting, textmodel
+from jobscope.operators import bundles, neardup, relisting, textmodel
 from jobscope.operators.pages import main_page_text
 from jobscope.sources import tables
 
@@ -22,3 +22,8 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
 def experience_text_model(spark: SparkSession, root: str) -> DataFrame:
     """A text classifier's experience level for postings the rules leave Regular."""
     return textmodel.experience_text_model(tables.master_pool(spark, root), tables.page_html(spark, root))
+
+
+def skill_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of technologies that many postings name together, with support and lift."""
+    return bundles.skill_bundles(tables.fact_postings(spark, root), tables.posting_technologies(spark, root))

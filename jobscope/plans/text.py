@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import enrich, pages
+from jobscope.operators import changes, enrich, pages
 from jobscope.operators.history import detect_new_links as _detect_new_links
 from jobscope.sources import snapshots as snap
 from jobscope.sources import tables
@@ -60,6 +60,11 @@ def resolve_text_cascade(spark: SparkSession, root: str) -> DataFrame:
     return enrich.resolve_text_cascade(tables.master_pool(spark, root), tables.page_html(spark, root))
 
 
+def posting_page_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of technologies, salary and requirements between the fetches of a posting's page."""
+    return changes.posting_page_changes(tables.page_html(spark, root), tables.page_refetches(spark, root))
+
+
 def enrich_new_postings(spark: SparkSession, root: str) -> DataFrame:
     """Pool records for the links of the newest snapshot that the pool lacks."""
     snapshots = tables.job_snapshots(spark, root)

@@ -67,6 +67,13 @@ PAGE_HTML = StructType([
     _s("html", StringType()),
 ])
 
+PAGE_REFETCHES = StructType([
+    _s("url", StringType()),
+    _s("fetched_at", TimestampNTZType()),
+    _s("status", IntegerType()),
+    _s("html", StringType()),
+])
+
 REQUIREMENT_FLAGS = [
     "matches_wirtschaftsinformatik", "matches_informatik", "matches_mathematik_statistik",
     "verlangt_studium", "requires_bachelor", "requires_master", "requires_phd",
@@ -111,6 +118,7 @@ TABLES = {
     "search_pages": SEARCH_PAGES,
     "job_snapshots": JOB_SNAPSHOTS,
     "page_html": PAGE_HTML,
+    "page_refetches": PAGE_REFETCHES,
     "master_pool": MASTER_POOL,
     "fact_postings": FACT_POSTINGS_RAW,
     "posting_technologies": POSTING_TECHNOLOGIES,

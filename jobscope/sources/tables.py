@@ -47,6 +47,10 @@ def page_html(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_html")
 
 
+def page_refetches(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "page_refetches")
+
+
 def master_pool(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "master_pool")
 
