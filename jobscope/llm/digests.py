@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
 #: Bytes looked at together, which bounds the memory that a very long text takes.
-PIECE = 1 << 20
+PIECE = 1 << 17
 
 _counts = np.arange(WINDOW + 1)
 _weight = np.round(_counts * np.log2(np.maximum(_counts, 1)) * 1024).astype(np.int64)
@@ -120,10 +121,11 @@ def fingerprints_of(*texts: Column) -> Column:
     looked at once.
     """
 
-    @F.pandas_udf("array<string>")
-    def prints(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    # Reading Arrow values one by one keeps a second copy of all the batch's texts out of memory.
+    @F.arrow_udf("array<string>")
+    def prints(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
-            yield pd.Series([[fingerprint(t or b"") for t in row] for row in zip(*columns)], dtype=object)
+            yield pa.array([[fingerprint(t.as_py() or b"") for t in row] for row in zip(*columns)], pa.list_(pa.string()))
 
     return prints(*[t.cast("binary") for t in texts])
 
