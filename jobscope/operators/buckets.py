@@ -27,14 +27,14 @@ LINK_SCHEMA = "a bigint, b bigint"
 SHORT_RUN = 12
 
 
-def _forest(items: np.ndarray, data: np.ndarray, near: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links of a spanning forest over the similar items of one run."""
-    left, frontier = np.arange(len(items)), []
+def _forest(items: np.ndarray, left: np.ndarray, alike: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links of a spanning forest over the similar items of one run, whose row numbers are ``left``."""
+    frontier = []
     while len(left):
         if not frontier:
             frontier, left = [left[0]], left[1:]
         one = frontier.pop()
-        tied = near(data[left], data[one])
+        tied = alike(left, one)
         found = left[tied]
         if len(found):
             yield np.full(len(found), items[one]), items[found]
@@ -42,8 +42,7 @@ def _forest(items: np.ndarray, data: np.ndarray, near: Callable) -> Iterator[tup
             left = left[~tied]
 
 
-def _run_links(keys: np.ndarray, items: np.ndarray, data: np.ndarray,
-               near: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _run_links(keys: np.ndarray, items: np.ndarray, alike: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links within the runs of equal ``keys`` (rows sorted by key)."""
     starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
     lengths = np.diff(np.r_[starts, len(keys)])
@@ -54,15 +53,25 @@ def _run_links(keys: np.ndarray, items: np.ndarray, data: np.ndarray,
         at = at[at + step < run_start[at] + run_length[at]]
         if not len(at):
             break
-        tied = at[near(data[at], data[at + step])]
+        tied = at[alike(at, at + step)]
         yield items[tied], items[tied + step]
     for start, length in zip(starts, lengths):
         if length > SHORT_RUN:
-            yield from _forest(items[start:start + length], data[start:start + length], near)
+            yield from _forest(items, np.arange(start, start + length), alike)
+
+
+def _lists(column: pa.ListArray) -> np.ndarray:
+    """The lists of a column as an array of arrays."""
+    ends, values = column.offsets.to_numpy(), column.values.to_numpy()
+    out = np.empty(len(column), object)
+    for i in range(len(column)):
+        out[i] = values[ends[i]:ends[i + 1]]
+    return out
 
 
 def bucket_links(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.ndarray],
-                 block: int = 4096, crowded: DataFrame | None = None) -> DataFrame:
+                 block: int = 4096, crowded: DataFrame | None = None,
+                 exact: Callable[[np.ndarray, np.ndarray], bool] | None = None) -> DataFrame:
     """Links ``(a, b)`` that connect similar items of a bucket.
 
     ``rows`` has ``bucket`` and ``item`` (bigint) and may have ``data`` (an
@@ -70,7 +79,9 @@ def bucket_links(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.nd
     rows of the data, or of the items if there is no data, with one such row
     or with as many rows, and returns a boolean for each. ``crowded`` gives
     ``(bucket, n)`` for every bucket of more than ``block`` items, where ``n``
-    may be too high but not too low; by default it is counted.
+    may be too high but not too low; by default it is counted. With ``exact``
+    the rows also have ``members`` (an array of any length), and of the pairs
+    that are ``near`` only those count whose members ``exact`` accepts.
     """
     if crowded is None:
         crowded = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block)
@@ -81,12 +92,14 @@ def bucket_links(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.nd
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                     lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other)))
     has_data = "data" in rows.columns
+    carried = [c for c in ("data", "members") if c in rows.columns]
     dealt = (rows.join(parts, "bucket", "left")
-             .select("bucket", F.explode(meets).alias("part"), "item", *(["data"] if has_data else []))
+             .select("bucket", F.explode(meets).alias("part"), "item", *carried)
              .repartition("bucket", "part").sortWithinPartitions("bucket", "part"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, items, data = np.empty((0, 2), np.int64), np.empty(0, np.int64), None
+        members = np.empty(0, object)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -97,17 +110,26 @@ def bucket_links(rows: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.nd
                                                    batch.column("part").to_numpy().astype(np.int64)], axis=1)])
             items = np.concatenate([items, new_items])
             data = new if data is None else np.concatenate([data, new])
+            if exact:
+                members = np.concatenate([members, _lists(batch.column("members"))])
             # The last run may go on in the next batch.
             done = len(keys) - int(np.argmax((keys[::-1] != keys[-1]).any(axis=1))) if (
                 keys[0] != keys[-1]).any() else 0
             if done:
-                yield from out(keys[:done], items[:done], data[:done])
-                keys, items, data = keys[done:], items[done:], data[done:]
+                yield from out(keys[:done], items[:done], data[:done], members[:done])
+                keys, items, data, members = keys[done:], items[done:], data[done:], members[done:]
         if len(keys):
-            yield from out(keys, items, data)
+            yield from out(keys, items, data, members)
+
+    def out(keys, items, data, members) -> Iterator[pa.RecordBatch]:
+        def alike(some, others):
+            tied = near(data[some], data[others])
+            if exact:
+                pairs = zip(members[some[tied]], members[np.broadcast_to(others, some.shape)[tied]])
+                tied[tied] = [exact(one, other) for one, other in pairs]
+            return tied
 
-    def out(keys, items, data) -> Iterator[pa.RecordBatch]:
-        found = list(_run_links(keys, items, data, near))
+        found = list(_run_links(keys, items, alike))
         if found:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(side), pa.int64()) for side in zip(*found)], names=["a", "b"])

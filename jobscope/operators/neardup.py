@@ -1,25 +1,33 @@
-"""Near-duplicate posting pages by MinHash and banded locality-sensitive hashing.
-
-Each page text becomes a set of word shingles and a MinHash signature,
-computed with built-in expressions (``xxhash64`` and grouped ``min``).
-Pages with equal signatures are one item from then on, so many exact copies
-cost as much as one page. Signatures are cut into bands, and items that
-share a band are compared with each other: they are near copies when their
-signatures agree on at least ``threshold`` of positions, which estimates
-Jaccard similarity. The links form a graph whose connected components are
-the duplicate groups. No bucket's pairs are listed, and crowded buckets are
-dealt out over tasks (see ``jobscope.operators.buckets``).
+"""Near-duplicate posting pages: exact Jaccard similarity of word shingles.
+
+Each page text becomes its set of word shingles. Pages with equal sets are
+one item from then on, so many exact copies cost as much as one page. Two
+items are near copies when the Jaccard similarity of their sets is at least
+``threshold``.
+
+MinHash signatures, computed with built-in expressions (``xxhash64`` and
+grouped ``min``), only say which items to compare. They are cut into bands,
+and items that share a band meet in a bucket. There the sets decide, unless
+the signatures agree on so few positions that the sets can't be similar. The
+links form a graph whose connected components are the duplicate groups. No
+bucket's pairs are listed, and crowded buckets are dealt out over tasks (see
+``jobscope.operators.buckets``).
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.text import normalize_text
 from jobscope.operators.buckets import bucket_links
 from jobscope.operators.components import pair_components
-from jobscope.session import checkpoint_root
+from jobscope.operators.skew import join_totals
+from jobscope.session import checkpoint_root, stored
+
+#: Signatures of similar sets agree on a share of positions that is lower than their similarity by less than this.
+SLACK = 0.3
 
 
 def words_of(text: Column) -> Column:
@@ -42,39 +50,74 @@ def shingle_hashes(words: Column, k: int) -> Column:
     return F.when(n > 0, F.slice(hashes, 1, F.greatest(n - k + 1, F.lit(1))))
 
 
-def minhash_signatures(texts: DataFrame, key: str, k: int, num_hashes: int) -> DataFrame:
-    """``(key, sig)``: ``num_hashes`` seeded minimum hashes over each text's shingles.
+def shingle_sets(texts: DataFrame, key: str, k: int) -> DataFrame:
+    """``(key, shingles)``: the sorted distinct shingle hashes of each text that has a word."""
+    words = texts.select(key, words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    return words.select(key, F.array_sort(F.array_distinct(shingle_hashes(F.col("words"), k))).alias("shingles"))
+
+
+def signatures_of(sets: DataFrame, key: str, num_hashes: int) -> DataFrame:
+    """``(key, sig)``: ``num_hashes`` seeded minimum hashes over each set of shingles.
 
     Shingle hashes are exploded to rows and reduced with ``min`` aggregates,
     which run in generated code and combine within each task before the
     shuffle; a text never has to fit in one array operation per hash.
     """
-    words = texts.select(key, words_of(F.col("text")).alias("words"))
-    rows = words.select(key, F.explode(shingle_hashes(F.col("words"), k)).alias("h"))
     mins = [F.min(F.xxhash64(F.col("h"), F.lit(j))) for j in range(num_hashes)]
-    return rows.groupBy(key).agg(F.array(*mins).alias("sig"))
+    return sets.select(key, F.explode("shingles").alias("h")).groupBy(key).agg(F.array(*mins).alias("sig"))
 
 
-def near_duplicate_groups(texts: DataFrame, key: str = "url", k: int = 3, bands: int = 16,
-                          rows_per_band: int = 4, threshold: float = 0.8) -> DataFrame:
-    """Groups of near-copy texts: ``(key, group_id, group_size)`` for groups of 2+.
+def minhash_signatures(texts: DataFrame, key: str, k: int, num_hashes: int) -> DataFrame:
+    """``(key, sig)``: the MinHash signature of each text's word ``k``-shingles."""
+    return signatures_of(shingle_sets(texts, key, k), key, num_hashes)
+
+
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """Jaccard similarity of two sorted arrays of distinct values, neither of them empty."""
+    shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+    return shared / (len(one) + len(other) - shared)
 
-    ``texts`` has ``key`` and ``text``; empty texts are never grouped.
+
+def band_buckets(bands: int, rows_per_band: int) -> Column:
+    """Buckets of a signature ``sig``: one for each band of neighbouring positions, one for each of spread positions.
+
+    With 16 bands of 4 rows, about one in 240,000 pairs of similarity 0.8
+    shares no bucket; either kind of band alone would miss one in 4,500.
     """
-    checkpoint_root(texts.sparkSession)
-    sigs = (minhash_signatures(texts, key, k, bands * rows_per_band)
-            .select(key, F.xxhash64("sig").alias("item"), "sig").checkpoint())
-    items = sigs.groupBy("item").agg(F.first("sig").alias("sig"))
-    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows_per_band + 1, rows_per_band))
-                        for b in range(bands)])
-    banded = items.select(F.explode(buckets).alias("bucket"), "item", F.col("sig").alias("data"))
+    near = [range(b * rows_per_band, (b + 1) * rows_per_band) for b in range(bands)]
+    spread = [range(b, bands * rows_per_band, bands) for b in range(bands)]
+    return F.array(*[F.xxhash64(F.lit(n), *[F.get("sig", F.lit(i)) for i in places])
+                     for n, places in enumerate(near + spread)])
 
-    def near(rows, others):
-        return (rows == others).mean(axis=1) >= threshold
 
-    labels = pair_components(bucket_links(banded, near))
+def near_duplicate_groups(texts: DataFrame, key: str = "url", k: int = 5, bands: int = 16,
+                          rows_per_band: int = 4, threshold: float = 0.8, block: int = 4096) -> DataFrame:
+    """Groups of near-copy texts: ``(key, group_id, group_size)`` for groups of 2+.
+
+    ``texts`` has ``key``, each once, and ``text``; texts without a word are
+    never grouped.
+    """
+    checkpoint_root(texts.sparkSession)
+    sets = stored(shingle_sets(texts, key, k).select(key, F.xxhash64("shingles").alias("item"), "shingles"), "shingles")
+    items = sets.groupBy("item").agg(F.first("shingles").alias("members"))
+    sigs = stored(signatures_of(items.withColumnRenamed("members", "shingles"), "item", bands * rows_per_band), "signatures")
+    banded = sigs.select("item", F.explode(band_buckets(bands, rows_per_band)).alias("bucket"))
+    sizes = stored(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), "shared-buckets")
+    # The sets are wide, so they go only to buckets where they meet another one.
+    met = (join_totals(banded, sizes, "bucket", "n", 2 * bands * sigs.count())
+           .groupBy("item").agg(F.collect_list("bucket").alias("buckets")))
+    rows = (met.join(sigs, "item").join(items, "item")
+            .select(F.explode("buckets").alias("bucket"), "item", F.col("sig").alias("data"), "members"))
+
+    def near(some, others):
+        return (some == others).mean(axis=1) >= threshold - SLACK
+
+    def exact(one, other):
+        return min(len(one), len(other)) >= threshold * max(len(one), len(other)) - 1 and jaccard(one, other) >= threshold
+
+    labels = pair_components(bucket_links(rows, near, block, sizes.where(F.col("n") > block), exact))
     group = F.coalesce("component", "item")
-    grouped = sigs.join(labels, sigs["item"] == labels["node"], "left").select(key, group.alias("group"))
+    grouped = sets.join(labels, sets["item"] == labels["node"], "left").select(key, group.alias("group"))
     named = grouped.groupBy("group").agg(F.min(key).alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return (grouped.join(named.where(F.col("group_size") > 1), "group")
             .select(key, "group_id", "group_size"))

@@ -15,7 +15,7 @@ def relisting_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of main pages whose texts are near copies (estimated Jaccard >= 0.8)."""
+    """Groups of main pages whose texts are near copies (Jaccard similarity of word 5-shingles >= 0.8)."""
     return neardup.near_duplicate_groups(main_page_text(tables.page_html(spark, root)))
 
 

@@ -94,6 +94,28 @@ def test_near_duplicates_against_exact_jaccard(spark):
     assert "u3" not in got and "u4" not in got and "u5" not in got
 
 
+def test_near_duplicates_are_told_at_the_exact_threshold(spark):
+    # Made-up page texts of 300 words, each with a copy. Every changed word changes five
+    # shingles of 296: six words leave a similarity of 0.816, seven one of 0.789.
+    rng = random.Random(11)
+    texts = []
+    for i in range(200):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
+        copy = list(words)
+        for at in range(20, 20 + 40 * (6 + i % 2), 40):
+            copy[at] = "anders"
+        texts += [(f"{i:03d}a", " ".join(words)), (f"{i:03d}b", " ".join(copy))]
+    df = spark.createDataFrame(texts, "url string, text string")
+    got = {r.url: (r.group_id, r.group_size) for r in neardup.near_duplicate_groups(df).collect()}
+    assert got == {f"{i:03d}{side}": (f"{i:03d}a", 2) for i in range(0, 200, 2) for side in "ab"}
+    # Blocks of a crowded bucket decide alike: one text under many small changes, each similar to all others.
+    base = texts[0][1].split()
+    many = [(f"{i:03d}", " ".join(base[:i] + ["neu"] + base[i + 1:])) for i in range(100)]
+    df = spark.createDataFrame(many, "url string, text string")
+    got = neardup.near_duplicate_groups(df, block=16).collect()
+    assert len(got) == 100 and {(r.group_id, r.group_size) for r in got} == {("000", 100)}
+
+
 def test_experience_model_beats_majority_class(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     docs = textmodel.labelled_texts(tables.master_pool(spark, root), tables.page_html(spark, root)).cache()
@@ -135,17 +157,21 @@ def test_crowded_buckets_give_the_links_of_all_pairs(spark):
         assert {int(v): got.get(int(v), int(v)) for v in values} == want
 
 
-def test_near_duplicates_reach_nearly_all_similar_pairs(spark, data_dir):
-    texts = main_page_text(tables.page_html(spark, f"{data_dir}/sf0.1"))
-    groups = {r.url: r.group_id for r in neardup.near_duplicate_groups(texts).collect()}
-    rows = neardup.minhash_signatures(texts, "url", 3, 64).collect()
-    sigs = np.array([r.sig for r in rows])
-    found = total = 0
-    for i in range(len(sigs)):
-        for j in np.flatnonzero((sigs[i + 1:] == sigs[i]).mean(axis=1) >= 0.8) + i + 1:
-            total += 1
-            found += rows[i].url in groups and groups[rows[i].url] == groups.get(rows[j].url)
-    assert total > 1000 and found >= 0.99 * total
+def test_near_duplicates_are_the_groups_of_all_similar_pairs(spark, data_dir):
+    texts = main_page_text(tables.page_html(spark, f"{data_dir}/sf0.1")).cache()
+    groups = {r.url: (r.group_id, r.group_size) for r in neardup.near_duplicate_groups(texts).collect()}
+    words = {r.url: r.w for r in texts.select("url", neardup.words_of(F.col("text")).alias("w")).collect()}
+    shingles = {u: {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} for u, w in words.items() if w}
+    rows = neardup.minhash_signatures(texts, "url", 5, 64).collect()
+    sigs, pairs = np.array([r.sig for r in rows]), []
+    for i, row in enumerate(rows):
+        # Signatures of similar pages agree on more than 0.45 of their positions, but for one pair in a billion.
+        for j in np.flatnonzero((sigs[i + 1:] == sigs[i]).mean(axis=1) >= 0.45) + i + 1:
+            one, other = shingles[row.url], shingles[rows[j].url]
+            if len(one & other) >= 0.8 * len(one | other):
+                pairs.append((row.url, rows[j].url))
+    assert len(pairs) > 1000
+    assert groups == {url: g for url, g in _union_find(list(words), pairs).items() if g[1] > 1}
 
 
 def test_hot_aware_join_is_exact(spark):
