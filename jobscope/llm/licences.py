@@ -50,25 +50,46 @@ PHRASES = [
     Template("apache-2", "apache license version 2", "apache license version 2"),
     Template("cc-by-nc", "cc by nc", "cc by nc"),
 ]
-#: Usual sentences of licences and licence notices.
-STATEMENTS = [
-    Template("agpl-3", "under the terms of the gnu affero general public license version 3", "gnu affero general public license"),
+#: Openings of licence texts, which may differ in some words.
+OPENINGS = [
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "redistribution and use in source and binary forms"),
-    Template("cc-by", "licensed under a creative commons attribution 4 0 international license",
-             "creative commons attribution 4 0 international"),
-    Template("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license",
-             "creative commons attribution sharealike"),
-    Template("cc0", "cc0 1 0 universal public domain dedication", "cc0 1 0 universal"),
-    Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",
              "permission to use copy modify and or distribute this software"),
-    Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              "permission is hereby granted free of charge"),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 ]
+PUBLISHED = "as published by the free software foundation"
+#: Wordings of file headers, short notices, titles, links and identifiers; each names its licence by itself.
+WORDINGS = {
+    "agpl-3": ["gnu affero general public license version 3", f"gnu affero general public license {PUBLISHED}",
+               "gnu affero general public license v3", "under the gnu affero general public license",
+               "under the terms of the gnu affero general public license", "agpl version 3", "agpl v3", "agplv3", "agpl 3"],
+    "apache-2": ["apache license 2 0", "apache license v2", "apache license v 2", "apache software license version 2",
+                 "apache 2 0", "apache org licenses license 2 0"],
+    "bsd": ["bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "bsd style license"],
+    "cc-by": [*(f"creative commons attribution {v}" for v in ("4 0", "3 0", "2 5", "2 0", "license", "international")),
+              *(f"cc by {v}" for v in ("4 0", "3 0", "2 5", "2 0", "license")),
+              *(f"creativecommons org licenses by {v}" for v in ("4 0", "3 0", "2 5", "2 0"))],
+    "cc-by-nc": ["creative commons attribution noncommercial", "creative commons attribution non commercial",
+                 "creativecommons org licenses by nc"],
+    "cc-by-sa": ["creative commons attribution sharealike", "creative commons attribution share alike", "cc by sa",
+                 "creativecommons org licenses by sa"],
+    "cc0": ["cc0 1 0", "cc0 license", "under cc0", "creativecommons org publicdomain zero"],
+    **{f"gpl-{v}": [f"gnu general public license version {v}", f"gnu general public license v{v}",
+                    f"gnu general public license v {v}", f"gnu general public license {PUBLISHED} either version {v}",
+                    f"gnu general public license {PUBLISHED} version {v}",
+                    f"under version {v} of the gnu general public license",
+                    f"terms of version {v} of the gnu general public license",
+                    f"gpl version {v}", f"gpl v{v}", f"gplv{v}", f"gpl {v}"] for v in (2, 3)},
+    "isc": ["isc license",
+            "permission to use copy modify and distribute this software for any purpose with or without fee"],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license", "lgpl", "lgplv2", "lgplv3"],
+    "mit": ["mit license", "licensed under mit", "spdx license identifier mit"],
+    "mpl-2": ["mozilla public license version 2", "mozilla public license v 2", "mozilla public license v2",
+              "mozilla public license 2", "mozilla org mpl 2 0", "mpl version 2", "mpl v2", "mpl 2"],
+}
+STATEMENTS = OPENINGS + [Template(label, text, text) for label, texts in WORDINGS.items() for text in texts]
 
 
 def words_of(text: Column) -> Column:
