@@ -22,6 +22,8 @@ from functools import lru_cache
 from itertools import accumulate
 
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -190,32 +192,39 @@ class Formats:
         return self.accepts(string.translate(SYMBOLS))
 
 
-def fit_formats(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000, max_strings: int = 500) -> Formats:
-    """Learn the formats from about ``max_docs`` documents, chosen by a hash of the text.
+def fit_formats(docs: DataFrame, text_col: str = "text", max_strings: int = 500) -> Formats:
+    """Learn the formats from the pattern matches of all documents.
 
-    At most ``max_strings`` distinct strings of each kind are learned from.
-    Without any pattern match there is no format, and nothing is reported
-    beyond the patterns.
+    At most ``max_strings`` distinct strings of each kind are learned from,
+    chosen by a hash. Without any pattern match there is no format, and
+    nothing is reported beyond the patterns.
     """
     texts = docs.select(F.col(text_col).cast("binary").alias("text")).where(F.col("text").isNotNull())
-    rows = texts.count()
-
-    @F.pandas_udf("array<struct<kind: string, value: string>>")
-    def labelled(column: pd.Series) -> pd.Series:
-        out = []
-        for raw in column:
-            text = raw.decode("utf-8", "replace")
-            spans = base_spans(text)
-            out.append([{"kind": kind, "value": text[value:end]} for _, kind, end, value in spans]
-                       + [{"kind": ORDINARY, "value": text[s:e]} for s, e in candidates(text, spans)])
-        return pd.Series(out)
-
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * rows < F.lit(max_docs * (1 << 30)))
-    strings = stored(chosen.select(F.explode(labelled("text")).alias("s")).select("s.kind", "s.value").distinct(),
-                     "labelled-credentials")
+
+    def chosen(strings: dict[str, int]) -> dict[str, int]:
+        return dict(sorted(strings.items(), key=lambda s: (s[1], s[0]))[:max_strings])
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The strings of each kind that the task's documents can add to the choice."""
+        found: dict[str, dict[str, int]] = {kind: {} for kind in (*KINDS, ORDINARY)}
+        for batch in batches:
+            for raw in batch.column(0):
+                text = raw.as_py().decode("utf-8", "replace")
+                spans = base_spans(text)
+                for kind, start, end in [*((kind, value, end) for _, kind, end, value in spans),
+                                         *((ORDINARY, *span) for span in candidates(text, spans))]:
+                    string = text[start:end]
+                    found[kind][string] = xxhash.xxh64_intdigest(string, seed=42) - (1 << 63)
+                    if len(found[kind]) > 20 * max_strings:
+                        found[kind] = chosen(found[kind])
+        rows = [(kind, string, at) for kind, strings in found.items() for string, at in chosen(strings).items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*rows)], names=["kind", "value", "at"])
+
+    strings = stored(texts.mapInArrow(labelled, "kind string, value string, at bigint").distinct(), "labelled-credentials")
     found: dict[str, list[str]] = {}
     for kind in (*KINDS, ORDINARY):
-        some = strings.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_strings)
+        some = strings.where(F.col("kind") == kind).orderBy("at", "value").limit(max_strings)
         found[kind] = [r.value for r in some.collect()]
     return Formats(found)
 
