@@ -21,9 +21,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from jobscope.operators.buckets import bucket_links
 from jobscope.operators.components import pair_components
@@ -63,17 +62,23 @@ def fingerprint(text: bytes | None, words: int) -> int:
     return int(np.packbits(ones * 2 > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)`` with the fingerprint as a signed bigint, one row per document."""
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
+                 row_key: Column | None = None) -> DataFrame:
+    """``(doc_id, fingerprint)`` with the fingerprint as a signed bigint, one row per document.
+
+    With ``row_key``, a bigint expression over ``docs``, the rows also have its value as ``row_key``.
+    """
+    carried = [] if row_key is None else [row_key.alias("row_key")]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(text.as_py(), words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64))], names=["doc_id", "fingerprint"])
+                [batch.column(0), pa.array(np.array(values, np.uint64).view(np.int64)), *batch.columns[2:]],
+                names=["doc_id", "fingerprint", "row_key"][:batch.num_columns])
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), *carried)
+    return rows.mapInArrow(hashed, "doc_id bigint, fingerprint bigint" + ", row_key bigint" * len(carried))
 
 
 def embed(values: np.ndarray) -> np.ndarray:
@@ -141,6 +146,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, block: int = 4096) -
     return bucket_links(_grid(prints, steps), near, block, crowded)
 
 
+def _groups(lowest: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, low, group)``: distinct fingerprints with the group that links tie them to."""
+    return (lowest.join(pair_components(fingerprint_links(lowest, max_bits)),
+                        F.col("fingerprint") == F.col("node"), "left")
+            .select("fingerprint", "low", F.coalesce("component", "fingerprint").alias("group")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row per document.
@@ -153,9 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, words).checkpoint()
     lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).checkpoint()
-    groups = (lowest.join(pair_components(fingerprint_links(lowest, max_bits)),
-                          F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "low", F.coalesce("component", "fingerprint").alias("group")))
+    groups = _groups(lowest, max_bits)
     named = groups.groupBy("group").agg(F.min("low").alias("component_id"))
     # A group may hold a third of all fingerprints, and a fingerprint a third of all documents.
     labels = (hot_aware_join(groups, named, "group", hot_keys(groups, "group"))
@@ -168,13 +178,17 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest id.
 
-    Of rows that repeat an id, one stays. Rows without an id can't be told
-    apart by it and all stay. All columns are kept as they are.
+    Different texts under one id count as different documents; among those
+    of one group a hash of the text decides. A document without an id stays
+    only if none of its group has one. All columns are kept as they are.
     """
-    marked = near_duplicates(docs, id_col, text_col, words, max_bits)
-    firsts = marked.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
-    order = Window.partitionBy(id_col).orderBy(id_col)
-    row = "_row_of_id"
-    return (docs.join(firsts, id_col, "left_semi")
-            .withColumn(row, F.row_number().over(order)).where(F.col(row) == 1).drop(row)
-            .select(docs.columns).unionByName(docs.where(F.col(id_col).isNull())))
+    checkpoint_root(docs.sparkSession)
+    # A null adds nothing to a hash, so it is told apart by a flag.
+    key = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col).isNull(), F.col(text_col))
+    prints = fingerprints(docs, id_col, text_col, words, key)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    lowest = prints.groupBy("fingerprint").agg(F.min(order).alias("low")).checkpoint()
+    row = "_row_key"
+    firsts = _groups(lowest, max_bits).groupBy("group").agg(F.min("low").alias("low")).select(F.col("low.row_key").alias(row))
+    # Copies that share id and text share the key too.
+    return docs.withColumn(row, key).join(firsts, row, "left_semi").dropDuplicates([row]).select(docs.columns)

@@ -94,6 +94,15 @@ def test_odd_rows(spark):
                                  "doc_id bigint, text string")
     got = sorted((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(docs).collect())
     assert got == [(0, 5), (0, 5), (5, 5), (5, 5), (7, 7)]
-    assert sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(docs).collect()) == [0, 0, 5, 7]
+    assert sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(docs).collect()) == [5, 7]
     empty = docs.limit(0)
     assert simhash.near_duplicates(empty).count() == 0 and simhash.drop_near_duplicates(empty).count() == 0
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    # Made-up texts: unrelated ones under one id, and copies without an id.
+    one, other, third = (" ".join(f"{w}{i}" for i in range(80)) for w in ("red", "green", "blue"))
+    docs = spark.createDataFrame([(5, one), (5, other), (3, other), (5, one), (None, third), (None, third), (None, one)],
+                                 "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (3, other), (None, third)], key=str)
