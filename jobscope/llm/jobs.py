@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import (decontamination, languages, licences, mixing, secrets, shards, simhash, token_files,
-                          web_archives)
+from jobscope.llm import (decontamination, languages, licences, mixing, pieces, resampling, secrets, shards, simhash,
+                          token_files, vector_codes, web_archives)
 from jobscope.session import checkpoint_root, work_dir
 from jobscope.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 SHARDS = 24
 
@@ -90,3 +93,28 @@ def tokens_of(docs: DataFrame) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and labels of every document."""
     return licences.scan_licences(read_table(spark, root, "documents"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents into pieces and decode them again, with digests of the ids and the decoded texts."""
+    model = pieces.PieceModel(token_files.tokenizer_path(PIECES))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    encoded = docs.select("doc_id", pieces.encode_text(model, F.col("text"), docs).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_ids(model, F.col("ids"), docs), 256).alias("decoded_sha256"))
+
+
+def document_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those that resemble the benchmark's items."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Compress all embeddings, with the squared error of each and of all that share its label."""
+    codes, books = vector_codes.compress(read_table(spark, root, "embeddings"))
+    digits = ",".join(map(str, [] if books is None else books.ravel().tolist()))
+    return vector_codes.with_label_errors(codes, F.col("rest.label")).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(digits.encode()).hexdigest()).alias("codebooks_sha256"))
