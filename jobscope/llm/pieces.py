@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Ids kept per distinct part of a text; a full cache starts anew.
-CACHE_PARTS = 500_000
+CACHE_PARTS = 200_000
 #: Parts longer than this are unlikely to come again.
 CACHE_CHARS = 64
 CHARACTER, NEVER = -1, 1 << 40
@@ -74,7 +74,7 @@ class PieceModel:
         self.made = {i: CHARACTER if len(t) == 1 else order[costs[t]] for i, t in texts.items()}
         self.halves: dict[int, tuple[int, int]] = {}
         self.joint: dict[str, int] = {}
-        self.fit: dict[tuple[int, int], bool] = {}
+        self.fit: dict[int, bool] = {}
         ids, reachable = {t: i for i, t in texts.items()}, set()
         self.automaton = ahocorasick.Automaton()
         for i, text in sorted(texts.items(), key=lambda p: (self.made[p[0]], len(p[1]))):
@@ -116,12 +116,12 @@ class PieceModel:
             if last[end + 1] is None:
                 before = last[end + 1 - length]
                 if before is not None:
-                    pair = before[0], piece
+                    pair = before[0] << 32 | piece
                     fits = fit.get(pair)
                     if fits is None:
                         if len(fit) >= CACHE_PARTS:
                             fit.clear()
-                        fits = fit[pair] = self._fits(*pair)
+                        fits = fit[pair] = self._fits(before[0], piece)
                     if not fits:
                         continue
                 last[end + 1] = piece, length
@@ -155,8 +155,11 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; the space that encoding puts before a text is taken away."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+        return _decoded(self.surface, ids)
+
+
+def _decoded(surface: list[bytes], ids: list[int]) -> str:
+    return b"".join(map(surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 def encode_text(model: PieceModel, text: Column, docs: DataFrame) -> Column:
@@ -177,11 +180,11 @@ def encode_text(model: PieceModel, text: Column, docs: DataFrame) -> Column:
 
 def decode_ids(model: PieceModel, ids: Column, docs: DataFrame) -> Column:
     """The text of a column of id arrays of ``docs``; null stays null."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.surface)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([None if not x.is_valid else shared.value.decode(x.values.to_numpy()) for x in lists], pa.string())
+            yield pa.array([None if not x.is_valid else _decoded(shared.value, x.values.to_numpy()) for x in lists], pa.string())
 
     return decode(ids)
