@@ -3,13 +3,17 @@ order and batch size, and a restart resumes without loss or repeats."""
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from jobscope.operators.ingest import snapshot_from_pages
+from jobscope.plans import streams
 from jobscope.sources import tables
-from jobscope.streaming import listing_ingest, seen_history
+from jobscope.sources.bucketed import BucketedTable
+from jobscope.streaming import gone_alerts, listing_ingest, seen_history
+from tests.helpers import assert_same_rows, duck
 
 
 def _split_into_files(df, folder, key, n_parts, reverse=False):
@@ -74,3 +78,45 @@ def test_seen_history_stream_counts_runs_once(spark, sf001, tmp_path):
     seen_history.start_seen_history(records, out, ckpt).awaitTermination()
     got = seen_history.read_seen_history(spark, out)
     assert _same(got, expected.select(*got.columns))
+
+
+def test_gone_alerts_follow_late_runs_and_restarts(spark, sf001, tmp_path):
+    snaps = tables.job_snapshots(spark, sf001)
+    landed = _split_into_files(snaps, str(tmp_path / "landings"), "snapshot_ts", 4, reverse=True)
+    inbox = str(tmp_path / "inbox")
+    _move_files(landed[:3], inbox)
+    store = gone_alerts.AlertStore(str(tmp_path / "out"), buckets=4)
+    gone_alerts.start_gone_alerts(seen_history.read_snapshot_stream(spark, inbox, files_per_batch=1), store).awaitTermination()
+    before = store.alerts(spark).persist()
+    before.count()
+    # A batch that ran before starts again from the state before it.
+    last = json.loads((tmp_path / "out/_checkpoint/sources/0/2").read_text().splitlines()[1])["path"]
+    store.apply(spark.read.schema(snaps.schema).parquet(last), 2)
+    assert _same(store.alerts(spark), before)
+    _move_files(landed[3:] + landed[:1], inbox)   # the missing runs, and a copy of a file that came before
+    gone_alerts.start_gone_alerts(seen_history.read_snapshot_stream(spark, inbox, files_per_batch=1), store).awaitTermination()
+    got = store.alerts(spark).select("link", "title", "company", "last_seen_at", "gone_at", "returned_at")
+    assert_same_rows(got, duck(sf001), streams.POSTING_GONE_ALERTS_SQL)
+    # Replaying the changes gives the alerts that hold now: none was lost or told twice.
+    held, kinds = {}, set()
+    for r in sorted(store.changes(spark).collect(), key=lambda r: r.batch):
+        kinds.add(r.change)
+        assert (r.change == "gone") == ((r.link, r.last_seen_at) not in held)
+        held[r.link, r.last_seen_at] = r.gone_at, r.returned_at
+        if r.change == "withdrawn":
+            del held[r.link, r.last_seen_at]
+    assert held == {(r.link, r.last_seen_at): (r.gone_at, r.returned_at) for r in got.collect()}
+    assert {"gone", "withdrawn"} <= kinds
+
+
+def test_merge_keeps_the_stored_rows_in_their_buckets(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("link"), "id")
+    table = BucketedTable(str(tmp_path / "t"), rows.schema, buckets=4)
+    assert table.read(spark) is None
+    stored = table.write(rows)
+    new = spark.range(50, 150).select(F.col("id").cast("string").alias("link"), F.lit(1).alias("more"))
+    merged = stored.hint("merge").join(new, "link", "full_outer").select("link", F.coalesce("id", "more").cast("long").alias("id"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    again = table.write(merged, dealt=True)
+    assert again.count() == 150 and table.versions(spark) == [1, 2] and table.read(spark, 1).count() == 100
