@@ -15,6 +15,20 @@ from jobscope.functions.html import with_visible_text
 from jobscope.operators.pages import mine_text
 
 
+def newest_pages(pages: DataFrame, refetches: DataFrame) -> DataFrame:
+    """``(url, frame_index, html)`` with each url's main document as last fetched with success.
+
+    Other frames are only known from ``pages``. Which fetch is the newest is found without reading any html.
+    """
+    main = (pages.where(F.col("frame_index") == 0).select("url", "fetched_at", F.lit(False).alias("again"), "html")
+            .unionByName(refetches.where((F.col("status") == 200) & F.col("html").isNotNull())
+                         .select("url", "fetched_at", F.lit(True).alias("again"), "html")))
+    newest = (main.groupBy("url").agg(F.max(F.struct("fetched_at", "again")).alias("n"))
+              .select("url", "n.fetched_at", "n.again"))
+    return (main.join(newest, ["url", "fetched_at", "again"], "left_semi").select("url", F.lit(0).alias("frame_index"), "html")
+            .unionByName(pages.where(F.col("frame_index") > 0).select("url", "frame_index", "html")))
+
+
 def page_versions(pages: DataFrame, refetches: DataFrame) -> DataFrame:
     """``(url, fetched_at, found)``: what each successful fetch of a main document says.
 

@@ -152,6 +152,22 @@ def enrich_new_postings(new: DataFrame, pages: DataFrame, as_of: dt.datetime) ->
     ).select(*POOL_COLUMNS)
 
 
+def remine_pool(pool: DataFrame, pages: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``pool`` with all mined fields taken afresh from ``pages``, by the rules for new postings.
+
+    A posting whose text is now empty or a partner placeholder keeps what was known.
+    """
+    old = pool.select("link", default_title(F.col("title")).alias("title"),
+                      F.struct(*[c for c in POOL_COLUMNS if c != "link"]).alias("old"))
+    found = with_experience(old.join(resolve_texts(pool, pages), "link", "left"))
+    lost = F.coalesce((F.col("text") == "") | F.lower("text").contains("kooperationspartner"), F.lit(True))
+    fresh = {"resolved_url": F.col("resolved_url"), "technologies": F.col("technologies"), "salary_extracted": F.col("salary"),
+             "experience_level": F.col("experience_level"), "processed_at": F.lit(as_of).cast("timestamp_ntz"),
+             **{n: F.coalesce(F.col(n), F.lit(False)) for n in vocab.REQUIREMENT_KEYWORDS}}
+    return found.select("link", *[F.when(lost, F.col("old")[c]).otherwise(fresh[c]).alias(c) if c in fresh
+                                  else F.col("old")[c].alias(c) for c in POOL_COLUMNS if c != "link"])
+
+
 def classify_posting_experience(pool: DataFrame, pages: DataFrame) -> DataFrame:
     """Experience level of each pool posting from its title and main page text."""
     texts = main_page_text(pages_for(pages, pool.select(F.col("link").alias("url"))))

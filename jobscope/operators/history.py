@@ -214,3 +214,37 @@ def posting_reappearance(snapshots: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("missed") > 0, F.col("missed"))), F.lit(0)).cast("bigint").alias("missed_runs"),
         F.coalesce(F.max("missed"), F.lit(0)).cast("bigint").alias("longest_gap"))
         .where(F.col("gaps") > 0))
+
+
+def posting_versions(pool: DataFrame, snapshots: DataFrame, fields=TRACKED_FIELDS) -> DataFrame:
+    """``(link, valid_from, valid_to, *fields)``: each state of a posting's listing and the period in which it held.
+
+    A pool row is a sighting at the start of its ``first_seen`` day, unless a
+    snapshot has that time. ``valid_to`` is null for the newest state. A
+    link has one sighting per run at most, which bounds the window.
+    """
+    values = F.struct(*fields)
+    seen = (pool.select("link", F.col("first_seen").cast("timestamp_ntz").alias("at"), F.lit(0).alias("rank"), values.alias("v"))
+            .unionByName(snapshots.select("link", F.col("snapshot_ts").alias("at"), F.lit(1).alias("rank"), values.alias("v")))
+            .where(_nonempty(F.col("link")) & F.col("at").isNotNull())
+            .groupBy("link", "at").agg(F.max(F.struct("rank", "v"))["v"].alias("v")))
+    order = Window.partitionBy("link").orderBy("at")
+    starts = (seen.select("*", F.lag("v").over(order).alias("before"))
+              .where(F.col("before").isNull() | ~F.col("v").eqNullSafe(F.col("before"))))
+    return starts.select("link", F.col("at").alias("valid_from"), F.lead("at").over(order).alias("valid_to"), "v.*")
+
+
+def as_of(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """``events`` with the version of their link that held at their time; events before the first version get nulls.
+
+    ``key`` and ``at`` are the columns of ``events`` with the link and the time.
+    """
+    held = (F.col(key) == F.col("link")) & (F.col(at) >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
+    return events.join(versions, held, "left")
+
+
+def pool_as_of(versions: DataFrame, at: dt.datetime) -> DataFrame:
+    """The version of every posting known at a point in time."""
+    moment = F.lit(at).cast("timestamp_ntz")
+    return versions.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))

@@ -2,7 +2,8 @@
 
 The daily job enriches the newest run only. After an outage, or when raw
 search pages landed without being ingested, this job makes up for all runs in
-one pass, whatever order they landed in.
+one pass, whatever order they landed in. It also never looks at a known
+posting's page again; mining the pool afresh makes up for that.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from jobscope import schemas
 from jobscope.operators import history as h
-from jobscope.operators.enrich import enrich_new_postings
+from jobscope.operators.changes import newest_pages
+from jobscope.operators.enrich import enrich_new_postings, remine_pool as _remine_pool
 from jobscope.operators.ingest import snapshot_from_pages
 from jobscope.plans.history import current_pool, store_pool
 from jobscope.plans.model import materialize_marts
@@ -67,3 +69,16 @@ def backfill_missed_runs(spark: SparkSession, root: str) -> DataFrame:
     result = store_pool(backfilled_pool(pool, runs, tables.page_html(spark, root)), newest, out)
     materialize_marts(result, f"{out}/marts")
     return result
+
+
+def remine_pool(spark: SparkSession, root: str) -> DataFrame:
+    """Store the pool with its mined fields from each page's newest fetch, and rebuild and check the marts."""
+    out = job_dir(spark, "remine", root)
+    pool = current_pool(spark, out, seed=tables.master_pool(spark, root))
+    pages, refetches = tables.page_html(spark, root), tables.page_refetches(spark, root)
+    newest = pages.select("fetched_at").unionByName(refetches.select("fetched_at")).agg(F.max("fetched_at")).first()[0]
+    if newest is None:
+        return pool
+    result = store_pool(_remine_pool(pool, newest_pages(pages, refetches), newest), newest, out, dealt=True)
+    materialize_marts(result, f"{out}/marts")
+    return result.select(*schemas.MASTER_POOL.fieldNames())

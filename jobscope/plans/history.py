@@ -23,7 +23,7 @@ from jobscope.operators.enrich import enrich_new_postings
 from jobscope.session import job_dir
 from jobscope.sources import snapshots as snap
 from jobscope.sources import tables, versioned
-from jobscope.sources.pool import read_master, write_master
+from jobscope.sources.pool import pool_table, read_master, write_master
 
 RUNS_SCHEMA = "snapshot_ts timestamp_ntz"
 
@@ -218,27 +218,28 @@ def merge_snapshot_into_pool(pool: DataFrame, snapshot: DataFrame, pages: DataFr
     """
     refreshed = h.refresh_seen(pool, snapshot, run.date())
     new = enrich_new_postings(h.detect_new_links(snapshot, pool), pages, run)
+    # The stored pool stays in its buckets; only the new postings are dealt out.
+    buckets = pool_table(pool.sparkSession, f"{pool_path}/pool").buckets
     merged = refreshed.select(*schemas.MASTER_POOL.fieldNames()).unionByName(
-        new.select(*schemas.MASTER_POOL.fieldNames()))
-    return store_pool(merged, run, pool_path)
+        new.select(*schemas.MASTER_POOL.fieldNames()).repartition(buckets, "link"))
+    return store_pool(merged, run, pool_path, dealt=True)
 
 
-def store_pool(pool: DataFrame, as_of: dt.datetime, pool_path: str) -> DataFrame:
+def store_pool(pool: DataFrame, as_of: dt.datetime, pool_path: str, dealt: bool = False) -> DataFrame:
     """Write ``pool`` as the next version under ``pool_path``, with its metadata row; returns it as stored."""
     spark = pool.sparkSession
-    path = write_master(pool, f"{pool_path}/pool")
-    stored = spark.read.schema(schemas.MASTER_POOL).parquet(path)
-    number = int(path.rsplit("v", 1)[1])
+    stored = write_master(pool, f"{pool_path}/pool", dealt)
+    number = pool_table(spark, f"{pool_path}/pool").versions(spark)[-1]
     h.pool_metadata(stored, as_of).coalesce(1).write.mode("overwrite").parquet(
         versioned.version_path(f"{pool_path}/metadata", number))
     return stored
 
 
 def current_pool(spark: SparkSession, pool_path: str, seed: DataFrame | None = None) -> DataFrame:
-    """The newest complete pool version, else ``seed``, else an empty pool."""
-    if versioned.latest_version(spark, f"{pool_path}/pool") is not None:
-        return read_master(spark, f"{pool_path}/pool")
-    return seed if seed is not None else read_master(spark, f"{pool_path}/pool")
+    """The newest complete pool version; at first ``seed``, which is stored as the first version, or an empty pool."""
+    if seed is not None and not pool_table(spark, f"{pool_path}/pool").versions(spark):
+        return write_master(seed, f"{pool_path}/pool")
+    return read_master(spark, f"{pool_path}/pool")
 
 
 def enrich_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -291,3 +292,48 @@ SELECT link, COUNT(*) AS runs_seen, COUNT(*) FILTER (WHERE missed > 0) AS gaps,
        COALESCE(SUM(missed) FILTER (WHERE missed > 0), 0) AS missed_runs, COALESCE(MAX(missed), 0) AS longest_gap
 FROM g GROUP BY link HAVING COUNT(*) FILTER (WHERE missed > 0) > 0
 """
+
+
+def posting_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each posting's listing, with the period in which it held."""
+    return h.posting_versions(tables.master_pool(spark, root), tables.job_snapshots(spark, root))
+
+
+POSTING_VERSIONS_SQL = """
+WITH pool AS (SELECT link, CAST(first_seen AS TIMESTAMP) AS seen_at, title, company, location, remote_status,
+                     modification_date, published_at FROM master_pool),
+snaps AS (SELECT DISTINCT link, snapshot_ts AS seen_at, title, company, location, remote_status, modification_date, published_at
+          FROM job_snapshots),
+seen AS (
+  SELECT * FROM snaps WHERE link <> ''
+  UNION ALL
+  SELECT p.* FROM pool p WHERE p.link <> '' AND p.seen_at IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM snaps s WHERE s.link = p.link AND s.seen_at = p.seen_at)
+),
+marked AS (
+  SELECT *, ROW_NUMBER() OVER w AS n,
+         title IS DISTINCT FROM LAG(title) OVER w OR company IS DISTINCT FROM LAG(company) OVER w
+         OR location IS DISTINCT FROM LAG(location) OVER w OR remote_status IS DISTINCT FROM LAG(remote_status) OVER w
+         OR modification_date IS DISTINCT FROM LAG(modification_date) OVER w
+         OR published_at IS DISTINCT FROM LAG(published_at) OVER w AS changed
+  FROM seen WINDOW w AS (PARTITION BY link ORDER BY seen_at)
+)
+SELECT link, seen_at AS valid_from, LEAD(seen_at) OVER (PARTITION BY link ORDER BY seen_at) AS valid_to,
+       title, company, location, remote_status, modification_date, published_at
+FROM marked WHERE n = 1 OR changed
+"""
+
+
+def listing_at_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """What a posting's listing said when its page was fetched again, to tell page changes from listing changes."""
+    fetches = tables.page_refetches(spark, root).select("url", "fetched_at", "status").distinct()
+    return h.as_of(fetches, posting_versions(spark, root), "url", "fetched_at").select(
+        "url", "fetched_at", "status", "valid_from", "title", "company", "modification_date")
+
+
+LISTING_AT_FETCH_SQL = f"""
+WITH versions AS ({POSTING_VERSIONS_SQL})
+SELECT f.url, f.fetched_at, f.status, v.valid_from, v.title, v.company, v.modification_date
+FROM (SELECT DISTINCT url, fetched_at, status FROM page_refetches) f
+LEFT JOIN versions v ON v.link = f.url AND f.fetched_at >= v.valid_from AND (v.valid_to IS NULL OR f.fetched_at < v.valid_to)
+"""

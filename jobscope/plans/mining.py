@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import bundles, neardup, relisting, textmodel
+from jobscope.operators import bundles, employers, neardup, relisting, textmodel
 from jobscope.operators.pages import main_page_text
 from jobscope.sources import tables
 
@@ -27,3 +27,8 @@ def experience_text_model(spark: SparkSession, root: str) -> DataFrame:
 def skill_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Sets of technologies that many postings name together, with support and lift."""
     return bundles.skill_bundles(tables.fact_postings(spark, root), tables.posting_technologies(spark, root))
+
+
+def merge_employer_names(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of company names that mean the same employer."""
+    return employers.merge_employer_names(tables.fact_postings(spark, root))

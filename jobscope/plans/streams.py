@@ -38,7 +38,7 @@ def streaming_seen_history(spark: SparkSession, root: str) -> DataFrame:
 
 def posting_gone_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Postings missing from the runs for three days or more, from a record stream; late runs correct earlier alerts."""
-    store = gone_alerts.AlertStore(job_dir(spark, "stream-gone", root), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store = gone_alerts.AlertStore(job_dir(spark, "stream-gone", root))
     records = seen_history.read_snapshot_stream(spark, *tables.files_of(spark, root, "job_snapshots"))
     gone_alerts.start_gone_alerts(records, store).awaitTermination()
     return store.alerts(spark).select("link", "title", "company", "last_seen_at", "gone_at", "returned_at")

@@ -17,9 +17,6 @@ from pyspark.sql.types import StructType
 
 from jobscope.sources import versioned
 
-#: A bucket should fit in a task's memory: at 128 MB each, this many hold 64 GB.
-BUCKETS = 512
-
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -27,8 +24,21 @@ class BucketedTable:
 
     base: str
     schema: StructType
-    key: str = "link"
-    buckets: int = BUCKETS
+    key: str
+    buckets: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, base: str, schema: StructType, key: str = "link",
+             buckets: int | None = None) -> BucketedTable:
+        """The table under ``base`` with the number of buckets that it has.
+
+        A new table gets ``buckets``, by default as many as a shuffle has
+        partitions. A bucket is read by one task, so it should fit in a task's memory.
+        """
+        prefix = f"by-{key}-"
+        found = [int(n.removeprefix(prefix)) for n in versioned.list_names(spark, base) if n.startswith(prefix)]
+        new = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(base, schema, key, max(found, default=new))
 
     @property
     def folder(self) -> str:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StringType, StructType, TimestampNTZType
 
 from jobscope.sources import versioned
-from jobscope.sources.bucketed import BUCKETS, BucketedTable
+from jobscope.sources.bucketed import BucketedTable
 
 GONE_DAYS = 3
 SIGHTING = StructType().add("at", TimestampNTZType()).add("title", StringType()).add("company", StringType())
@@ -98,11 +98,9 @@ class AlertStore:
     """State, runs and changes of the alert stream under ``base``, one version per attempt of a batch."""
 
     base: str
-    buckets: int = BUCKETS
 
-    @property
-    def stays(self) -> BucketedTable:
-        return BucketedTable(f"{self.base}/stays", STATE, "link", self.buckets)
+    def stays(self, spark: SparkSession) -> BucketedTable:
+        return BucketedTable.open(spark, f"{self.base}/stays", STATE)
 
     def complete(self, spark: SparkSession) -> list[int]:
         # The changes are written last.
@@ -113,7 +111,7 @@ class AlertStore:
         done = [v for v in self.complete(spark) if before_batch is None or v < (before_batch + 1) * ATTEMPTS]
         if not done:
             return None
-        return self.stays.read(spark, done[-1]), spark.read.parquet(versioned.version_path(f"{self.base}/runs", done[-1]))
+        return self.stays(spark).read(spark, done[-1]), spark.read.parquet(versioned.version_path(f"{self.base}/runs", done[-1]))
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Merge a batch of records into the state and write which alerts it changed."""
@@ -122,7 +120,7 @@ class AlertStore:
                                               spark.createDataFrame([], "snapshot_ts timestamp_ntz"))
         first = (batch_id + 1) * ATTEMPTS
         taken = [v for part in ("runs", "changes") for v in versioned.versions(spark, f"{self.base}/{part}", False)]
-        taken += self.stays.versions(spark, complete_only=False)
+        taken += self.stays(spark).versions(spark, complete_only=False)
         number = max([first, *[v + 1 for v in taken if v // ATTEMPTS == first // ATTEMPTS]])
         runs_path = versioned.version_path(f"{self.base}/runs", number)
         old[1].unionByName(records.select("snapshot_ts")).distinct().coalesce(1).write.parquet(runs_path)
@@ -130,7 +128,7 @@ class AlertStore:
         merged = old[0].join(sightings(records), "link", "full_outer").select("link", F.when(
             F.col("new_stays").isNull(), F.col("stays")).otherwise(merge_stays(F.concat(
                 F.coalesce("stays", F.array().cast(STAYS)), "new_stays"))).alias("stays"))
-        stays = self.stays.write(merged, number, dealt=len(self.complete(spark)) > 0)
+        stays = self.stays(spark).write(merged, number, dealt=len(self.complete(spark)) > 0)
         (changes_between(alerts_of(*old), alerts_of(stays, runs))
          .write.parquet(versioned.version_path(f"{self.base}/changes", number)))
 

@@ -196,3 +196,6 @@ LIFESPAN_BUCKETS = [
 ]
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+# Legal forms that may end a company name, in lower case.
+LEGAL_FORMS = ["gmbh", "mbh", "ag", "se", "kg", "kgaa", "ohg", "ug", "co", "e.v."]

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["search_pages", "job_snapshots", "page_html", "master_pool", "fact_postings",
+TABLES = ["search_pages", "job_snapshots", "page_html", "page_refetches", "master_pool", "fact_postings",
           "posting_technologies", "posting_requirements"]
 
 

@@ -21,6 +21,8 @@ CASES = [
     (ph.snapshot_changes, ph.SNAPSHOT_CHANGES_SQL),
     (ph.history_replay, ph.HISTORY_REPLAY_SQL),
     (ph.posting_reappearance, ph.POSTING_REAPPEARANCE_SQL),
+    (ph.posting_versions, ph.POSTING_VERSIONS_SQL),
+    (ph.listing_at_fetch, ph.LISTING_AT_FETCH_SQL),
 ]
 
 
@@ -78,3 +80,18 @@ def test_incremental_merge_never_reenriches(spark, sf001, tmp_path):
     assert kept.where(F.col("first_seen") != F.col("f2")).count() == 0
     meta = spark.read.parquet(f"{tmp_path}/metadata/v00000002").first()
     assert meta.total_jobs == second.count()
+
+
+def test_pool_as_of_any_date(spark, sf001):
+    """At any time each link has the values of its latest sighting before it."""
+    versions = ph.posting_versions(spark, sf001).persist()
+    at = dt.datetime(2024, 2, 1, 12, 0)
+    got = {r.link: (r.title, r.modification_date) for r in h.pool_as_of(versions, at).collect()}
+    latest = {}
+    for r in tables.master_pool(spark, sf001).collect():
+        if r.link and r.first_seen <= at.date():
+            latest[r.link] = dt.datetime.combine(r.first_seen, dt.time()), r.title, r.modification_date
+    for r in tables.job_snapshots(spark, sf001).collect():
+        if r.link and r.snapshot_ts <= at and (r.link not in latest or r.snapshot_ts >= latest[r.link][0]):
+            latest[r.link] = r.snapshot_ts, r.title, r.modification_date
+    assert got == {link: v[1:] for link, v in latest.items()}

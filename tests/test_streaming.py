@@ -85,7 +85,7 @@ def test_gone_alerts_follow_late_runs_and_restarts(spark, sf001, tmp_path):
     landed = _split_into_files(snaps, str(tmp_path / "landings"), "snapshot_ts", 4, reverse=True)
     inbox = str(tmp_path / "inbox")
     _move_files(landed[:3], inbox)
-    store = gone_alerts.AlertStore(str(tmp_path / "out"), buckets=4)
+    store = gone_alerts.AlertStore(str(tmp_path / "out"))
     gone_alerts.start_gone_alerts(seen_history.read_snapshot_stream(spark, inbox, files_per_batch=1), store).awaitTermination()
     before = store.alerts(spark).persist()
     before.count()
@@ -111,7 +111,7 @@ def test_gone_alerts_follow_late_runs_and_restarts(spark, sf001, tmp_path):
 
 def test_merge_keeps_the_stored_rows_in_their_buckets(spark, tmp_path):
     rows = spark.range(100).select(F.col("id").cast("string").alias("link"), "id")
-    table = BucketedTable(str(tmp_path / "t"), rows.schema, buckets=4)
+    table = BucketedTable.open(spark, str(tmp_path / "t"), rows.schema, buckets=4)
     assert table.read(spark) is None
     stored = table.write(rows)
     new = spark.range(50, 150).select(F.col("id").cast("string").alias("link"), F.lit(1).alias("more"))
@@ -119,4 +119,5 @@ def test_merge_keeps_the_stored_rows_in_their_buckets(spark, tmp_path):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
     again = table.write(merged, dealt=True)
+    assert BucketedTable.open(spark, str(tmp_path / "t"), rows.schema, buckets=9) == table
     assert again.count() == 150 and table.versions(spark) == [1, 2] and table.read(spark, 1).count() == 100
