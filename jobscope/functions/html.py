@@ -26,9 +26,11 @@ NAMED_ENTITIES = {
     "ndash": "–",
 }
 
-_SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
-_STYLE = r"(?is)<style\b[^>]*>.*?</style\s*>"
-_TAG = r"(?s)<[^>]*>"
+# Where one opening mark has no end, no later one has: the rest of the page is then kept
+# as group 1 at once, instead of being searched again from each further mark.
+_SCRIPT = r"(?is)<script\b[^>]*+>.*?</script\s*+>|(<script\b.*+)"
+_STYLE = r"(?is)<style\b[^>]*+>.*?</style\s*+>|(<style\b.*+)"
+_TAG = r"(?s)<[^>]*+>|(<.*+)"
 _DECIMAL = "^&#0*([0-9]+);"
 _HEX = "^&#[xX]0*([0-9a-fA-F]+);"
 _REPLACEMENT = 0xFFFD
@@ -57,14 +59,20 @@ def decode_entities(text: Column) -> Column:
             out = out.when(piece.startswith(f"&{name};"), F.concat(F.lit(char), after))
         return out.otherwise(piece)
 
+    # Only a decoded "&" could start another entity, so it comes last. Numbers may also name
+    # it, so texts with numeric references are cut at each "&" and decoded piece by piece.
+    named = text
+    for name, char in sorted(NAMED_ENTITIES.items(), key=lambda e: e[0] == "amp"):
+        named = F.replace(named, F.lit(f"&{name};"), F.lit(char))
     pieces = F.transform(F.split(text, "(?=&)"), decode)
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+    return (F.when(~text.contains("&"), text).when(~text.contains("&#"), named)
+            .otherwise(F.array_join(pieces, "")))
 
 
 def strip_markup(html: Column) -> Column:
     """HTML without script and style elements and without tags."""
-    no_code = F.regexp_replace(F.regexp_replace(html, _SCRIPT, ""), _STYLE, "")
-    return F.regexp_replace(no_code, _TAG, "")
+    no_code = F.regexp_replace(F.regexp_replace(html, _SCRIPT, "$1"), _STYLE, "$1")
+    return F.regexp_replace(no_code, _TAG, "$1")
 
 
 def visible_text(html: Column) -> Column:

@@ -235,3 +235,32 @@ def posting_survival(jobs: DataFrame) -> DataFrame:
     product = F.exp(F.sum(F.when(left > 0, F.log(left)).otherwise(F.lit(0.0))).over(so_far))
     return counted.select("job_role", "day", "at_risk", "ended",
                           F.when(F.min(left).over(so_far) <= 0, F.lit(0.0)).otherwise(product).alias("survival"))
+
+
+def market_cube(selected: DataFrame, tech_sel: DataFrame, latest) -> DataFrame:
+    """Headline numbers for every combination of role, city and level, where NULL stands for all values together.
+
+    ``latest`` is the day of the latest run. Postings are first counted per
+    cell of all three, per company and per technology, so that the eight-fold
+    cube is built from counts and not from postings.
+    """
+    cell = ["job_role", "location", "experience_level"]
+    all_of = F.struct(F.grouping_id().alias("all"), *cell).alias("cell")
+
+    counts = (selected.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("last_seen") == latest).alias("open"),
+                                          F.sum("days_online").alias("days"))
+              .cube(*cell).agg(all_of, F.sum("n").alias("postings"), F.sum("open").alias("active"), F.sum("days").alias("days")))
+    companies = (selected.select(*cell, "company").distinct().cube(*cell)
+                 .agg(all_of, F.count_distinct("company").alias("companies")).select("cell", "companies"))
+    named = (real_tech(tech_sel).where(F.col("tech_name").isNotNull()).join(selected.select("job_id", *cell), "job_id")
+             .groupBy(*cell, "tech_name").agg(F.count(F.lit(1)).alias("n")))
+    # The technology is part of the grouping in every cell of the cube.
+    combined = [[c for i, c in enumerate(cell) if not mask >> i & 1] for mask in range(8)]
+    top = (named.groupingSets([[*some, "tech_name"] for some in combined], *cell, "tech_name")
+           .agg(F.struct((F.grouping("job_role") * 4 + F.grouping("location") * 2 + F.grouping("experience_level"))
+                         .cast("bigint").alias("all"), *cell).alias("cell"), F.sum("n").alias("n"))
+           .groupBy("cell").agg(F.min(F.struct((-F.col("n")).alias("n"), "tech_name"))["tech_name"].alias("top_tech")))
+    return (counts.select("cell", "postings", "active", "days").join(companies, "cell").join(top, "cell", "left")
+            .select("cell.job_role", "cell.location", "cell.experience_level", "postings", "active", "companies",
+                    F.coalesce("top_tech", F.lit("N/A")).alias("top_tech"),
+                    F.floor(F.col("days") / F.col("postings")).cast("bigint").alias("avg_days_online")))

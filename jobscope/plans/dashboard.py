@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import deepdive, metrics, weekly
+from jobscope.operators import competition, deepdive, metrics, trends, weekly
 from jobscope.operators.selection import (
     Selection, filter_specific_tech, filter_status, read_marts, role_options as _role_options,
     city_options as _city_options, sample_postings as _sample_postings, select_postings,
     sync_bridges as _sync_bridges, with_lifespan as _with_lifespan,
 )
+from jobscope.session import job_dir
+from jobscope.sources import versioned
 
 # Shared SQL prefix: jobs with lenient publication dates, and the default
 # selection with its lifespan columns.
@@ -594,3 +596,60 @@ SELECT job_role, CAST(day AS INTEGER) AS day, at_risk, ended,
        (SELECT PRODUCT(1 - q.ended / q.at_risk) FROM risk q WHERE q.job_role = r.job_role AND q.day <= r.day) AS survival
 FROM risk r
 """
+
+
+def market_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers for every combination of role, city and level, stored as a table for the dashboard."""
+    m, chosen, tech_sel, _ = _selected(spark, root)
+    cube = metrics.market_cube(chosen, tech_sel, m.jobs.agg(F.max("last_seen")).scalar())
+    out = job_dir(spark, "market-cube", root)
+    versioned.write_version(cube, out)
+    return versioned.read_latest(spark, out)
+
+
+MARKET_CUBE_SQL = SELECTED_POSTINGS_CTE + """
+, cells AS (
+  SELECT job_role, location, experience_level, COUNT(*) AS postings,
+         COUNT(*) FILTER (WHERE last_seen = (SELECT MAX(last_seen) FROM fact_postings)) AS active,
+         COUNT(DISTINCT company) AS companies, CAST(FLOOR(AVG(days_online)) AS BIGINT) AS avg_days_online
+  FROM sel GROUP BY CUBE (job_role, location, experience_level)
+), named AS (
+  SELECT c.job_role, c.location, c.experience_level, t.tech_name, COUNT(*) AS n
+  FROM cells c
+  JOIN sel s ON (c.job_role IS NULL OR c.job_role = s.job_role) AND (c.location IS NULL OR c.location = s.location)
+            AND (c.experience_level IS NULL OR c.experience_level = s.experience_level)
+  JOIN real_tech_sel t ON t.job_id = s.job_id
+  GROUP BY ALL
+), top AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY job_role, location, experience_level ORDER BY n DESC, tech_name) AS place FROM named
+)
+SELECT c.job_role, c.location, c.experience_level, c.postings, c.active, c.companies,
+       COALESCE(t.tech_name, 'N/A') AS top_tech, c.avg_days_online
+FROM cells c LEFT JOIN top t ON t.place = 1 AND t.job_role IS NOT DISTINCT FROM c.job_role
+  AND t.location IS NOT DISTINCT FROM c.location AND t.experience_level IS NOT DISTINCT FROM c.experience_level
+"""
+
+
+def competing_openings(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting, other employers' postings for the same role and city that were online with it."""
+    return competition.competing_openings(_selected(spark, root)[1])
+
+
+COMPETING_OPENINGS_SQL = SELECTED_POSTINGS_CTE + """
+, online AS (SELECT * FROM sel WHERE last_seen >= start_date)
+SELECT a.job_id, a.job_role, a.location, COUNT(b.job_id) AS competing_postings, COUNT(DISTINCT b.company) AS competing_companies
+FROM online a LEFT JOIN online b ON a.job_role = b.job_role AND a.location = b.location AND a.company <> b.company
+  AND a.start_date <= b.last_seen AND b.start_date <= a.last_seen
+GROUP BY a.job_id, a.job_role, a.location
+"""
+
+
+def hiring_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which an employer advertised far more jobs than usual for it."""
+    return trends.hiring_bursts(_selected(spark, root)[1])
+
+
+def demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods between which the demand for a technology rose or fell to a new level."""
+    m, chosen, _, _ = _selected(spark, root)
+    return trends.demand_shifts(chosen, m.tech)

@@ -121,3 +121,29 @@ def test_skill_bundles_at_the_limit_and_without_rows(spark):
     assert [(r.bundle, r.postings) for r in bundles.skill_bundles(fact, tech).collect()] == [("a + b", 10)]
     assert bundles.skill_bundles(fact, tech.where("job_id != '0'")).count() == 0
     assert bundles.skill_bundles(fact.limit(0), tech.limit(0)).count() == 0
+
+
+def test_remined_pool_follows_the_newest_pages(spark, sf0001):
+    old = {r.link: r.asDict() for r in tables.master_pool(spark, sf0001).collect()}
+    pages, refetches = (t(spark, sf0001).collect() for t in (tables.page_html, tables.page_refetches))
+    newest = {}
+    for r in sorted([r for r in pages if r.frame_index == 0], key=lambda r: r.fetched_at) + sorted(
+            [r for r in refetches if r.status == 200 and r.html is not None], key=lambda r: r.fetched_at):
+        if r.url not in newest or r.fetched_at >= newest[r.url][0]:
+            newest[r.url] = r.fetched_at, r.html
+    got = {r.link: r.asDict() for r in backfill.remine_pool(spark, sf0001).collect()}
+    assert got.keys() == old.keys()
+    mined = ["resolved_url", "technologies", "salary_extracted", "experience_level", "processed_at", *vocab.REQUIREMENT_KEYWORDS]
+    fresh = 0
+    for link, row in got.items():
+        assert all(row[c] == old[link][c] for c in row if c not in mined)
+        text = ref.visible_text(newest[link][1]) if link in newest else ""
+        if row["resolved_url"] == link and text and "kooperationspartner" not in text.lower():
+            fresh += 1
+            assert row["technologies"] == ref.tags(text), link
+        elif not text and not row["external_url"].startswith("http"):
+            assert row == old[link]
+    assert fresh > len(got) / 2
+    assert {r.link: r.asDict() for r in backfill.remine_pool(spark, sf0001).collect()} == got
+    out = backfill.job_dir(spark, "remine", sf0001)
+    assert versioned.read_latest(spark, f"{out}/marts/fact_postings").count() > 0

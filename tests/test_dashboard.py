@@ -41,6 +41,8 @@ CASES = [
     (d.daily_active_pool, d.DAILY_ACTIVE_POOL_SQL, False),
     (d.daily_net_change, d.DAILY_NET_CHANGE_SQL, False),
     (d.skill_demand_by_city, d.SKILL_DEMAND_BY_CITY_SQL, False),
+    (d.market_cube, d.MARKET_CUBE_SQL, False),
+    (d.competing_openings, d.COMPETING_OPENINGS_SQL, False),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 import time
 
 import pytest
@@ -171,3 +173,30 @@ def test_no_markup_is_shuffled(spark, root):
     for mined in (pages.tag_page_technologies(texts), pages.flag_page_requirements(texts), pages.extract_page_salary(texts)):
         plan = mined._jdf.queryExecution().executedPlan().toString()
         assert "html" not in plan[:plan.index("Exchange")]
+
+
+def test_unclosed_marks_take_linear_time(spark):
+    """Stray marks are text; pages full of them, made up here, must not be searched from each mark again."""
+    n = 100_000
+    pages = ["a " + "<" * n, "<script>" * n, "<style " * n + "x", "<script " * n + "</script>", "</script" * n,
+             "b<script>x</script>c<script>d" + "<" * n, "<p>" * n + "&amp;" * n, "&#38;lt;" * 1000]
+    want = ["a " + "<" * n, "", "<style " * n + "x", "", "</script" * n, "bcd" + "<" * n, "&" * n, "&lt;" * 1000]
+    rows = spark.createDataFrame(list(enumerate(pages)), "id int, html string").repartition(1)
+    start = time.monotonic()
+    got = {r.id: r.text for r in fhtml.with_visible_text(rows).collect()}
+    assert [got[i] for i in range(len(pages))] == want
+    assert time.monotonic() - start < 20
+
+
+def test_marks_and_entities_match_the_plain_rules(spark):
+    # Made-up markup of all marks that interact.
+    draw = random.Random(8)
+    bits = ["<script>", "<SCRIPT a=1>", "</script >", "<script", "<style>", "</style>", "<b>", "<", ">", "x", " y ", "&amp;", "&lt;",
+            "lt;", "&#60;", "&#38;", "&", ";"]
+    pages = ["".join(draw.choice(bits) for _ in range(draw.randint(1, 14))) for _ in range(3000)]
+    named = {"amp": "&", "lt": "<", "#60": "<", "#38": "&"}
+    for r in spark.createDataFrame([(p,) for p in pages], "html string").transform(fhtml.with_visible_text).collect():
+        text = r.html
+        for pattern in (r"<script\b[^>]*>.*?</script\s*>", r"<style\b[^>]*>.*?</style\s*>", r"<[^>]*>"):
+            text = re.sub(pattern, "", text, flags=re.S | re.I)
+        assert r.text == re.sub("&(amp|lt|#60|#38);", lambda m: named[m[1]], text).strip(" "), r.html
