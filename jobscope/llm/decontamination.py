@@ -4,9 +4,9 @@ Words are runs of ASCII letters and digits and of all characters beyond
 ASCII, with A-Z lower-cased. Every ``size`` consecutive words of an item
 form a window; an item of fewer words is one window. The windows are
 broadcast as a hash set, in blocks of a limited number of words: a larger
-benchmark takes one pass over the documents per block. A document's word
-windows are first looked up by a rolling hash, and hits are verified word by
-word.
+benchmark takes one pass over the documents per block, and only one block is
+held at a time. A document's word windows are first looked up by a rolling
+hash, and hits are verified word by word.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from jobscope.session import work_dir
+
 #: Lower-cases A-Z and turns every other ASCII character but digits and a-z into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 TABLE_BITS = 22
@@ -74,19 +76,22 @@ class Windows:
         return hit, items
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, block_words: int) -> Iterator[Windows]:
-    """The benchmark's windows in blocks of about ``block_words`` words."""
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, block_words: int) -> tuple[int, Iterator[Windows]]:
+    """Number of blocks of about ``block_words`` words, and the benchmark's windows in each."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("binary").alias("text"))
     # A word takes at least one byte and its gap another.
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // (2 * block_words)))
-    for k in range(blocks):
+
+    def block(k: int) -> Windows:
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
-        yield Windows([(r.item, r.text and bytes(r.text)) for r in rows], size)
+        return Windows([(r.item, r.text and bytes(r.text)) for r in rows], size)
+
+    return blocks, map(block, range(blocks))
 
 
 def with_hits(docs: DataFrame, benchmark: DataFrame, out: str, text_col: str = "text", size: int = 10,
-              item_col: str = "item_id", item_text_col: str = "text", block_words: int = 1_000_000) -> DataFrame:
+              item_col: str = "item_id", item_text_col: str = "text", block_words: int = 250_000) -> DataFrame:
     """``docs`` with a column ``out``: ``struct<n_words, hits, items>``.
 
     ``hits`` has one bit per word, set if the word lies inside a window of the
@@ -94,31 +99,60 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, out: str, text_col: str = "
     such windows; an item without an id marks words but isn't listed. A null
     text has no words. An empty benchmark hits nothing.
     """
-    docs = docs.withColumn(out, F.lit(None).cast("struct<n_words: bigint, hits: binary, items: array<string>>"))
-    for windows in _blocks(benchmark, item_col, item_text_col, size, block_words):
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
-        docs = docs.withColumn(out, _scan(shared)(F.col(text_col).cast("binary"), F.col(out)["hits"], F.col(out)["items"]))
-    return docs
+    context, text = docs.sparkSession.sparkContext, F.col(text_col).cast("binary")
+    blocks, windows = _blocks(benchmark, item_col, item_text_col, size, block_words)
+    if blocks == 1:
+        return docs.withColumn(out, _scan(context.broadcast(next(windows)))(text))
+    # Marks depend on the text alone, so they are stored per distinct text that has any.
+    folder, key = work_dir(docs.sparkSession, "benchmark-hits"), F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text))
+    for number, block in enumerate(windows):
+        shared = context.broadcast(block)
+        found = docs.select(key.alias("_text_key"), _scan(shared)(text).alias("found"))
+        (found.where(~_clean(F.col("found"))).groupBy("_text_key").agg(F.first("found").alias("found"))
+         .write.parquet(f"{folder}/block={number}"))
+        shared.destroy()
+    marks = docs.sparkSession.read.parquet(folder).groupBy("_text_key").agg(F.collect_list("found").alias("_marks"))
+    return (docs.withColumn("_text_key", key).join(marks, "_text_key", "left")
+            .withColumn(out, _merged(text, F.col("_marks"))).select(*docs.columns, out))
+
+
+def _clean(found) -> F.Column:
+    return F.rtrim(F.hex(found["hits"]), F.lit("0")) == ""
 
 
 def _scan(shared):
     @F.pandas_udf(HITS_SCHEMA)
-    def scan(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, before, items_before in batches:
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
             rows = []
-            for text, old, old_items in zip(texts, before, items_before):
+            for text in texts:
                 words = words_of(text)
                 hit, items = shared.value.find(words)
-                bits = np.packbits(hit)
-                if old is not None:
-                    bits |= np.frombuffer(old, np.uint8)
-                    items |= set(old_items)
-                rows.append((len(words), bits.tobytes(), sorted(x for x in items if x is not None)))
+                rows.append((len(words), np.packbits(hit).tobytes(), sorted(x for x in items if x is not None)))
             yield pd.DataFrame(rows, columns=["n_words", "hits", "items"])
 
     return scan
 
 
+def _merged(text, marks) -> F.Column:
+    """A text's marks of all blocks together; no marks mean no hits."""
+
+    @F.pandas_udf(HITS_SCHEMA)
+    def merge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, found in batches:
+            rows = []
+            for text, blocks in zip(texts, found):
+                words, items = len(words_of(text)), set()
+                bits = np.zeros(-(-words // 8), np.uint8)
+                for block in blocks if blocks is not None else []:
+                    bits |= np.frombuffer(block["hits"], np.uint8)
+                    items.update(block["items"])
+                rows.append((words, bits.tobytes(), sorted(items)))
+            yield pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+
+    return merge(text, marks)
+
+
 @F.pandas_udf(StructType([StructField("n_hit", LongType()), StructField("items_sha256", StringType())]))
 def summary(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Number of hit words, and a digest of the comma-joined items."""
@@ -154,8 +188,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, what: str = "doc
     found = "_benchmark_hits"
     marked = with_hits(docs, benchmark, found, text_col, **options)
     if what == "documents":
-        clean = F.rtrim(F.hex(F.col(found)["hits"]), F.lit("0")) == ""
-        return marked.where(clean).select(docs.columns)
+        return marked.where(_clean(F.col(found))).select(docs.columns)
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
