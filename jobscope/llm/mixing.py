@@ -7,26 +7,31 @@ each (in relative entropy, with at most ``max_copies``) have the form
     rate = max_copies / (1 + (max_copies - 1) * exp(-tilt * size / mean size))
 
 with one ``tilt`` per source, found by Newton's method on the convex dual.
-The dual separates by source, so the sources are solved side by side, each
-from the counts of its distinct document sizes. That table stays small
-however many documents there are: n distinct sizes take at least n * n / 2
-words.
+Each step needs two sums per source, which Spark adds up over the counts of
+distinct document sizes, for all sources at once. The sums are decimals, so
+they don't depend on the order of rows and a rerun agrees.
 
 Rates are then rounded to whole copies. Running sums over the documents of a
 source, in order of size, decide where the next whole copy falls, so the
-words taken stay within about one document of the target.
+words taken stay within about one document of the target. They are taken
+within ranges of sizes and then over the ranges, so no task gets all sizes of a source.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobscope.session import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts into which documents of one source and size are dealt, so that many copies don't meet in one task.
 PARTS = 32
+#: Neighbouring sizes in one range.
+RANGE = 1024
+#: Newton's method ends when the words taken differ from the target by this share of the source.
+CLOSE = 1e-9
+MAX_STEPS = 200
 
 
 def source_targets(sizes: DataFrame, weights: tuple = (1, 2, 3), max_copies: int = 3) -> DataFrame:
@@ -54,46 +59,69 @@ def source_targets(sizes: DataFrame, weights: tuple = (1, 2, 3), max_copies: int
                          .otherwise(free * F.col("weight")).alias("target"))
 
 
-def balanced_rates(size: np.ndarray, count: np.ndarray, target: float, max_copies: int) -> np.ndarray:
-    """The rate of each document size so that all documents together have ``target`` words."""
-    words = size * count
-    total = words.sum()
-    if total == 0:
-        return np.ones(len(size))
-    if target >= max_copies * total * (1 - 1e-12):
-        return np.full(len(size), float(max_copies))
-    x = size / (total / count[size > 0].sum())
-    low, high, tilt = -1e9, 1e9, 0.0
-    for _ in range(200):
-        rate = max_copies / (1 + (max_copies - 1) * np.exp(np.clip(-tilt * x, -700, 700)))
-        over = (words * rate).sum() - target
-        if abs(over) <= 1e-9 * total:
-            break
-        low, high = (low, tilt) if over > 0 else (tilt, high)
-        slope = (words * x * rate * (1 - rate / max_copies)).sum()
-        step = tilt - over / slope if slope > 0 else np.inf
-        # Newton's step can leave the bracket where the curve is flat; then halve it on a log scale.
-        if not low < step < high:
-            middle = np.sinh((np.arcsinh(low) + np.arcsinh(high)) / 2)
-            step = middle if low < middle < high else (low + high) / 2
-        tilt = step
-    return rate
+def _rate(max_copies: int) -> Column:
+    """The rate of a document ``size``, from its source's ``tilt``, mean size and fixed rate."""
+    tilted = F.greatest(F.lit(-700.0), F.least(F.lit(700.0), -F.col("tilt") * F.col("size") / F.col("mean")))
+    return F.coalesce("fixed", max_copies / (1 + (max_copies - 1) * F.exp(tilted)))
 
 
-def _plan(max_copies: int):
-    def plan(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "part"], ignore_index=True)
-        sizes = group.groupby("size", as_index=False)["docs"].sum()
-        rates = balanced_rates(sizes["size"].to_numpy(float), sizes["docs"].to_numpy(float),
-                               group["target"].iloc[0], max_copies)
-        rate = rates[np.searchsorted(sizes["size"], group["size"])]
-        whole = np.floor(rate)
-        running = np.round(np.cumsum((rate - whole) * group["docs"]), 6)
-        group["copies"] = whole.astype(np.int64)
-        group["extra"] = np.diff(np.floor(np.r_[0, running] + 0.5)).astype(np.int64)
-        return group[["key", "size", "part", "source_size", "target", "copies", "extra"]]
+def source_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """``(key, mean, tilt, fixed)``: what gives each source its target.
 
-    return plan
+    ``sizes`` has the number of ``docs`` per ``key`` and ``size``, and
+    ``targets`` one row per ``key`` with ``source_size`` and ``target``. A source
+    without words, or whose documents are all taken as often as allowed, has a fixed rate.
+    """
+    filled = sizes.where(F.col("size") > 0).groupBy("key").agg(F.sum("docs").alias("filled"))
+    total, most = F.col("source_size"), F.col("source_size") * float(max_copies)
+    state = stored(targets.join(filled, "key", "left").select(
+        "key", "source_size", "target", (total / F.coalesce("filled", F.lit(1))).alias("mean"),
+        F.when(total == 0, 1.0).when(F.col("target") >= most * (1 - 1e-12), float(max_copies)).alias("fixed"),
+        F.lit(0.0).alias("tilt"), F.lit(-1e9).alias("low"), F.lit(1e9).alias("high"), F.lit(False).alias("done")), "tilts")
+    exact = lambda c: F.sum(c.cast("decimal(38,9)")).cast("double")
+    words, rate = F.col("size") * F.col("docs"), _rate(max_copies)
+    for _ in range(MAX_STEPS):
+        sums = (sizes.join(state.where(F.col("fixed").isNull() & ~F.col("done")), "key").groupBy("key")
+                .agg(exact(words * rate).alias("taken"),
+                     exact(words * F.col("size") / F.col("mean") * rate * (1 - rate / max_copies)).alias("slope")))
+        over = F.col("taken") - F.col("target")
+        low = F.when(over > 0, F.col("low")).otherwise(F.col("tilt"))
+        high = F.when(over > 0, F.col("tilt")).otherwise(F.col("high"))
+        # Newton's step can leave the bracket where the curve is flat; then halve it on a log scale.
+        step = F.when(F.col("slope") > 0, F.col("tilt") - over / F.col("slope"))
+        middle = F.sinh((F.asinh(low) + F.asinh(high)) / 2)
+        inside = lambda x: (x > low) & (x < high)
+        near = F.abs(over) <= CLOSE * total
+        done = F.col("taken").isNull() | near
+        moved = (F.when(done, F.col("tilt")).when(inside(step), step).when(inside(middle), middle).otherwise((low + high) / 2))
+        state = stored(state.join(sums, "key", "left").select(
+            "key", "source_size", "target", "mean", "fixed", moved.alias("tilt"),
+            F.when(done, F.col("low")).otherwise(low).alias("low"), F.when(done, F.col("high")).otherwise(high).alias("high"),
+            done.alias("done")), "tilts")
+        if state.where(~F.col("done")).isEmpty():
+            break
+    return state.select("key", "mean", "tilt", "fixed")
+
+
+def _copies(counts: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """``(key, size, part, source_size, target, copies, extra)``: whole copies of each document, and how many get one more."""
+    sizes = stored(counts.groupBy("key", "size").agg(F.sum("docs").alias("docs")), "source-sizes")
+    tilts = source_tilts(sizes, targets, max_copies)
+    rate = F.round(_rate(max_copies), 9).cast("decimal(18,9)")
+    rated = (counts.join(tilts, "key").withColumn("rate", rate).withColumn("copies", F.floor("rate").cast("bigint"))
+             .withColumn("rest", ((F.col("rate") - F.col("copies")).cast("decimal(10,9)")
+                                  * F.col("docs").cast("decimal(18,0)")).cast("decimal(28,9)"))
+             .withColumn("range", F.floor(F.col("size") / RANGE)))
+    before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("decimal(28,9)")
+    ranges = (rated.groupBy("key", "range").agg(F.sum("rest").cast("decimal(28,9)").alias("sum"))
+              .select("key", "range", F.coalesce(F.sum("sum").over(before), zero).cast("decimal(28,9)").alias("start")))
+    so_far = Window.partitionBy("key", "range").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, 0)
+    last = (F.col("start") + F.sum("rest").over(so_far)).cast("decimal(28,9)")
+    whole = lambda x: F.floor(x + F.lit(0.5).cast("decimal(2,1)")).cast("bigint")
+    return (rated.join(ranges, ["key", "range"]).withColumn("last", last).join(targets, "key")
+            .select("key", "size", "part", "source_size", "target", "copies",
+                    (whole(F.col("last")) - whole(F.col("last") - F.col("rest"))).alias("extra")))
 
 
 def with_copies(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size",
@@ -113,9 +141,7 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     counts = known.groupBy("key", "source", "size", "part").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
     targets = (source_targets(counts.select("source", (F.col("size") * F.col("docs")).alias("size")), weights, max_copies)
                .select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("-")).alias("key"), "source_size", "target"))
-    plan = (counts.drop("source").join(targets, "key").groupBy("key").applyInPandas(
-        _plan(max_copies), "key string, size bigint, part bigint, source_size bigint, target double, "
-                           "copies bigint, extra bigint").checkpoint())
+    plan = stored(_copies(counts.drop("source"), stored(targets, "source-targets"), max_copies), "source-plan")
     by = ["_mix_key", "_mix_size", "_mix_part"]
     plan = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in plan.columns])
     row = F.row_number().over(Window.partitionBy(*by).orderBy("_mix_drawn"))
