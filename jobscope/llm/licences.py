@@ -1,22 +1,28 @@
 """Finds licence statements by a positional index of rare words.
 
-Every template has a mandatory key phrase. The index holds, for each
-template, the word of its key phrase that the fewest documents contain, with
-its position. A document's occurrences of such words say where a template
-would begin; there the key phrase must stand word for word. The share of the
-template's words found at their positions is the score.
+Every template has a mandatory key phrase. Of its words, the few that the
+fewest documents contain go into the index, each with its template and
+position. A document's occurrences of index words each say where a template
+would begin. These postings are intersected: only where all index words of a
+template agree on the place is it looked at closer. There the key phrase must stand
+word for word, and the share of the template's words found at their
+positions is the score.
 
 Everything is built-in expressions on the array of a document's words, so no
-rows are exploded or shuffled except to count the words of the index.
+rows are exploded or shuffled except to count the words of the index. The
+templates are data to these expressions: more of them don't lengthen the plan.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Words of a key phrase that go into the index.
+INDEX_WORDS = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -58,6 +64,14 @@ OPENINGS = [
              "permission to use copy modify and or distribute this software"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              "permission is hereby granted free of charge"),
+    Template("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial "
+                    "portions of the software", "this permission notice shall be included in all copies"),
+    Template("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                    "promote products derived from this software without specific prior written permission",
+             "may be used to endorse or promote products derived from this software"),
+    Template("apache-2", "unless required by applicable law or agreed to in writing software distributed under the license is "
+                         "distributed on an as is basis without warranties or conditions of any kind",
+             "agreed to in writing software distributed under the license"),
 ]
 PUBLISHED = "as published by the free software foundation"
 #: Wordings of file headers, short notices, titles, links and identifiers; each names its licence by itself.
@@ -66,7 +80,8 @@ WORDINGS = {
                "gnu affero general public license v3", "under the gnu affero general public license",
                "under the terms of the gnu affero general public license", "agpl version 3", "agpl v3", "agplv3", "agpl 3"],
     "apache-2": ["apache license 2 0", "apache license v2", "apache license v 2", "apache software license version 2",
-                 "apache 2 0", "apache org licenses license 2 0"],
+                 "apache 2 0 license", "license apache 2 0", "licensed under apache 2 0", "identifier apache 2 0",
+                 "apache org licenses license 2 0"],
     "bsd": ["bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "bsd style license"],
     "cc-by": [*(f"creative commons attribution {v}" for v in ("4 0", "3 0", "2 5", "2 0", "license", "international")),
               *(f"cc by {v}" for v in ("4 0", "3 0", "2 5", "2 0", "license")),
@@ -97,31 +112,53 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def rarest_words(docs: DataFrame, text_col: str, templates: list[Template]) -> dict[Template, str]:
-    """The word of each key phrase that the fewest documents contain (ties: the longest, then the last by code point)."""
+def document_counts(docs: DataFrame, text_col: str, templates: list[Template]) -> dict[str, int]:
+    """How many documents contain each word of the templates' key phrases."""
     vocabulary = sorted({w for t in templates for w in t.key_words})
-    present = F.array_intersect(words_of(F.col(text_col)), F.lit(vocabulary))
+    present = F.array_distinct(F.filter(words_of(F.col(text_col)), lambda w: w.isin(vocabulary)))
     counts = docs.select(F.explode(present).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
-    docs_with = {r.word: r.docs for r in counts.collect()}
-    return {t: max(t.key_words, key=lambda w: (-docs_with.get(w, 0), len(w), w)) for t in templates}
-
-
-def _places(words: Column, starts: Column, template: Template, rare: str) -> Column:
-    """``struct<at, score>`` where the template stands: its key phrase whole, and enough of its other words."""
-    offset = template.key_start + template.key_words.index(rare)
-    key = F.lit(template.key_words)
-    begins = F.transform(F.filter(starts, lambda s: s["word"] == rare), lambda s: s["at"] - offset)
-    whole = F.filter(begins, lambda b: (b + template.key_start >= 0) & (
-        F.slice(words, F.greatest(b + template.key_start, F.lit(0)) + 1, len(template.key_words)) == key))
-
-    def share(begin: Column) -> Column:
-        same = [F.coalesce((F.get(words, begin + i) == w).cast("int"), F.lit(0)) for i, w in enumerate(template.words)]
-        return sum(same[1:], same[0]) / len(same)
-
-    if template.text == template.key:
-        return F.transform(whole, lambda b: F.struct(b.alias("at"), F.lit(1.0).alias("score")))
-    return F.filter(F.transform(whole, lambda b: F.struct(b.alias("at"), share(b).alias("score"))),
-                    lambda p: p["score"] >= template.least)
+    return {r.word: r.docs for r in counts.collect()}
+
+
+def postings(templates: list[Template], docs_with: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """The index: each word with the number of its templates, its position in them and how many words they have here."""
+    index = {}
+    for number, template in enumerate(templates):
+        places = sorted(range(len(template.key_words)), key=lambda i: (
+            docs_with.get(template.key_words[i], 0), -len(template.key_words[i]), i))[:INDEX_WORDS]
+        for i in places:
+            index.setdefault(template.key_words[i], []).append((number, template.key_start + i, len(places)))
+    return index
+
+
+def _constant(value: list | dict, kind: str) -> Column:
+    """A nested value as one constant, which Spark reads once when it plans."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _places(words: Column, starts: Column, templates: list[Template], index: dict) -> Column:
+    """``struct<at, score, template>`` wherever a template stands: its key phrase whole, and enough of its other words."""
+    entry = lambda t, at, n: F.struct(t.alias("template"), at.alias("at"), n.alias("votes"))
+    table = _constant({word: [{"template": t, "at": at, "votes": n} for t, at, n in found] for word, found in index.items()},
+                      "map<string, array<struct<template: int, at: int, votes: int>>>")
+    known = _constant([{"start": t.key_start, "key": t.key_words, "words": t.words, "least": t.least} for t in templates],
+                      "array<struct<start: int, key: array<string>, words: array<string>, least: double>>")
+    votes = F.array_sort(F.flatten(F.transform(starts, lambda s: F.transform(
+        table[s["word"]], lambda p: entry(p["template"], s["at"] - p["at"], p["votes"])))))
+    # Equal votes follow each other, so a place is agreed on if the last vote it needs is the same.
+    agreed = F.transform(F.array(votes), lambda all_votes: F.filter(
+        all_votes, lambda v, i: F.get(all_votes, i + v["votes"] - 1) == v))[0]
+    def standing(v: Column) -> Column:
+        template = F.get(known, v["template"])
+        start = v["at"] + template["start"]
+        return (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(template["key"])) == template["key"])
+
+    def scored(v: Column) -> Column:
+        text = F.get(known, v["template"])["words"]
+        same = F.filter(text, lambda w, i: F.coalesce(F.get(words, v["at"] + i) == w, F.lit(False)))
+        return F.struct(v["at"].alias("at"), (F.size(same) / F.size(text)).alias("score"), v["template"].alias("template"))
+
+    return F.filter(F.transform(F.filter(agreed, standing), scored), lambda p: p["score"] >= F.get(known, p["template"])["least"])
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -137,24 +174,22 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     phrases = PHRASES if phrases is None else phrases
     statements = STATEMENTS if statements is None else statements
-    rare = rarest_words(docs, text_col, phrases + statements)
-    anchors = F.lit(sorted(set(rare.values())))
+    templates = phrases + statements
+    index = postings(templates, document_counts(docs, text_col, templates))
     rows = docs.select(F.col(id_col), words_of(F.col(text_col)).alias("words"))
-    marked = F.transform("words", lambda w, i: F.when(F.array_contains(anchors, w), F.struct(i.alias("at"), w.alias("word"))))
-    # Most documents hold no word of the index; those are told by one look at the whole array.
-    starts = F.when(F.arrays_overlap("words", anchors), F.array_compact(marked))
+    starts = F.array_compact(F.transform("words", lambda w, i: F.when(
+        w.isin(list(index)), F.struct(i.alias("at"), w.alias("word")))))
     rows = rows.select(id_col, "words", starts.alias("starts"))
-
-    def labelled(template: Template) -> Column:
-        return F.transform(_places(F.col("words"), F.col("starts"), template, rare[template]), lambda p: F.struct(
-            p["at"].alias("at"), p["score"].alias("score"), F.lit(template.label).alias("label")))
-
-    def places(templates: list[Template]) -> Column:
-        none = F.array().cast("array<struct<at: int, score: double, label: string>>")
-        return F.when(F.col("starts").isNotNull(), F.concat(*map(labelled, templates))).otherwise(none)
-
-    rows = rows.select(id_col, F.size("words").cast("bigint").alias("n_words"), places(phrases).alias("base"),
-                       places(statements).alias("more"))
+    # Most documents hold no word of the index.
+    none = F.array().cast("array<struct<at: int, score: double, template: int>>")
+    places = F.when(F.size("starts") > 0, _places(F.col("words"), F.col("starts"), templates, index)).otherwise(none)
+    label = _constant([t.label for t in templates], "array<string>")
+    named = F.transform("places", lambda p: F.struct(p["at"].alias("at"), p["score"].alias("score"), F.get(
+        label, p["template"]).alias("label"), (p["template"] < len(phrases)).alias("phrase")))
+    rows = rows.select(id_col, F.size("words").cast("bigint").alias("n_words"), places.alias("places"))
+    rows = rows.select(id_col, "n_words", named.alias("places"))
+    rows = rows.select(id_col, "n_words", F.filter("places", lambda p: p["phrase"]).alias("base"),
+                       F.filter("places", lambda p: ~p["phrase"]).alias("more"))
     labels = F.array_sort(F.array_distinct(F.concat("base.label", "more.label")))
     return rows.select(
         id_col, "n_words", F.size("base").cast("bigint").alias("n_base"),
