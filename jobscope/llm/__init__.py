@@ -2,6 +2,6 @@
 
 Each module holds one operator over plain DataFrames: language
 identification, near-duplicate removal, benchmark decontamination, mixing
-of sources, token files, secret and licence scans, fingerprints, sharding
-and web archives. ``jobs`` applies them to the landed tables.
+of sources, token files, secret and licence scans, fingerprints, sharding,
+web archives, piece encoding, importance resampling and vector codes. ``jobs`` applies them to the landed tables.
 """

@@ -28,7 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Parts into which documents of one source and size are dealt, so that many copies don't meet in one task.
 PARTS = 32
 #: Neighbouring sizes in one range.
-RANGE = 1024
+RANGE = 64
 #: Newton's method ends when the words taken differ from the target by this share of the source.
 CLOSE = 1e-9
 MAX_STEPS = 200
