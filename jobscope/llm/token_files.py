@@ -34,10 +34,11 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span white space.
+    """Encodes texts, word by word if the tokenizer drops white space.
 
     Such a text's ids are those of its words in turn, and each distinct word
-    is encoded once. The result equals encoding the whole text. Plain words go
+    is encoded once. The result equals encoding the whole text. With other
+    tokenizers, as some sample texts tell, whole texts are encoded. Plain words go
     straight to the tokenizer's model, if it takes lower-case words as bytes,
     which a few samples tell.
     """
@@ -54,6 +55,9 @@ class WordEncoder:
         self.bytes_as_text = {b: b for b in own} | {b: 256 + i for i, b in enumerate(rest)}
         self.direct = all(self._plain(w) == self._whole(w) for w in ("a", "word", "tokenizers", "éàüß", "größenwahn"))
 
+        self.by_word = all(self._whole(text) == b"".join(map(self._whole, text.split()))
+                           for text in ("two words", " a  b\n\nc\t1, 2 ", "x y.\r\nZ"))
+
     def _plain(self, word: str) -> bytes:
         text = word.encode().decode("latin-1").translate(self.bytes_as_text)
         return self._pack([t.id for t in self.tokenizer.model.tokenize(text)])
@@ -82,7 +86,7 @@ class WordEncoder:
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if SEPARATORS.search(text):
+        if not self.by_word or SEPARATORS.search(text):
             return np.frombuffer(self._whole(text), self.dtype)
         words = text.split()
         found = list(map(self.known.get, words))

@@ -181,3 +181,14 @@ def test_pipeline(spark, sf001, tmp_path):
     assert 900_001 in left[1] and 900_002 not in left[1] and len(left[1]) > 200
     assert 900_001 not in left[2] and len(left[2]) > 200
     assert left[3] == left[4]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_any_tokenizer_gives_its_own_ids(name):
+    """Some tokenizers drop white space and some keep it in front of words."""
+    from tokenizers import Tokenizer
+
+    path = token_files.tokenizer_path(name)
+    encoder, own = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    for text in ("", "Hello  brave new\nworld, again!", " leading and trailing ", "tabs\tand\r\nlines", "größer 中文 \x1c x"):
+        assert encoder.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
