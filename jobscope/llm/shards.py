@@ -38,13 +38,21 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 24, id_col: str = "
     The rows lie in a column ``row`` with all columns of ``docs``, beside
     their ``shard``, ``bucket`` and ``position`` in the bucket. A small table
     ``folder/buckets`` says at which slot of its shard each bucket starts.
+
+    Each shard has as many buckets as its bytes need. A row's bucket depends
+    on its place in ``docs`` too, so copies of one row are spread over all
+    buckets of their shard. ``docs`` should be a stored table, whose rows keep
+    their places when a lost task is run again.
     """
-    total = docs.agg(F.sum(text_size(F.col(text_col)))).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_bytes)))
-    bucket = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(buckets)).cast("int")
-    scattered = (docs.select(shard_of(F.col(id_col), shards).alias("shard"), bucket.alias("bucket"),
+    shard = shard_of(F.col(id_col), shards)
+    sizes = {r["shard"]: r["size"] for r in
+             docs.groupBy(shard.alias("shard")).agg(F.sum(text_size(F.col(text_col))).alias("size")).collect()}
+    buckets = [max(1, -(-sizes.get(s, 0) // bucket_bytes)) for s in range(shards)]
+    draw = F.xxhash64(F.monotonically_increasing_id(), F.col(id_col), F.lit(seed))
+    scattered = (docs.select(shard.alias("shard"), draw.alias("draw"),
                              F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-                 .repartition(shards * buckets, "shard", "bucket")
+                 .select("shard", F.pmod("draw", F.array(*map(F.lit, buckets))[F.col("shard")]).cast("int").alias("bucket"), "row")
+                 .repartition(sum(buckets), "shard", "bucket")
                  .sortWithinPartitions("shard", "bucket", F.col("row")[id_col]))
     (scattered.groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
      .select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("position", "row"))

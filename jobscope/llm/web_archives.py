@@ -4,6 +4,10 @@ An archive starts with a skippable frame that holds the dictionary. Every
 record follows as a frame of its own, so records can be read one by one.
 Pages with equal payloads are stored once: the others are ``revisit`` records
 that name the stored one and keep the HTTP headers alone.
+
+Archives of other tools can be read as well. They may lack the dictionary, use
+other digests and hold records that aren't pages, such as ``warcinfo`` or
+``request``.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import hashlib
 import struct
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -30,10 +35,12 @@ DICTIONARY_BYTES = 64 << 10
 #: Bytes of the first pages of an archive from which its dictionary is trained.
 SAMPLE_BYTES = 4 << 20
 READ_BYTES = 1 << 20
+#: Records listed in one batch when archives are read.
+BATCH_RECORDS = 10_000
 ID_PREFIX = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, "
-                 "refers_to bigint")
+                 "refers_to bigint, record_id string")
 
 
 class ArchiveError(ValueError):
@@ -45,6 +52,19 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def digest_matches(named: str, data: bytes) -> bool:
+    """Whether ``algorithm:value`` is the digest of ``data``, in base32 or hex.
+
+    A digest by an algorithm unknown here can't be checked and passes.
+    """
+    algorithm, _, value = named.partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(algorithm, data).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A ``response`` record, or a ``revisit`` record if it refers to another page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -82,27 +102,31 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     if not length.isdigit() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ArchiveError(f"the length of {headers['warc-record-id']} is not {length}")
     block = rest[:-4]
-    if headers.get("warc-block-digest", "sha1:" + digest_of(block)) != "sha1:" + digest_of(block):
+    if not digest_matches(headers.get("warc-block-digest", ""), block):
         raise ArchiveError(f"the block of {headers['warc-record-id']} has another digest")
     return headers, block
 
 
 def read_archive(source) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The records of an open archive, one frame at a time."""
+    """The records of an open archive, one frame at a time; the dictionary frame may be missing."""
     start = source.read(8)
     if len(start) < 8:
         raise ArchiveError("the archive is cut off")
     magic, size = struct.unpack("<II", start)
-    if magic != DICTIONARY_MAGIC:
-        raise ArchiveError("the archive doesn't start with a dictionary frame")
-    content = source.read(size)
-    if len(content) != size:
-        raise ArchiveError("the dictionary is cut off")
+    content, data = b"", b""
+    if magic == DICTIONARY_MAGIC:
+        content = source.read(size)
+        if len(content) != size:
+            raise ArchiveError("the dictionary is cut off")
+    elif start[:4] == ZSTD_MAGIC:
+        data = start
+    else:
+        raise ArchiveError("the archive starts neither with a dictionary nor with a record")
     if content[:4] == ZSTD_MAGIC:
         content = zstandard.ZstdDecompressor().decompress(content)
     tool = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content)) if content else \
         zstandard.ZstdDecompressor()
-    data = source.read(READ_BYTES)
+    data += source.read(READ_BYTES)
     while data:
         frame, parts = tool.decompressobj(), []
         while not frame.eof:
@@ -183,35 +207,52 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: st
 
 
 def _page_of(reference: str) -> int | None:
+    """The page that a record of this library names; null for other records."""
     number = reference.strip("<>").removeprefix(ID_PREFIX)
-    return int(number) if number else None
+    return int(number) if number.isdigit() or number[:1] == "-" and number[1:].isdigit() else None
 
 
 def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per record: page, url, length and digest of the full payload, type, and the page it refers to."""
+    """One row per record: page, url, length and digest of the full payload, type, the page it refers to, and its own name.
+
+    ``page_id`` and ``refers_to`` are null where a record's name holds no page
+    number, as in archives of other tools. A record without HTTP headers has
+    its whole block as payload. A revisit keeps no payload: length and digest
+    are those that its headers state, or null.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
-                            ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
+                            ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+                            ("record_id", pa.string())])
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                rows = []
                 with open_file(path) as source:
-                    for headers, block in read_archive(source):
-                        rows.append(_row(headers, block))
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows = (_row(headers, block) for headers, block in read_archive(source))
+                    while some := list(islice(rows, BATCH_RECORDS)):
+                        yield pa.RecordBatch.from_pylist(some, schema=schema)
 
     files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)))
     return files.mapInArrow(read, RECORD_SCHEMA)
 
 
 def _row(headers: dict[str, str], block: bytes) -> dict:
-    """A record's row; the payload of a response is checked against its length and digest."""
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    digest = headers["warc-payload-digest"].removeprefix("sha1:")
-    if headers["warc-type"] == "response" and (len(payload), digest_of(payload)) != (size, digest):
-        raise ArchiveError(f"the payload of {headers['warc-record-id']} has another length or digest")
+    """A record's row; the payload of a response is checked against the length and digest that it states."""
+    kind, stated = headers["warc-type"], headers.get("warc-payload-digest")
+    payload, http = block, {}
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        http = {k.strip().lower(): v.strip() for k, _, v in (line.partition(b":") for line in head.split(b"\r\n")[1:])}
+    length = http.get(b"content-length", b"")
+    size = int(length) if length.isdigit() else None
+    if kind == "revisit":
+        digest = stated and stated.removeprefix("sha1:")
+    else:
+        # Chunked and cut payloads differ from what their headers state.
+        whole = b"transfer-encoding" not in http and "warc-truncated" not in headers
+        if kind == "response" and whole and (size not in (None, len(payload)) or not digest_matches(stated or "", payload)):
+            raise ArchiveError(f"the payload of {headers['warc-record-id']} has another length or digest")
+        size, digest = len(payload), digest_of(payload)
     return {"page_id": _page_of(headers["warc-record-id"]), "url": headers.get("warc-target-uri"), "payload_bytes": size,
-            "payload_digest": digest, "record_type": headers["warc-type"],
-            "refers_to": _page_of(headers["warc-refers-to"]) if "warc-refers-to" in headers else None}
+            "payload_digest": digest, "record_type": kind, "refers_to": _page_of(headers.get("warc-refers-to", "")),
+            "record_id": headers["warc-record-id"].strip("<>")}

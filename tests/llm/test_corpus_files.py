@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -65,7 +66,7 @@ def test_archives_give_back_every_page(spark, tmp_path, min_bytes):
     pages = spark.createDataFrame([(i, f"http://a/{i}", b, "x") for i, b in enumerate(bodies)] + [(None, None, "same page", "x")],
                                   "page_id bigint, url string, html string, refers_to string").repartition(4)
     paths = web_archives.write_archives(pages, str(tmp_path), min_bytes)
-    got = {r.page_id: tuple(r)[2:] for r in web_archives.read_archives(spark, paths).collect()}
+    got = {r.page_id: tuple(r)[2:6] for r in web_archives.read_archives(spark, paths).collect()}
     payloads = {i: (b or "").encode() for i, b in enumerate(bodies)}
     last = {p: max(i for i, q in payloads.items() if p == q) for p in payloads.values()}
     want = {i: (len(p), _sha(p), *(("response", None) if last[p] == i or len(p) < min_bytes else ("revisit", last[p])))
@@ -83,6 +84,43 @@ def test_archives_keep_pages_that_share_an_id_apart(spark, tmp_path):
         [(1, one, 5), (1, one, 5), (1, two, 6), (5, one, None), (6, two, None)])
 
 
+def _foreign(kind, name, content_type, block, **headers):
+    """A record as another tool may write it, made up for the test."""
+    lines = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{name}>", "WARC-Date": "2024-01-01T00:00:00Z",
+             "Content-Type": content_type, "Content-Length": len(block)} | {k.replace("_", "-"): v for k, v in headers.items()}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_tools_can_be_read(spark, tmp_path):
+    body = b"<p>page</p>"
+    http = b"HTTP/1.1 200 OK\r\nServer: a\r\n\r\n" + body
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\nb\r\n" + body + b"\r\n0\r\n\r\n"
+    sha256 = "sha256:" + hashlib.sha256(body).hexdigest()
+    records = [
+        _foreign("warcinfo", "i", "application/warc-fields", b"software: a\r\n"),
+        _foreign("request", "q", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        _foreign("response", "r", "application/http; msgtype=response", http, WARC_Payload_Digest=sha256,
+                 WARC_Block_Digest="md5:" + hashlib.md5(http).hexdigest(), WARC_Target_URI="http://a/"),
+        _foreign("response", "c", "application/http; msgtype=response", chunked, WARC_Payload_Digest=sha256),
+        _foreign("revisit", "v", "application/http; msgtype=response", b"HTTP/1.1 304 Not Modified\r\n\r\n",
+                 WARC_Refers_To="<urn:uuid:r>"),
+        _foreign("resource", "e", "text/plain", b""),
+    ]
+    (tmp_path / "plain.warc.zst").write_bytes(b"".join(map(zstandard.ZstdCompressor().compress, records)))
+    got = {r.record_id.removeprefix("urn:uuid:"): tuple(r)[:6]
+           for r in web_archives.read_archives(spark, [str(tmp_path / "plain.warc.zst")]).collect()}
+    tail = chunked.partition(b"\r\n\r\n")[2]
+    assert got == {
+        "i": (None, None, 13, _sha(b"software: a\r\n"), "warcinfo", None), "q": (None, None, 0, _sha(b""), "request", None),
+        "r": (None, "http://a/", 11, _sha(body), "response", None), "c": (None, None, len(tail), _sha(tail), "response", None),
+        "v": (None, None, None, None, "revisit", None), "e": (None, None, 0, _sha(b""), "resource", None)}
+    for wrong in (sha256[:-2] + "zz", "sha1:" + _sha(b"other")):
+        headers, block = web_archives.parse_record(
+            _foreign("response", "r", "application/http", http, WARC_Payload_Digest=wrong))
+        with pytest.raises(web_archives.ArchiveError):
+            web_archives._row(headers, block)
+
+
 def test_broken_archives_are_refused():
     sink = io.BytesIO()
     records = [web_archives.record_bytes(i, "http://a/", b"text %d" % i, None, "2024-01-01T00:00:00Z") for i in range(50)]
@@ -117,6 +155,15 @@ def test_shards_hold_every_document_once(spark, tmp_path, sf001):
             assert 80 < len(changed) < 260 and all(r.new == 5 for r in changed)
 
 
+def test_copies_of_one_row_are_spread_over_buckets(spark, tmp_path):
+    docs = _docs(spark, ["a text of its own %d" % i for i in range(2000)]).unionByName(
+        _docs(spark, ["copy " * 4]).crossJoin(spark.range(1000)).drop("id"))
+    shards.write_shards(docs, str(tmp_path), 4, bucket_bytes=4000)
+    sizes = (spark.read.parquet(f"{tmp_path}/rows").groupBy("shard", "bucket")
+             .agg(F.sum(shards.text_size(F.col("row.text"))).alias("size"), F.count(F.lit(1)).alias("n")).collect())
+    assert sum(r.n for r in sizes) == 3000 and max(r["size"] for r in sizes) < 1.5 * 4000
+
+
 def _targets(sizes, weights=(1, 2, 3)):
     names = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
