@@ -1,8 +1,8 @@
 """Text-mining rules as Spark Column expressions.
 
-All rules run inside the JVM as built-in expressions (``contains``,
-``rlike``, ``regexp_extract_all``), so they stay in whole-stage code
-generation and need no Python worker.
+Most rules are built-in expressions. Vocabularies are looked up in page texts
+through Arrow instead: its regex engine reads a text once for all synonyms of
+a label, where one substring test per synonym would read it again and again.
 
 Word boundaries follow Unicode: a word character is a letter, a digit or an
 underscore of any script. White space is Unicode white space as well.
@@ -13,6 +13,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,37 +50,46 @@ def normalize_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), f"{WHITESPACE}+", " ")
 
 
-def whole_words_found(norm_text: Column, words: Iterable[str] = vocab.WHOLE_WORD_SYNONYMS) -> Column:
-    """The guarded short synonyms that occur as whole words, in one regex pass."""
-    return F.regexp_extract_all(F.coalesce(norm_text, F.lit("")), F.lit(word_pattern(words)), 0)
+def _occurrence_pattern(words: Iterable[str], whole_words: Iterable[str]) -> str:
+    """Arrow regex that is found in a text if any of ``words`` is, those in ``whole_words`` as whole words."""
+    guarded = set(whole_words)
+    plain = [re.escape(w) for w in words if w not in guarded]
+    whole = [re.escape(w) for w in words if w in guarded]
+    edge = r"[^\pL\pN_]"
+    return "|".join(plain + ([f"(?:^|{edge})(?:{'|'.join(whole)})(?:{edge}|$)"] if whole else []))
+
+
+def labels_found(text: Column, keywords: Mapping[str, Iterable[str]], whole_words: Iterable[str] = ()) -> Column:
+    """Sorted labels of ``keywords`` with a word that occurs in ``text``; none for a NULL text.
+
+    A word fires when it is a substring, except that those in ``whole_words``
+    must stand as whole words.
+    """
+    labels = sorted(label for label, words in keywords.items() if words)
+    patterns = [_occurrence_pattern(keywords[label], whole_words) for label in labels]
+
+    @F.arrow_udf("array<string>")
+    def found(texts: pa.Array) -> pa.Array:
+        hits = np.zeros((len(texts), len(labels)), dtype=bool)
+        for n, pattern in enumerate(patterns):
+            hits[:, n] = pc.match_substring_regex(texts, pattern).fill_null(False)
+        ends = np.append(0, np.cumsum(hits.sum(axis=1)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(labels, pa.string()).take(pa.array(np.nonzero(hits)[1])))
+
+    return found(text)
 
 
 def tag_technologies(norm_text: Column,
                      keywords: Mapping[str, list[str]] = vocab.TECH_KEYWORDS,
                      whole_words: Iterable[str] = vocab.WHOLE_WORD_SYNONYMS,
-                     fallback: str | None = vocab.FALLBACK_TECH,
-                     found_words: Column | None = None) -> Column:
+                     fallback: str | None = vocab.FALLBACK_TECH) -> Column:
     """Sorted technology labels whose synonyms occur in normalised text.
 
     A synonym fires when it is a substring, except that the short synonyms in
-    ``whole_words`` must stand as whole words. ``found_words`` may carry
-    ``whole_words_found(norm_text)`` computed once in an earlier projection.
-    With ``fallback`` set, an empty result becomes ``[fallback]``; a NULL
-    text gives the fallback as well.
+    ``whole_words`` must stand as whole words. With ``fallback`` set, an empty
+    result becomes ``[fallback]``; a NULL text gives the fallback as well.
     """
-    guarded = set(whole_words)
-    found = whole_words_found(norm_text, whole_words) if found_words is None else found_words
-    hits = []
-    for label, synonyms in keywords.items():
-        cond = None
-        for syn in synonyms:
-            if syn in guarded:
-                c = F.array_contains(found, syn)
-            else:
-                c = norm_text.contains(syn)
-            cond = c if cond is None else (cond | c)
-        hits.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(label)))
-    tags = F.array_sort(F.array_compact(F.array(*hits)))
+    tags = labels_found(norm_text, keywords, whole_words)
     return tags if fallback is None else default_tag(tags, fallback)
 
 
@@ -90,8 +102,8 @@ def flag_requirements(norm_text: Column,
                       keywords: Mapping[str, list[str]] = vocab.REQUIREMENT_KEYWORDS
                       ) -> dict[str, Column]:
     """One never-NULL boolean per requirement flag (plain substring test)."""
-    safe = F.coalesce(norm_text, F.lit(""))
-    return {name: _any_contains(safe, words) for name, words in keywords.items()}
+    found = labels_found(norm_text, keywords)
+    return {name: F.array_contains(found, name) for name in keywords}
 
 
 # An amount is 2 or 3 digits, a dot and 3 digits, with no digit on either side.

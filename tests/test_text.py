@@ -34,6 +34,15 @@ def test_tags(spark, text, expected):
     assert _one(spark, lambda c: ftext.tag_technologies(ftext.normalize_text(c)), text) == expected
 
 
+def test_vocabulary_is_found_without_a_search_per_synonym(spark):
+    rows = spark.createDataFrame([("ämlich ml", ["AI"]), ("äml", []), ("a.i (x", ["AI", "Dot"]), ("axi", []), (None, [])],
+                                 "text string, expected array<string>")
+    words = {"Dot": ["a.i"], "AI": ["ml", "(x"], "None": []}
+    assert rows.select(ftext.labels_found(F.col("text"), words, ["ml"]).alias("found"), "expected").where("found != expected").count() == 0
+    mined = pages.mine_text(rows.withColumnRenamed("text", "url").withColumn("text", F.col("url")))
+    assert "Contains(" not in mined._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("text,expected", [
     ("55.000 bis 70.000 €", "55.000 € - 70.000 € / Year"),
     ("ab 60.000 €, Bonus 10.000 €", "60.000 € - 10.000 € / Year"),
