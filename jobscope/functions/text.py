@@ -162,10 +162,12 @@ def classify_experience(title: Column, text: Column, years: Column | None = None
     for level, words in vocab.EXPERIENCE_TITLE_RULES:
         cond = t.rlike(word_pattern(words))
         expr = F.when(cond, F.lit(level)) if expr is None else expr.when(cond, F.lit(level))
-    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_LEAD)) | (y >= 7), F.lit("Lead"))
-    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_SENIOR)) | ((y >= 4) & (y < 7)),
-                     F.lit("Senior"))
-    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_JUNIOR))
+    phrases = {"Lead": vocab.EXPERIENCE_TEXT_LEAD, "Senior": vocab.EXPERIENCE_TEXT_SENIOR,
+               "Junior": vocab.EXPERIENCE_TEXT_JUNIOR}
+    found = labels_found(x, phrases, whole_words=sum(phrases.values(), []))
+    expr = expr.when(F.array_contains(found, "Lead") | (y >= 7), F.lit("Lead"))
+    expr = expr.when(F.array_contains(found, "Senior") | ((y >= 4) & (y < 7)), F.lit("Senior"))
+    expr = expr.when(F.array_contains(found, "Junior")
                      | ((y > 0) & (y <= 2) & x.contains("junior")), F.lit("Junior"))
     return expr.otherwise(F.lit("Regular"))
 
