@@ -1,8 +1,8 @@
 """Text-mining rules as Spark Column expressions.
 
-Most rules are built-in expressions. Vocabularies are looked up in page texts
-through Arrow instead: its regex engine reads a text once for all synonyms of
-a label, where one substring test per synonym would read it again and again.
+All rules but ``labels_found`` run inside the JVM as built-in expressions
+(``contains``, ``rlike``, ``regexp_extract_all``), so they stay in whole-stage
+code generation and need no Python worker.
 
 Word boundaries follow Unicode: a word character is a letter, a digit or an
 underscore of any script. White space is Unicode white space as well.
@@ -50,6 +50,11 @@ def normalize_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), f"{WHITESPACE}+", " ")
 
 
+def whole_words_found(norm_text: Column, words: Iterable[str] = vocab.WHOLE_WORD_SYNONYMS) -> Column:
+    """The guarded short synonyms that occur as whole words, in one regex pass."""
+    return F.regexp_extract_all(F.coalesce(norm_text, F.lit("")), F.lit(word_pattern(words)), 0)
+
+
 def _occurrence_pattern(words: Iterable[str], whole_words: Iterable[str]) -> str:
     """Arrow regex that is found in a text if any of ``words`` is, those in ``whole_words`` as whole words."""
     guarded = set(whole_words)
@@ -63,7 +68,8 @@ def labels_found(text: Column, keywords: Mapping[str, Iterable[str]], whole_word
     """Sorted labels of ``keywords`` with a word that occurs in ``text``; none for a NULL text.
 
     A word fires when it is a substring, except that those in ``whole_words``
-    must stand as whole words.
+    must stand as whole words. Arrow reads a text once per label, not once per
+    word, which pays where every fetch of every page is mined.
     """
     labels = sorted(label for label, words in keywords.items() if words)
     patterns = [_occurrence_pattern(keywords[label], whole_words) for label in labels]
@@ -82,14 +88,29 @@ def labels_found(text: Column, keywords: Mapping[str, Iterable[str]], whole_word
 def tag_technologies(norm_text: Column,
                      keywords: Mapping[str, list[str]] = vocab.TECH_KEYWORDS,
                      whole_words: Iterable[str] = vocab.WHOLE_WORD_SYNONYMS,
-                     fallback: str | None = vocab.FALLBACK_TECH) -> Column:
+                     fallback: str | None = vocab.FALLBACK_TECH,
+                     found_words: Column | None = None) -> Column:
     """Sorted technology labels whose synonyms occur in normalised text.
 
     A synonym fires when it is a substring, except that the short synonyms in
-    ``whole_words`` must stand as whole words. With ``fallback`` set, an empty
-    result becomes ``[fallback]``; a NULL text gives the fallback as well.
+    ``whole_words`` must stand as whole words. ``found_words`` may carry
+    ``whole_words_found(norm_text)`` computed once in an earlier projection.
+    With ``fallback`` set, an empty result becomes ``[fallback]``; a NULL
+    text gives the fallback as well.
     """
-    tags = labels_found(norm_text, keywords, whole_words)
+    guarded = set(whole_words)
+    found = whole_words_found(norm_text, whole_words) if found_words is None else found_words
+    hits = []
+    for label, synonyms in keywords.items():
+        cond = None
+        for syn in synonyms:
+            if syn in guarded:
+                c = F.array_contains(found, syn)
+            else:
+                c = norm_text.contains(syn)
+            cond = c if cond is None else (cond | c)
+        hits.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(label)))
+    tags = F.array_sort(F.array_compact(F.array(*hits)))
     return tags if fallback is None else default_tag(tags, fallback)
 
 
@@ -102,8 +123,8 @@ def flag_requirements(norm_text: Column,
                       keywords: Mapping[str, list[str]] = vocab.REQUIREMENT_KEYWORDS
                       ) -> dict[str, Column]:
     """One never-NULL boolean per requirement flag (plain substring test)."""
-    found = labels_found(norm_text, keywords)
-    return {name: F.array_contains(found, name) for name in keywords}
+    safe = F.coalesce(norm_text, F.lit(""))
+    return {name: _any_contains(safe, words) for name, words in keywords.items()}
 
 
 # An amount is 2 or 3 digits, a dot and 3 digits, with no digit on either side.
@@ -162,12 +183,10 @@ def classify_experience(title: Column, text: Column, years: Column | None = None
     for level, words in vocab.EXPERIENCE_TITLE_RULES:
         cond = t.rlike(word_pattern(words))
         expr = F.when(cond, F.lit(level)) if expr is None else expr.when(cond, F.lit(level))
-    phrases = {"Lead": vocab.EXPERIENCE_TEXT_LEAD, "Senior": vocab.EXPERIENCE_TEXT_SENIOR,
-               "Junior": vocab.EXPERIENCE_TEXT_JUNIOR}
-    found = labels_found(x, phrases, whole_words=sum(phrases.values(), []))
-    expr = expr.when(F.array_contains(found, "Lead") | (y >= 7), F.lit("Lead"))
-    expr = expr.when(F.array_contains(found, "Senior") | ((y >= 4) & (y < 7)), F.lit("Senior"))
-    expr = expr.when(F.array_contains(found, "Junior")
+    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_LEAD)) | (y >= 7), F.lit("Lead"))
+    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_SENIOR)) | ((y >= 4) & (y < 7)),
+                     F.lit("Senior"))
+    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_JUNIOR))
                      | ((y > 0) & (y <= 2) & x.contains("junior")), F.lit("Junior"))
     return expr.otherwise(F.lit("Regular"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobscope import vocab
 from jobscope.functions.html import with_visible_text
-from jobscope.operators.pages import mine_text
+from jobscope.functions.text import extract_salary, labels_found, normalize_text
 
 
 def newest_pages(pages: DataFrame, refetches: DataFrame) -> DataFrame:
@@ -40,9 +40,12 @@ def page_versions(pages: DataFrame, refetches: DataFrame) -> DataFrame:
              .select("url", "fetched_at", F.lit(True).alias("again"), "html"))
     texts = with_visible_text(first.unionByName(later)).select(
         F.struct("url", "fetched_at", "again").alias("version"), "text")
-    real = F.filter("technologies", lambda t: ~t.isin(*vocab.FALLBACK_LABELS))
-    found = F.struct(real.alias("technologies"), "salary", *vocab.REQUIREMENT_KEYWORDS)
-    return (mine_text(texts, key="version").select("version.*", found.alias("found"))
+    norm = texts.select("version", "text", normalize_text(F.col("text")).alias("norm"))
+    flags = labels_found(F.col("norm"), vocab.REQUIREMENT_KEYWORDS)
+    found = F.struct(labels_found(F.col("norm"), vocab.TECH_KEYWORDS, vocab.WHOLE_WORD_SYNONYMS).alias("technologies"),
+                     extract_salary(F.col("text")).alias("salary"),
+                     *[F.array_contains(flags, n).alias(n) for n in vocab.REQUIREMENT_KEYWORDS])
+    return (norm.select("version.*", found.alias("found"))
             .groupBy("url", "fetched_at").agg(F.max(F.struct("again", "found")).alias("latest"))
             .select("url", "fetched_at", "latest.found"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import html as fhtml
 from jobscope.functions import text as ftext
-from jobscope.operators import enrich, pages
+from jobscope.operators import changes, enrich, pages
 from jobscope.plans import text as pt
 from jobscope.sources import tables
 from tests import text_reference as ref
@@ -39,8 +39,9 @@ def test_vocabulary_is_found_without_a_search_per_synonym(spark):
                                  "text string, expected array<string>")
     words = {"Dot": ["a.i"], "AI": ["ml", "(x"], "None": []}
     assert rows.select(ftext.labels_found(F.col("text"), words, ["ml"]).alias("found"), "expected").where("found != expected").count() == 0
-    mined = pages.mine_text(rows.withColumnRenamed("text", "url").withColumn("text", F.col("url")))
-    assert "Contains(" not in mined._jdf.queryExecution().optimizedPlan().toString()
+    fetch = spark.createDataFrame([], "url string, frame_index int, fetched_at timestamp, status int, html string")
+    plan = changes.page_versions(fetch, fetch)._jdf.queryExecution().analyzed().toString()
+    assert "Contains(norm" not in plan
 
 
 @pytest.mark.parametrize("text,expected", [
