@@ -27,10 +27,11 @@ NAMED_ENTITIES = {
 }
 
 # Where one opening mark has no end, no later one has: the rest of the page is then kept
-# as group 1 at once, instead of being searched again from each further mark.
-_SCRIPT = r"(?is)<script\b[^>]*+>.*?</script\s*+>|(<script\b.*+)"
-_STYLE = r"(?is)<style\b[^>]*+>.*?</style\s*+>|(<style\b.*+)"
-_TAG = r"(?s)<[^>]*+>|(<.*+)"
+# as group 1 at once, instead of being searched again from each further mark. Both cases are
+# only tried where a "<" stands.
+_SCRIPT = r"(?is)(?=<)(?:<script\b[^>]*+>.*?</script\s*+>|(<script\b.*+))"
+_STYLE = r"(?is)(?=<)(?:<style\b[^>]*+>.*?</style\s*+>|(<style\b.*+))"
+_TAG = r"(?s)(?=<)(?:<[^>]*+>|(<.*+))"
 _DECIMAL = "^&#0*([0-9]+);"
 _HEX = "^&#[xX]0*([0-9a-fA-F]+);"
 _REPLACEMENT = 0xFFFD

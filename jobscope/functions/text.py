@@ -29,15 +29,14 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 def word_pattern(words: Iterable[str]) -> str:
     """Regex that finds any of ``words`` as a whole word.
 
-    Each alternative is written literal-first with its own boundary check
-    behind it, so the engine only looks behind where a word has matched.
+    The engine looks behind first: most places in a text lie within a word,
+    and none of the words has to be tried there.
     """
     escaped = [re.escape(w).replace("\\ ", " ") for w in words]
-    alternatives = "|".join(f"{w}(?<!{_WORD_CHAR}{w})" for w in escaped)
-    return f"(?:{alternatives})(?!{_WORD_CHAR})"
+    return f"(?<!{_WORD_CHAR})(?:{'|'.join(escaped)})(?!{_WORD_CHAR})"
 
 
-def _any_contains(text: Column, needles: Iterable[str]) -> Column:
+def _any_contains(text: Column, needles: Iterable[str] | Iterable[bytes]) -> Column:
     cond = None
     for needle in needles:
         c = text.contains(needle)
@@ -45,6 +44,17 @@ def _any_contains(text: Column, needles: Iterable[str]) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
+def _any_mentioned(text: Column, words: Iterable[str]) -> Column:
+    """``_any_contains`` for long texts.
+
+    A word that holds another one of ``words`` tells nothing more and isn't
+    looked for. Bytes are compared, which finds the same and is faster.
+    """
+    words = list(words)
+    needed = [w for w in words if not any(other in w for other in words if other != w)]
+    return _any_contains(text.cast("binary"), [w.encode() for w in needed])
+
+
 def normalize_text(text: Column) -> Column:
     """Lowercase and collapse every white-space run to one space (no trim)."""
     return F.regexp_replace(F.lower(text), f"{WHITESPACE}+", " ")
@@ -101,22 +111,20 @@ def tag_technologies(norm_text: Column,
     guarded = set(whole_words)
     found = whole_words_found(norm_text, whole_words) if found_words is None else found_words
     hits = []
-    for label, synonyms in keywords.items():
-        cond = None
-        for syn in synonyms:
-            if syn in guarded:
-                c = F.array_contains(found, syn)
-            else:
-                c = norm_text.contains(syn)
-            cond = c if cond is None else (cond | c)
+    for label, synonyms in sorted(keywords.items()):
+        cond = _any_mentioned(norm_text, [syn for syn in synonyms if syn not in guarded])
+        for syn in guarded.intersection(synonyms):
+            cond = F.array_contains(found, syn) | cond
         hits.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(label)))
-    tags = F.array_sort(F.array_compact(F.array(*hits)))
+    tags = F.array_compact(F.array(*hits))
     return tags if fallback is None else default_tag(tags, fallback)
 
 
 def default_tag(tags: Column, fallback: str = vocab.FALLBACK_TECH) -> Column:
     """An empty (or NULL) tag set becomes the fallback label."""
-    return F.when(F.coalesce(F.size(tags), F.lit(0)) <= 0, F.array(F.lit(fallback))).otherwise(tags)
+    # As the argument of a function, tags are found once, not once for their number and once for themselves.
+    return F.transform(F.array(tags), lambda found: F.when(
+        F.coalesce(F.size(found), F.lit(0)) <= 0, F.array(F.lit(fallback))).otherwise(found))[0]
 
 
 def flag_requirements(norm_text: Column,
@@ -124,7 +132,7 @@ def flag_requirements(norm_text: Column,
                       ) -> dict[str, Column]:
     """One never-NULL boolean per requirement flag (plain substring test)."""
     safe = F.coalesce(norm_text, F.lit(""))
-    return {name: _any_contains(safe, words) for name, words in keywords.items()}
+    return {name: _any_mentioned(safe, words) for name, words in keywords.items()}
 
 
 # An amount is 2 or 3 digits, a dot and 3 digits, with no digit on either side.

@@ -34,6 +34,12 @@ def test_tags(spark, text, expected):
     assert _one(spark, lambda c: ftext.tag_technologies(ftext.normalize_text(c)), text) == expected
 
 
+def test_labels_are_looked_up_once_per_text(spark):
+    tags = ftext.tag_technologies(F.col("norm"), {"Databricks": ["databricks", "databricks sql"]})
+    plan = spark.createDataFrame([], "norm string").select(tags.alias("tags"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("THEN Databricks") == 1 and plan.count("cast(norm") == 1
+
+
 def test_vocabulary_is_found_without_a_search_per_synonym(spark):
     rows = spark.createDataFrame([("ämlich ml", ["AI"]), ("äml", []), ("a.i (x", ["AI", "Dot"]), ("axi", []), (None, [])],
                                  "text string, expected array<string>")
