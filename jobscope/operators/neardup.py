@@ -17,6 +17,7 @@ bucket's pairs are listed, and crowded buckets are dealt out over tasks (see
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,28 +33,43 @@ SLACK = 0.3
 
 def words_of(text: Column) -> Column:
     """Words of normalised text, in order."""
-    return F.filter(F.split(F.trim(normalize_text(text)), " "), lambda w: w != "")
+    return F.array_remove(F.split(F.trim(normalize_text(text)), " "), "")
+
+
+def _rolling(words: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every ``k`` neighbours among hashed ``words``."""
+    n = len(words) - k + 1
+    hashes = np.zeros(n, np.uint64)
+    for j in range(k):
+        hashes = (hashes ^ words[j:j + n]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes.view(np.int64)
 
 
 def shingle_hashes(words: Column, k: int) -> Column:
-    """Hashes of the word ``k``-shingles of a word array (one pass, no strings).
+    """Sorted distinct hashes of the word ``k``-shingles of a word array; none if it has no word.
 
-    The array is zipped with its ``k - 1`` shifted copies, so each element of
-    the zip holds one shingle's words. A text shorter than ``k`` words is one
-    shingle. ``words`` should be a column, not an expression, so that it is
-    computed once per text.
+    Each word is hashed once; NumPy then joins neighbouring hashes for a whole
+    batch of texts at a time. A text shorter than ``k`` words is one shingle.
     """
-    n = F.size(words)
-    shifted = [F.slice(words, j + 1, F.greatest(n - j, F.lit(1))) for j in range(k)]
-    zipped = F.arrays_zip(*[c.alias(f"w{j}") for j, c in enumerate(shifted)])
-    hashes = F.transform(zipped, lambda z: F.xxhash64(*[z[f"w{j}"] for j in range(k)]))
-    return F.when(n > 0, F.slice(hashes, 1, F.greatest(n - k + 1, F.lit(1))))
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(hashed: pa.Array) -> pa.Array:
+        flat = hashed.flatten().to_numpy().view(np.uint64)
+        ends = np.append(0, np.cumsum(hashed.value_lengths().fill_null(0).to_numpy()))
+        whole = _rolling(flat, k) if len(flat) >= k else None
+        found = [np.unique(whole[start:end - k + 1]) if end - start >= k
+                 else _rolling(np.pad(flat[start:end], (0, k - end + start)), k) if end > start
+                 else np.empty(0, np.int64) for start, end in zip(ends[:-1], ends[1:])]
+        sizes = np.append(0, np.cumsum([len(one) for one in found]))
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *found])))
+
+    return shingles(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def shingle_sets(texts: DataFrame, key: str, k: int) -> DataFrame:
-    """``(key, shingles)``: the sorted distinct shingle hashes of each text that has a word."""
-    words = texts.select(key, words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
-    return words.select(key, F.array_sort(F.array_distinct(shingle_hashes(F.col("words"), k))).alias("shingles"))
+    """``(key, shingles)``: the sorted distinct shingle hashes of each text; none for a text without a word."""
+    return texts.select(key, shingle_hashes(words_of(F.col("text")), k).alias("shingles"))
 
 
 def signatures_of(sets: DataFrame, key: str, num_hashes: int) -> DataFrame:
@@ -98,7 +114,9 @@ def near_duplicate_groups(texts: DataFrame, key: str = "url", k: int = 5, bands:
     never grouped.
     """
     checkpoint_root(texts.sparkSession)
-    sets = stored(shingle_sets(texts, key, k).select(key, F.xxhash64("shingles").alias("item"), "shingles"), "shingles")
+    # Texts without a word are left out only after storing: Spark would hash all texts a second time for the condition.
+    sets = (stored(shingle_sets(texts, key, k), "shingles").where(F.size("shingles") > 0)
+            .select(key, F.xxhash64("shingles").alias("item"), "shingles"))
     items = sets.groupBy("item").agg(F.first("shingles").alias("members"))
     sigs = stored(signatures_of(items.withColumnRenamed("members", "shingles"), "item", bands * rows_per_band), "signatures")
     banded = sigs.select("item", F.explode(band_buckets(bands, rows_per_band)).alias("bucket"))

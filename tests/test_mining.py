@@ -157,6 +157,12 @@ def test_crowded_buckets_give_the_links_of_all_pairs(spark):
         assert {int(v): got.get(int(v), int(v)) for v in values} == want
 
 
+def test_each_text_is_cut_into_shingles_once(spark):
+    texts = spark.createDataFrame([], "url string, text string")
+    plan = neardup.shingle_sets(texts, "url", 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+
+
 def test_near_duplicates_are_the_groups_of_all_similar_pairs(spark, data_dir):
     texts = main_page_text(tables.page_html(spark, f"{data_dir}/sf0.1")).cache()
     groups = {r.url: (r.group_id, r.group_size) for r in neardup.near_duplicate_groups(texts).collect()}
