@@ -79,7 +79,7 @@ def labels_found(text: Column, keywords: Mapping[str, Iterable[str]], whole_word
 
     A word fires when it is a substring, except that those in ``whole_words``
     must stand as whole words. Arrow reads a text once per label, not once per
-    word, which pays where every fetch of every page is mined.
+    word, which pays where very many pages are mined.
     """
     labels = sorted(label for label, words in keywords.items() if words)
     patterns = [_occurrence_pattern(keywords[label], whole_words) for label in labels]
@@ -136,7 +136,8 @@ def flag_requirements(norm_text: Column,
 
 
 # An amount is 2 or 3 digits, a dot and 3 digits, with no digit on either side.
-_AMOUNT = r"(?<![0-9])([0-9]{2,3}\.[0-9]{3})(?![0-9])"
+# What stands before a place is only looked at where a digit stands.
+_AMOUNT = r"(?=[0-9])(?<![0-9])([0-9]{2,3}\.[0-9]{3})(?![0-9])"
 # White space is never given back, so a long run of it after a number is read once.
 _WS = f"{WHITESPACE}*+"
 SALARY_RANGE_PATTERN = f"{_AMOUNT}{_WS}€?{_WS}(?:-|bis)?{_WS}{_AMOUNT}"
@@ -161,28 +162,30 @@ def extract_salary(text: Column) -> Column:
 
 # Years of experience: a number, an optional range, an optional plus, then
 # 'jahr' or 'year'.
-YEARS_PATTERNS = [
-    f"([0-9]+){_WS}(?:-{_WS}[0-9]+)?{_WS}(?:\\+|plus)?{_WS}jahr",
-    f"([0-9]+){_WS}(?:-{_WS}[0-9]+)?{_WS}(?:\\+|plus)?{_WS}year",
-]
+YEARS_PATTERN = f"([0-9]+){_WS}(?:-{_WS}[0-9]+)?{_WS}(?:\\+|plus)?{_WS}(?:jahr|year)"
 
 
 def extract_years(text: Column) -> Column:
     """Largest number of years mentioned, as a double; 0 when none."""
     low = F.lower(F.coalesce(text, F.lit("")))
-    found = F.concat(*[F.regexp_extract_all(low, F.lit(p), 1) for p in YEARS_PATTERNS])
-    values = F.transform(found, lambda s: s.cast("double"))
+    values = F.transform(F.regexp_extract_all(low, F.lit(YEARS_PATTERN), 1), lambda s: s.cast("double"))
     return F.coalesce(F.array_max(values), F.lit(0.0))
 
 
+# Phrases of a text that tell the level; they count as whole words.
+EXPERIENCE_PHRASES = {"Lead": vocab.EXPERIENCE_TEXT_LEAD, "Senior": vocab.EXPERIENCE_TEXT_SENIOR,
+                      "Junior": vocab.EXPERIENCE_TEXT_JUNIOR}
+
+
 def classify_experience(title: Column, text: Column, years: Column | None = None,
-                        lowered: bool = False) -> Column:
+                        lowered: bool = False, told: Column | None = None) -> Column:
     """Lead, Senior, Junior or Regular from title words, text phrases and years.
 
     Title rules outrank text rules; the first rule that holds wins. For long
     texts pass ``years`` and an already lowercased ``text`` (``lowered``)
     computed in an earlier projection, as ``with_experience`` does: inside
-    this expression they would otherwise be recomputed per rule.
+    this expression they would otherwise be recomputed per rule. ``told`` may
+    carry the labels of ``EXPERIENCE_PHRASES`` found in the text.
     """
     t = F.lower(F.coalesce(title, F.lit("")))
     x = F.coalesce(text, F.lit("")) if lowered else F.lower(F.coalesce(text, F.lit("")))
@@ -191,21 +194,25 @@ def classify_experience(title: Column, text: Column, years: Column | None = None
     for level, words in vocab.EXPERIENCE_TITLE_RULES:
         cond = t.rlike(word_pattern(words))
         expr = F.when(cond, F.lit(level)) if expr is None else expr.when(cond, F.lit(level))
-    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_LEAD)) | (y >= 7), F.lit("Lead"))
-    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_SENIOR)) | ((y >= 4) & (y < 7)),
-                     F.lit("Senior"))
-    expr = expr.when(x.rlike(word_pattern(vocab.EXPERIENCE_TEXT_JUNIOR))
-                     | ((y > 0) & (y <= 2) & x.contains("junior")), F.lit("Junior"))
+    says = {level: x.rlike(word_pattern(words)) if told is None else F.array_contains(told, level)
+            for level, words in EXPERIENCE_PHRASES.items()}
+    expr = expr.when(says["Lead"] | (y >= 7), F.lit("Lead"))
+    expr = expr.when(says["Senior"] | ((y >= 4) & (y < 7)), F.lit("Senior"))
+    expr = expr.when(says["Junior"] | ((y > 0) & (y <= 2) & x.contains("junior")), F.lit("Junior"))
     return expr.otherwise(F.lit("Regular"))
 
 
 def with_experience(df, title: str = "title", text: str = "text",
-                    out: str = "experience_level"):
-    """Add the experience level, lowering the text and mining years once."""
+                    out: str = "experience_level", bulk: bool = False):
+    """Add the experience level, lowering the text and mining years once.
+
+    ``bulk`` finds phrases through ``labels_found``, for very many texts.
+    """
     staged = df.select("*", F.lower(F.coalesce(F.col(text), F.lit(""))).alias("_lower_text"))
     staged = staged.select("*", extract_years(F.col("_lower_text")).alias("_years"))
-    return staged.select("*", classify_experience(F.col(title), F.col("_lower_text"), F.col("_years"),
-                                                  lowered=True).alias(out)).drop("_lower_text", "_years")
+    told = labels_found(F.col("_lower_text"), EXPERIENCE_PHRASES, sum(EXPERIENCE_PHRASES.values(), [])) if bulk else None
+    return staged.select("*", classify_experience(F.col(title), F.col("_lower_text"), F.col("_years"), lowered=True,
+                                                  told=told).alias(out)).drop("_lower_text", "_years")
 
 
 def first_match_label(text: Column, rules: list[tuple[str, list[str]]], other: str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jobscope import vocab
 from jobscope.functions.text import with_experience
 from jobscope.operators.ingest import default_title
-from jobscope.operators.pages import concat_frame_text, is_untagged, main_page_text, mine_text
+from jobscope.operators.pages import concat_frame_text, is_untagged, main_page_text, mine_many_texts, mine_text
 from jobscope.session import checkpoint_root
 
 FALLBACK_MIN_CHARS = 200
@@ -76,7 +76,7 @@ def needs_fallback_postings(pool: DataFrame, pages: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def resolve_texts(postings: DataFrame, pages: DataFrame) -> DataFrame:
+def resolve_texts(postings: DataFrame, pages: DataFrame, bulk: bool = False) -> DataFrame:
     """Per posting: source, resolved URL, chosen text and mined fields.
 
     ``postings`` needs ``link`` and ``external_url``. The result has ``link``,
@@ -87,9 +87,12 @@ def resolve_texts(postings: DataFrame, pages: DataFrame) -> DataFrame:
     the external-page lookup and the final choice), so they are checkpointed
     once to the session's checkpoint folder instead of being recomputed per
     branch; only the postings being resolved are stored.
+
+    ``bulk`` mines texts with ``mine_many_texts``, to the same result.
     """
+    mine = mine_many_texts if bulk else mine_text
     checkpoint_root(postings.sparkSession)
-    primary = mine_text(primary_texts(postings, pages), key="link").checkpoint()
+    primary = mine(primary_texts(postings, pages), key="link").checkpoint()
     reason = fallback_reason(F.col("p.text"), F.col("p.technologies"), F.col("external_url"))
     tried = (postings.select("link", "external_url").distinct().alias("j")
              .join(primary.alias("p"), "link", "left")
@@ -99,7 +102,7 @@ def resolve_texts(postings: DataFrame, pages: DataFrame) -> DataFrame:
                      reason.alias("reason")))
     wanted = tried.where(F.col("reason").isNotNull()).select(F.col("external_url").alias("url"))
     external = concat_frame_text(pages_for(pages, wanted))
-    ext_mined = mine_text(external.where(F.col("text_length") > FALLBACK_MIN_CHARS).select("url", "text"))
+    ext_mined = mine(external.where(F.col("text_length") > FALLBACK_MIN_CHARS).select("url", "text"))
     # Many postings share the external URL that stands for none. Those without a reason to look are
     # spread by their own link instead, which matches no page.
     sought = F.when(F.col("reason").isNotNull(), F.col("external_url")).otherwise(F.concat(F.lit("link:"), F.col("link")))
@@ -127,20 +130,20 @@ def resolve_text_cascade(pool: DataFrame, pages: DataFrame) -> DataFrame:
     return resolve_texts(pool, pages).select("link", "source", "resolved_url", "technologies")
 
 
-def enrich_new_postings(new: DataFrame, pages: DataFrame, as_of: dt.datetime) -> DataFrame:
+def enrich_new_postings(new: DataFrame, pages: DataFrame, as_of: dt.datetime, bulk: bool = False) -> DataFrame:
     """Build the 26-field pool record of each new snapshot row.
 
     Both seen dates are the run date of ``as_of``; ``processed_at`` is
-    ``as_of``. ``new`` has one row per link.
+    ``as_of``. ``new`` has one row per link. ``bulk`` is for very many of them.
     """
-    resolved = resolve_texts(new, pages)
+    resolved = resolve_texts(new, pages, bulk)
     day = F.to_date(F.lit(as_of))
     base = new.select(
         default_title(F.col("title")).alias("title"),
         F.coalesce(F.nullif(F.col("company"), F.lit("")), F.lit(vocab.DEFAULT_COMPANY)).alias("company"),
         "link", "external_url", "location", "remote_status", "chiffrenummer", "published_at",
         "modification_date")
-    out = with_experience(base.join(resolved, "link", "left"))
+    out = with_experience(base.join(resolved, "link", "left"), bulk=bulk)
     return out.select(
         "title", "company", "link", "external_url", "resolved_url", "location", "remote_status",
         "chiffrenummer", "published_at", "modification_date", "experience_level",
@@ -159,7 +162,7 @@ def remine_pool(pool: DataFrame, pages: DataFrame, as_of: dt.datetime) -> DataFr
     """
     old = pool.select("link", default_title(F.col("title")).alias("title"),
                       F.struct(*[c for c in POOL_COLUMNS if c != "link"]).alias("old"))
-    found = with_experience(old.join(resolve_texts(pool, pages), "link", "left"))
+    found = with_experience(old.join(resolve_texts(pool, pages, bulk=True), "link", "left"), bulk=True)
     lost = F.coalesce((F.col("text") == "") | F.lower("text").contains("kooperationspartner"), F.lit(True))
     fresh = {"resolved_url": F.col("resolved_url"), "technologies": F.col("technologies"), "salary_extracted": F.col("salary"),
              "experience_level": F.col("experience_level"), "processed_at": F.lit(as_of).cast("timestamp_ntz"),

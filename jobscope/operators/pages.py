@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from jobscope import vocab
 from jobscope.functions.html import with_visible_text
 from jobscope.functions.text import (
-    extract_salary, extract_years, flag_requirements, normalize_text, tag_technologies, whole_words_found,
+    default_tag, extract_salary, extract_years, flag_requirements, labels_found, normalize_text, tag_technologies,
+    whole_words_found,
 )
 
 
@@ -88,6 +89,24 @@ def mine_text(texts: DataFrame, key: str = "url") -> DataFrame:
     )
 
 
+def mine_many_texts(texts: DataFrame, key: str = "url") -> DataFrame:
+    """``mine_text`` for jobs that mine very many pages.
+
+    Vocabularies are looked up through Arrow. That needs Python workers, but
+    takes a fraction of the time of a search per word.
+    """
+    norm = texts.select(key, "text", normalize_text(F.col("text")).alias("norm"))
+    found = norm.select(
+        key, "text",
+        labels_found(F.col("norm"), vocab.TECH_KEYWORDS, vocab.WHOLE_WORD_SYNONYMS).alias("tags"),
+        labels_found(F.col("norm"), vocab.REQUIREMENT_KEYWORDS).alias("flags"))
+    return found.select(
+        key, "text", default_tag(F.col("tags")).alias("technologies"),
+        *[F.array_contains("flags", n).alias(n) for n in vocab.REQUIREMENT_KEYWORDS],
+        extract_salary(F.col("text")).alias("salary"),
+    )
+
+
 def is_untagged(tags: Column) -> Column:
     """True when a tag array holds nothing but fallback labels."""
     return F.size(F.filter(tags, lambda t: ~t.isin(*vocab.FALLBACK_LABELS))) == 0

@@ -47,7 +47,7 @@ def backfilled_pool(pool: DataFrame, runs: DataFrame, pages: DataFrame) -> DataF
         return pool.select(columns)
     firsts = h.one_row_per_link(runs, ["link", "snapshot_ts", *h.SNAPSHOT_RECORD[1:]])
     unseen = stored(firsts.join(pool.select("link"), "link", "left_anti"), "unseen-links")
-    new = enrich_new_postings(unseen, pages, newest).withColumns(
+    new = enrich_new_postings(unseen, pages, newest, bulk=True).withColumns(
         {c: F.lit(None).cast("date") for c in ("first_seen", "last_seen")})
     seen = h.summarize_runs(runs)
     updated = {

@@ -217,7 +217,7 @@ def merge_snapshot_into_pool(pool: DataFrame, snapshot: DataFrame, pages: DataFr
     never deleted and never enriched twice. Returns the stored pool.
     """
     refreshed = h.refresh_seen(pool, snapshot, run.date())
-    new = enrich_new_postings(h.detect_new_links(snapshot, pool), pages, run)
+    new = enrich_new_postings(h.detect_new_links(snapshot, pool), pages, run, bulk=True)
     # The stored pool stays in its buckets; only the new postings are dealt out.
     buckets = pool_table(pool.sparkSession, f"{pool_path}/pool").buckets
     merged = refreshed.select(*schemas.MASTER_POOL.fieldNames()).unionByName(

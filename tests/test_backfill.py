@@ -50,6 +50,13 @@ def test_backfill_knows_every_run_and_repeats_itself(spark, sf0001):
     assert versioned.read_latest(spark, f"{out}/metadata").first().total_jobs == len(got)
 
 
+def test_backfill_searches_no_text_word_by_word(spark, sf0001):
+    runs = backfill.all_runs(tables.job_snapshots(spark, sf0001), tables.search_pages(spark, sf0001))
+    found = backfill.backfilled_pool(tables.master_pool(spark, sf0001), runs, tables.page_html(spark, sf0001))
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "found(norm" in plan and "Contains(cast(norm" not in plan
+
+
 def _changes(pages, refetches):
     """The rule in plain Python, over all rows."""
     versions = defaultdict(dict)

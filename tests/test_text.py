@@ -50,6 +50,15 @@ def test_vocabulary_is_found_without_a_search_per_synonym(spark):
     assert "Contains(norm" not in plan
 
 
+def test_many_texts_are_mined_like_few(spark):
+    texts = ["", None, "Git, SQL und\u00a0Power\n BI; 55.000 bis 70.000 €", "Digital beitragen", "R-Studio, B.Sc. (Statistik)",
+             "Langjährige Erfahrung, 3 - 5 Jahre", "Seniorenheim", "Teamleitung", "Erste Erfahrungen", "ML\u0301 ml_ops (AWS)"]
+    rows = spark.createDataFrame([(str(n), "Data Engineer", t) for n, t in enumerate(texts)], "url string, title string, text string")
+    assert pages.mine_many_texts(rows).sort("url").collect() == pages.mine_text(rows).sort("url").collect()
+    levels = [[r.experience_level for r in ftext.with_experience(rows, bulk=bulk).sort("url").collect()] for bulk in (True, False)]
+    assert levels[0] == levels[1] and len(set(levels[0])) == 4
+
+
 @pytest.mark.parametrize("text,expected", [
     ("55.000 bis 70.000 €", "55.000 € - 70.000 € / Year"),
     ("ab 60.000 €, Bonus 10.000 €", "60.000 € - 10.000 € / Year"),
